@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convoflow.functions import core as C
+from convoflow.operators.sequence import ordered_sequence
 
 
 def _count_if(cond) -> F.Column:
@@ -82,7 +83,8 @@ def unlinked_answers(conv_log: DataFrame) -> DataFrame:
     return conv_log.where((F.col("qa") == "A") & F.col("hash_ref").isNull())
 
 
-LATEST_FIRST = [F.desc_nulls_first("date"), F.asc("conv_id")]
+def _latest_first():
+    return [F.desc_nulls_first("date"), F.asc("conv_id")]
 
 
 def _ranked(top: DataFrame, order) -> DataFrame:
@@ -92,8 +94,8 @@ def _ranked(top: DataFrame, order) -> DataFrame:
 
 def recent_messages(conv_log: DataFrame, k: int = 10, n: int = 50) -> DataFrame:
     """The ``k`` latest messages (null dates first, ties by id) with previews."""
-    top = conv_log.select("conv_id", "date", "qa", "content", "hash_value").orderBy(*LATEST_FIRST).limit(k)
-    return _ranked(top, LATEST_FIRST).select(
+    top = conv_log.select("conv_id", "date", "qa", "content", "hash_value").orderBy(*_latest_first()).limit(k)
+    return _ranked(top, _latest_first()).select(
         "rank", "conv_id", "date", "qa",
         C.preview("content", n, ellipsis=False).alias("preview"),
         C.hash8("hash_value").alias("hash8"),
@@ -102,14 +104,34 @@ def recent_messages(conv_log: DataFrame, k: int = 10, n: int = 50) -> DataFrame:
 
 def recent_unlinked(conv_log: DataFrame, k: int = 5, n: int = 30) -> DataFrame:
     """The ``k`` latest answers without a question reference."""
-    top = unlinked_answers(conv_log).select("conv_id", "date", "content", "hash_value").orderBy(*LATEST_FIRST).limit(k)
-    return _ranked(top, LATEST_FIRST).select(
+    top = unlinked_answers(conv_log).select("conv_id", "date", "content", "hash_value").orderBy(*_latest_first()).limit(k)
+    return _ranked(top, _latest_first()).select(
         "rank", "conv_id", "date",
         C.preview("content", n, ellipsis=False).alias("preview"),
         C.hash8("hash_value").alias("hash8"),
     )
 
 
+def ordered_extract(conv_log: DataFrame, day: str | None = None, limit: int = 0) -> DataFrame:
+    """Rows of an optional KST date, newest first (null dates first, then id), ranked; ``limit`` 0 keeps all.
+
+    With a limit, a per-partition top-k keeps the work small. Without one, the
+    rank comes from a bucketed sequence (bucket = the hour, newest first), so
+    no single task sorts the whole log.
+    """
+    rows = conv_log
+    if day:
+        rows = rows.where(C.day_key("date") == F.lit(day))
+    if limit and limit > 0:
+        top = rows.orderBy(*_latest_first()).limit(limit)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_latest_first())).cast("bigint"))
+    else:
+        hour = F.floor(F.unix_micros("date") / F.lit(3_600_000_000))
+        bucket = F.coalesce(-hour, F.lit(-(1 << 62)))
+        ranked = ordered_sequence(rows.withColumn("_hour", bucket), [], ["_hour"], _latest_first(), "rank").drop("_hour")
+    return ranked.select(F.col("rank").cast("bigint").alias("rank"), *conv_log.columns)
+
+
 def busiest_days(conv_log: DataFrame, k: int = 10, year: str = "2025") -> DataFrame:
     """Id prefixes with the most rows among ids that start with ``year`` and contain '_'."""
     ids = conv_log.select("conv_id").where(F.col("conv_id").startswith(year) & F.col("conv_id").contains("_"))

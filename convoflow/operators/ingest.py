@@ -7,11 +7,11 @@ answer (``qa_ord`` 0 then 1).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoflow.functions import core as C
-from convoflow.operators.sequence import first_per_key, ordered_sequence
+from convoflow.operators.sequence import first_per_key, ordered_sequence, sized
 from convoflow.sources.feed import DEFAULT_TENANTS, distinct_records, parse_feed, split_valid
 
 ARRIVAL = ["fetch_id", "pos", "qa_ord"]
@@ -74,18 +74,22 @@ def feed_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def day_high_water(days: DataFrame, conv_log: DataFrame) -> DataFrame:
-    """Largest stored sequence per day (numeric, well-formed ids only), 0 if none."""
+    """Largest stored sequence per day of ``days`` (numeric, well-formed ids only), 0 if none.
+
+    Stored ids are filtered to the batch's days map-side (the day list is
+    small and size-checked), then reduced with a partial max.
+    """
+    wanted = days.select("day").where(F.col("day").isNotNull()).distinct()
     stored = (
         conv_log.select("conv_id")
         .where(F.col("conv_id").rlike(r"^[0-9]{8}_[0-9]{5,}$"))
         .select(F.substring("conv_id", 1, 8).alias("day"), C.valid_seq("conv_id").alias("seq"))
+        .join(sized(wanted), "day", "left_semi")
         .groupBy("day")
         .agg(F.max("seq").alias("high_water"))
     )
-    return (
-        days.select("day").distinct()
-        .join(stored, "day", "left")
-        .select("day", F.coalesce("high_water", F.lit(0)).cast("bigint").alias("high_water"))
+    return wanted.join(stored, "day", "left").select(
+        "day", F.coalesce("high_water", F.lit(0)).cast("bigint").alias("high_water")
     )
 
 
@@ -110,12 +114,15 @@ def first_occurrences(msgs: DataFrame) -> DataFrame:
 def not_stored(msgs: DataFrame, conv_log: DataFrame) -> DataFrame:
     """Messages whose fingerprint is not in the stored log.
 
-    Equal fingerprints share user, text and raw date text, hence the instant and
-    business day, so the anti join also matches on ``day``; on a log stored by
-    day this lets Spark prune the history to the batch's days.
+    The stored fingerprints are first reduced to those of the batch by a semi
+    join against the batch's distinct fingerprints (broadcast when their
+    count is within the bound), so the history is scanned once, column-pruned,
+    and only the few matching fingerprints reach the anti join's shuffle.
     """
-    stored = conv_log.select("day", "hash_value").where(F.col("hash_value").isNotNull())
-    return msgs.join(stored, ["day", "hash_value"], "left_anti")
+    batch = msgs.select("hash_value").where(F.col("hash_value").isNotNull()).distinct()
+    stored = conv_log.select("hash_value").where(F.col("hash_value").isNotNull())
+    relevant = stored.join(sized(batch), "hash_value", "left_semi").distinct()
+    return msgs.join(relevant, "hash_value", "left_anti")
 
 
 def dedup_by_hash(msgs: DataFrame, conv_log: DataFrame) -> DataFrame:
@@ -178,11 +185,6 @@ def ingest_counts(numbered: DataFrame, new: DataFrame, rejects: DataFrame) -> Da
     return agg.select("total", "new", dup.alias("duplicate"), pct.alias("duplicate_pct"), "rejected")
 
 
-def first_window_rank(df: DataFrame, partition: list[str], order: list) -> DataFrame:
-    """Plain row_number within small partitions (bounded groups only)."""
-    return df.withColumn("rank", F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
-
-
 __all__ = [
     "parse_feed",
     "union_feeds",

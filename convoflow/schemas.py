@@ -87,6 +87,9 @@ FILE_LOG_ROWS = _s(
     ("user_id", StringType()),
 )
 
+# Export files already loaded by the streaming file load (one row per file name).
+LOADED_FILES = _s(("file_name", StringType()), ("file_mtime", TimestampType()))
+
 TABLES: dict[str, StructType] = {
     "conv_log": CONV_LOG,
     "stock_labels": STOCK_LABELS,
@@ -97,6 +100,7 @@ TABLES: dict[str, StructType] = {
     "text_vectors": TEXT_VECTORS,
     "judged_questions": JUDGED_QUESTIONS,
     "file_log_rows": FILE_LOG_ROWS,
+    "loaded_files": LOADED_FILES,
 }
 
 # Parsed feed record (one JSON object of the log feed), values kept as text.

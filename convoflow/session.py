@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -12,10 +13,37 @@ from pyspark.sql import SparkSession
 SESSION_TIME_ZONE = "UTC"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Arrow UDFs and ``mapInPandas`` bodies refer to functions of this package;
+    the package is zipped and added with ``addPyFile``, which serves it to
+    every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="convoflow-pkg-"), "convoflow.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    z.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(out)
+    _SHIPPED.add(sc.applicationId)
+
+
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC (all KST arithmetic is explicit)."""
+    """Pin the session time zone to UTC (all KST arithmetic is explicit) and ship the package."""
     if spark.conf.get("spark.sql.session.timeZone") != SESSION_TIME_ZONE:
         spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    ship_package(spark)
     return spark
 
 

@@ -27,7 +27,7 @@ class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, base).conv_log``."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
+        self.spark = ensure_utc(spark)
         self.base = base
 
     def __getattr__(self, name: str) -> DataFrame:
