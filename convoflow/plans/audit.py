@@ -218,8 +218,8 @@ def conv_id_parts(spark: SparkSession, base: str) -> DataFrame:
 
 CONV_ID_PARTS_SQL = """
 SELECT conv_id, id_day, seq,
-  CASE WHEN seq IS NOT NULL THEN id_day || '_' || lpad(CAST(seq AS VARCHAR), greatest(5, length(CAST(seq AS VARCHAR))), '0') END AS rebuilt,
-  CASE WHEN seq IS NOT NULL THEN (id_day || '_' || lpad(CAST(seq AS VARCHAR), greatest(5, length(CAST(seq AS VARCHAR))), '0')) = conv_id END AS round_trip
+  CASE WHEN seq IS NOT NULL THEN id_day || '_' || lpad(CAST(seq AS VARCHAR), CAST(greatest(5, length(CAST(seq AS VARCHAR))) AS INTEGER), '0') END AS rebuilt,
+  CASE WHEN seq IS NOT NULL THEN (id_day || '_' || lpad(CAST(seq AS VARCHAR), CAST(greatest(5, length(CAST(seq AS VARCHAR))) AS INTEGER), '0')) = conv_id END AS round_trip
 FROM (SELECT conv_id,
         CASE WHEN regexp_full_match(conv_id, '[0-9]{8}_[0-9]+') THEN left(conv_id, 8) END AS id_day,
         CASE WHEN regexp_full_match(conv_id, '[0-9]{8}_[0-9]+') THEN TRY_CAST(substr(conv_id, 10) AS BIGINT) END AS seq
@@ -237,7 +237,7 @@ def day_key(spark: SparkSession, base: str) -> DataFrame:
 
 DAY_KEY_SQL = """
 SELECT conv_id, local_day, prefix_day, local_day = prefix_day AS agrees FROM (
-  SELECT conv_id, strftime(timezone('Asia/Seoul', date), '%Y%m%d') AS local_day,
+  SELECT conv_id, strftime(CAST(date AS TIMESTAMP) + INTERVAL 9 HOUR, '%Y%m%d') AS local_day,
          CASE WHEN regexp_matches(conv_id, '^[0-9]{8}_') THEN left(conv_id, 8) END AS prefix_day
   FROM conv_log)
 """
