@@ -2,8 +2,11 @@
 
 Default CSV options lose data: embedded newlines split rows, white space is
 trimmed and an empty string reads back as null. The options below keep every
-value: quoted multi-line fields, no trimming, an explicit null marker that
-differs from the empty string, and microsecond timestamps.
+value: quoted multi-line fields and no trimming; a null is written as an
+unquoted empty field and an empty string as a quoted one (``""``), and the
+reader maps only the unquoted empty field to null; timestamps keep their
+microseconds. The one value that cannot round-trip is a field consisting of
+exactly one NUL character, which reads back as null.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-NULL_MARK = "\\N"
+# Marker the reader maps to null; unquoted empty fields are parsed as this marker.
+READ_NULL_MARK = "\u0000"
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 WRITE_OPTIONS = {
@@ -21,8 +25,7 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
-    "nullValue": NULL_MARK,
+    "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -36,7 +39,7 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": NULL_MARK,
+    "nullValue": READ_NULL_MARK,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
