@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from convoflow.functions import core as C
 from convoflow.operators.sequence import first_per_key, ordered_sequence, sized
-from convoflow.sources.feed import DEFAULT_TENANTS, distinct_records, parse_feed, split_valid
+from convoflow.sources.feed import DEFAULT_TENANTS, checked, distinct_records, parse_feed, split_checked
 
 ARRIVAL = ["fetch_id", "pos", "qa_ord"]
 MESSAGE_COLUMNS = ["conv_id", "date", "qa", "content", "user_id", "tenant_id", "hash_value", "hash_ref", "day"]
@@ -67,9 +67,14 @@ def messages(valid: DataFrame) -> DataFrame:
     )
 
 
-def feed_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Messages of the valid feed records, and the rejected records."""
-    valid, rejects = split_valid(feed)
+def feed_messages(feed: DataFrame, keep=None) -> tuple[DataFrame, DataFrame]:
+    """Messages of the valid feed records, and the rejected records.
+
+    ``keep`` (DataFrame -> DataFrame) may persist the parsed records, so a
+    plan that reads the messages several times parses the JSON once.
+    """
+    rows = checked(feed) if keep is None else keep(checked(feed))
+    valid, rejects = split_checked(rows)
     return messages(valid), rejects
 
 
@@ -145,13 +150,13 @@ def as_log_rows(msgs: DataFrame) -> DataFrame:
     )
 
 
-def number_and_dedup(feed: DataFrame, conv_log: DataFrame, day_filter=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def number_and_dedup(feed: DataFrame, conv_log: DataFrame, day_filter=None, keep=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The ingest plan: (numbered messages, new messages, rejects).
 
     Numbers are assigned before deduplication, so a replayed record burns numbers.
     ``day_filter`` restricts the batch to a Column predicate over ``day``.
     """
-    msgs, rejects = feed_messages(feed)
+    msgs, rejects = feed_messages(feed, keep)
     if day_filter is not None:
         msgs = msgs.where(day_filter)
     hw = day_high_water(msgs, conv_log)

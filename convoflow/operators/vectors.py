@@ -71,14 +71,22 @@ def _pivots(ctx: DataFrame, max_pivots: int = MAX_PIVOTS) -> DataFrame:
     return ranked.where(F.col("cell") < max_pivots).select("model", "cell", F.col("c_vec").alias("p_vec"))
 
 
-def build_index(ctx: DataFrame, max_pivots: int = MAX_PIVOTS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(pivots, passages with their cell, cell radii). Pivots are size-checked before broadcast."""
-    pivots = sized(_pivots(ctx, max_pivots), PIVOT_ROWS)
+def _identity(df: DataFrame, label: str) -> DataFrame:
+    return df
+
+
+def build_index(ctx: DataFrame, max_pivots: int = MAX_PIVOTS, keep=_identity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(pivots, passages with their cell, cell radii). Pivots are size-checked before broadcast.
+
+    ``keep(df, label)`` may persist each part of the index, so it is built once
+    however often the search reads it.
+    """
+    pivots = sized(keep(_pivots(ctx, max_pivots), "pivots"), PIVOT_ROWS)
     d = C.l2_distance("c_vec", "p_vec")
     near = ctx.join(pivots, "model").groupBy("model", "c_id").agg(
         F.min_by(F.struct("cell", d.alias("p_dist")), F.struct(d, F.col("cell"))).alias("_m")
     )
-    assigned = ctx.join(near.select("model", "c_id", "_m.cell", "_m.p_dist"), ["model", "c_id"])
+    assigned = keep(ctx.join(near.select("model", "c_id", "_m.cell", "_m.p_dist"), ["model", "c_id"]), "cells")
     radii = assigned.groupBy("model", "cell").agg(F.max("p_dist").alias("radius"))
     return pivots, assigned, radii
 
@@ -95,12 +103,16 @@ def _cell_pairs(q_cells: DataFrame, assigned: DataFrame) -> DataFrame:
     return pairs.select("vec_id", "c_id", C.l2_distance("vec", "c_vec").alias("distance"))
 
 
-def _search(text_vectors: DataFrame, exact: bool, probes: int = 3, dims=None, max_pivots: int = MAX_PIVOTS) -> DataFrame:
+def _search(
+    text_vectors: DataFrame, exact: bool, probes: int = 3, dims=None, max_pivots: int = MAX_PIVOTS, keep=_identity
+) -> DataFrame:
     qs, ctx = _split(text_vectors, dims)
-    pivots, assigned, radii = build_index(ctx, max_pivots)
+    qs, ctx = keep(qs, "questions"), keep(ctx, "passages")
+    pivots, assigned, radii = build_index(ctx, max_pivots, keep)
     # distance of every question to every pivot of its own model (pivots are bounded)
-    qp = qs.join(pivots, "model").select(
-        "vec_id", "model", "cell", "vec", C.l2_distance("vec", "p_vec").alias("q_dist")
+    qp = keep(
+        qs.join(pivots, "model").select("vec_id", "model", "cell", "vec", C.l2_distance("vec", "p_vec").alias("q_dist")),
+        "pivot-distances",
     )
     w = Window.partitionBy("vec_id").orderBy("q_dist", "cell")
     if not exact:
@@ -133,14 +145,16 @@ def _search(text_vectors: DataFrame, exact: bool, probes: int = 3, dims=None, ma
     )
 
 
-def nearest_context(text_vectors: DataFrame, dims=None, max_pivots: int = MAX_PIVOTS) -> DataFrame:
+def nearest_context(text_vectors: DataFrame, dims=None, max_pivots: int = MAX_PIVOTS, keep=_identity) -> DataFrame:
     """Exact nearest passage per usable question vector (same model only)."""
-    return _search(text_vectors, exact=True, dims=dims, max_pivots=max_pivots)
+    return _search(text_vectors, exact=True, dims=dims, max_pivots=max_pivots, keep=keep)
 
 
-def approx_nearest_context(text_vectors: DataFrame, probes: int = 3, dims=None, max_pivots: int = MAX_PIVOTS) -> DataFrame:
+def approx_nearest_context(
+    text_vectors: DataFrame, probes: int = 3, dims=None, max_pivots: int = MAX_PIVOTS, keep=_identity
+) -> DataFrame:
     """Nearest passage among the ``probes`` cells closest to each question."""
-    return _search(text_vectors, exact=False, probes=probes, dims=dims, max_pivots=max_pivots)
+    return _search(text_vectors, exact=False, probes=probes, dims=dims, max_pivots=max_pivots, keep=keep)
 
 
 def distance_gate(nearest: DataFrame, threshold: float = DEFAULT_THRESHOLD, fallback: str = DEFAULT_FALLBACK) -> DataFrame:

@@ -14,6 +14,7 @@ from convoflow.functions import core as C
 from convoflow.operators import ingest as I
 from convoflow.operators import labels as L
 from convoflow.functions import dictionary as D
+from convoflow.plans.store import materialise
 from convoflow.sources import feed as S
 from convoflow.sources.tables import Tables
 
@@ -21,6 +22,11 @@ DEFAULT_ALLOWED_TENANTS = ["retail", "pro"]
 DEFAULT_FALLBACK_TENANT = "retail"
 
 
+def _keep(spark: SparkSession):
+    """Write parsed records to the work folder once, for plans that read them several times."""
+    return lambda df: materialise(spark, df, "feed-checked")
+
+
 def _records(spark: SparkSession, base: str) -> DataFrame:
     return S.parse_feed(S.distinct_records(Tables(spark, base).feed_records))
 
@@ -70,8 +76,8 @@ def normalize_tenant(
     )
 
 
-def _messages(spark: SparkSession, base: str) -> DataFrame:
-    msgs, _ = I.feed_messages(Tables(spark, base).feed_records)
+def _messages(spark: SparkSession, base: str, keep=None) -> DataFrame:
+    msgs, _ = I.feed_messages(Tables(spark, base).feed_records, keep)
     return msgs
 
 
@@ -98,28 +104,28 @@ def to_local_time(spark: SparkSession, base: str) -> DataFrame:
 def day_high_water(spark: SparkSession, base: str) -> DataFrame:
     """Highest stored sequence of each day a feed batch touches."""
     t = Tables(spark, base)
-    msgs, _ = I.feed_messages(t.feed_records)
+    msgs, _ = I.feed_messages(t.feed_records, _keep(spark))
     return I.day_high_water(msgs, t.conv_log)
 
 
 def assign_ids(spark: SparkSession, base: str) -> DataFrame:
     """Every message numbered per day in arrival order above the stored maximum."""
     t = Tables(spark, base)
-    msgs, _ = I.feed_messages(t.feed_records)
+    msgs, _ = I.feed_messages(t.feed_records, _keep(spark))
     numbered = I.assign_ids(msgs, I.day_high_water(msgs, t.conv_log))
     return numbered.select("fetch_id", "pos", "qa", "day", "conv_id")
 
 
 def assign_ids_zero_based(spark: SparkSession, base: str) -> DataFrame:
     """Every message numbered per day from zero, ignoring stored rows."""
-    numbered = I.assign_ids(_messages(spark, base), None, zero_based=True)
+    numbered = I.assign_ids(_messages(spark, base, _keep(spark)), None, zero_based=True)
     return numbered.select("fetch_id", "pos", "qa", "conv_id")
 
 
 def dedup_by_hash(spark: SparkSession, base: str) -> DataFrame:
     """Messages whose fingerprint is neither stored nor seen earlier in the batch."""
     t = Tables(spark, base)
-    msgs, _ = I.feed_messages(t.feed_records)
+    msgs, _ = I.feed_messages(t.feed_records, _keep(spark))
     return I.dedup_by_hash(msgs, t.conv_log).select("fetch_id", "pos", "qa", "hash_value")
 
 
@@ -131,7 +137,7 @@ def feed_question_labels(spark: SparkSession, base: str) -> DataFrame:
     when it contains a dictionary entry (an Aho-Corasick scan per Arrow batch).
     """
     t = Tables(spark, base)
-    msgs, _ = I.feed_messages(t.feed_records)
+    msgs, _ = I.feed_messages(t.feed_records, _keep(spark))
     kept = I.first_occurrences(I.assign_ids(msgs, None)).where(F.col("qa") == "Q")
     bc = D.dictionary_terms(spark, L.clean_tickers(t.tickers))
     return kept.select(
@@ -148,5 +154,5 @@ def feed_question_labels(spark: SparkSession, base: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, base: str) -> DataFrame:
     """Counts of one ingest run over the landed feed: seen, new, duplicate, rejected."""
     t = Tables(spark, base)
-    numbered, new, rejects = I.number_and_dedup(t.feed_records, t.conv_log)
+    numbered, new, rejects = I.number_and_dedup(t.feed_records, t.conv_log, keep=_keep(spark))
     return I.ingest_counts(numbered, new, rejects)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +14,26 @@ from convoflow.sources.tables import Tables
 DEFAULT_TEMPLATE = "질문: {query}\n참고: {context}\n답변:"
 
 
+def _keep(spark: SparkSession):
+    """Cache each part of the search index (memory, spilling to disk), so it is built once per search."""
+    return lambda df, label: df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def nearest_context(spark: SparkSession, base: str) -> DataFrame:
     """Exact closest help passage for each question embedding."""
-    return V.nearest_context(Tables(spark, base).text_vectors)
+    return V.nearest_context(Tables(spark, base).text_vectors, keep=_keep(spark))
 
 
 def approx_nearest_context(spark: SparkSession, base: str, probes: int = 3) -> DataFrame:
     """Approximate closest help passage, scanning only the nearest cells."""
-    return V.approx_nearest_context(Tables(spark, base).text_vectors, probes).drop("context_text")
+    return V.approx_nearest_context(Tables(spark, base).text_vectors, probes, keep=_keep(spark)).drop("context_text")
 
 
 def distance_gate(
     spark: SparkSession, base: str, threshold: float = V.DEFAULT_THRESHOLD, fallback: str = V.DEFAULT_FALLBACK
 ) -> DataFrame:
     """Answer from the nearest passage only when it is close enough."""
-    return V.distance_gate(V.nearest_context(Tables(spark, base).text_vectors), threshold, fallback)
+    return V.distance_gate(V.nearest_context(Tables(spark, base).text_vectors, keep=_keep(spark)), threshold, fallback)
 
 
 def build_prompts(spark: SparkSession, base: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:
@@ -40,7 +46,7 @@ def build_prompts(spark: SparkSession, base: str, template: str = DEFAULT_TEMPLA
         .groupBy(F.col("ref_id").alias("conv_id"))
         .agg(F.min("vec_id").alias("vec_id"))
     )
-    nearest = V.nearest_context(vecs).select("vec_id", "context_text")
+    nearest = V.nearest_context(vecs, keep=_keep(spark)).select("vec_id", "context_text")
     ctx = own.join(nearest, "vec_id", "left").select("conv_id", "context_text")
     rows = todo.select("conv_id", "content").join(ctx, "conv_id", "left")
     prompt = V.fill_template(template, F.col("content"), F.coalesce(F.col("context_text"), F.lit("")))

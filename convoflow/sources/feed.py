@@ -55,11 +55,20 @@ def validate(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("instant", instant).withColumn("status", status)
 
 
-def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid parsed records, and rejects with raw text and reason."""
-    checked = validate(parse_feed(distinct_records(feed)))
-    ok = checked.where(F.col("status") == "ok")
-    rejects = checked.where(F.col("status") != "ok").select(
+def checked(feed: DataFrame) -> DataFrame:
+    """Distinct records, parsed and validated (one JSON parse per record)."""
+    return validate(parse_feed(distinct_records(feed)))
+
+
+def split_checked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid records, and rejects with raw text and reason, of checked records."""
+    ok = rows.where(F.col("status") == "ok")
+    rejects = rows.where(F.col("status") != "ok").select(
         "fetch_id", "pos", "tenant", "raw", F.col("status").alias("reason")
     )
     return ok, rejects
+
+
+def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid parsed records, and rejects with raw text and reason."""
+    return split_checked(checked(feed))
