@@ -41,11 +41,11 @@ def stratified_split(rows: DataFrame, seed: int = SPLIT_SEED, test_share: float
     """Add ``split``: per label, ceil(test_share n) test rows, ceil(val_share (n - test)) val, the rest train.
 
     Rows are ranked per label by an MD5 of (seed, conv_id, label), which does
-    not depend on partitioning. Ranking is bucketed by the digest's first two
-    hex digits, so no task sorts a whole label.
+    not depend on partitioning. Ranking is bucketed by the digest's first three
+    hex digits (4,096 buckets per label), so no task sorts a whole label.
     """
     key = F.md5(F.concat_ws("\u0001", F.lit(str(seed)), F.col("conv_id"), F.col("label")))
-    keyed = rows.withColumn("_key", key).withColumn("_bucket", F.substring("_key", 1, 2))
+    keyed = rows.withColumn("_key", key).withColumn("_bucket", F.substring("_key", 1, 3))
     ranked = ordered_sequence(keyed, ["label"], ["_bucket"], ["_key", "conv_id"], "_rank")
     counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")

@@ -17,14 +17,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
+    """Make this package importable by local Python workers (once per application).
 
-    Arrow UDFs and ``mapInPandas`` bodies refer to functions of this package;
-    the package is zipped and added with ``addPyFile``, which serves it to
-    every executor.
+    Arrow UDFs and ``mapInPandas`` bodies refer to functions of this package.
+    In local mode the package is zipped and added with ``addPyFile``; on a
+    cluster it must be installed on the executors or passed with
+    ``--py-files`` / ``spark.submit.pyFiles``.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
