@@ -182,3 +182,19 @@ def l2_distance(a: Column | str, b: Column | str) -> Column:
     """Euclidean distance of two equal-length vectors, in double precision."""
     sq = F.zip_with(_c(a), _c(b), lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
     return F.sqrt(F.aggregate(sq, F.lit(0.0).cast("double"), lambda acc, v: acc + v))
+
+
+def days_between(spark, first: str, last: str):
+    """One row per business day ``YYYYMMDD`` from ``first`` to ``last`` inclusive."""
+    start = F.to_date(F.lit(first), "yyyyMMdd")
+    end = F.to_date(F.lit(last), "yyyyMMdd")
+    return spark.range(1).select(F.explode(F.sequence(start, end)).alias("d")).select(
+        F.date_format("d", "yyyyMMdd").alias("day")
+    )
+
+
+def day_of(as_of, offset_days: int = 0) -> str:
+    """``YYYYMMDD`` of a date plus ``offset_days`` (-1 for the day before); "today" is the caller's ``as_of``."""
+    import datetime as _dt
+
+    return (as_of + _dt.timedelta(days=offset_days)).strftime("%Y%m%d")

@@ -8,7 +8,7 @@ hashed character n-gram vector computed by MLlib stages in the JVM.
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -110,3 +110,20 @@ def offline_stock_client():
         return "종목" if cue.search(question) else "종목 x"
 
     return ask
+
+
+def token_counts(text: F.Column, make_tokenizer: Callable) -> F.Column:
+    """Tokens per text from a user's tokenizer: ``make_tokenizer()`` returns ``f(str) -> list``.
+
+    An iterator Arrow UDF: the tokenizer is built once per Python worker and
+    applied to whole batches. Null text gives null.
+    """
+    from pyspark.sql.types import IntegerType
+
+    @F.pandas_udf(IntegerType())
+    def _count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenize = make_tokenizer()
+        for s in batches:
+            yield pd.Series([None if t is None else len(tokenize(t)) for t in s], dtype="Int32")
+
+    return _count(text)

@@ -1,0 +1,171 @@
+"""Readers of daily log exports: CSV files and spreadsheet workbooks.
+
+Both return the ``file_log_rows`` layout (file_name, file_mtime, row_idx, date,
+qa, content, user_id), all cells as text, so the same typing, numbering and
+loading jobs apply. Workbooks are decoded on executors: ``binaryFile`` lists
+and reads them in parallel, and ``mapInPandas`` unpacks each one with the
+standard library (a workbook is a zip of XML parts).
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from convoflow.schemas import FILE_LOG_ROWS
+
+# Header names of the export columns, and the names they are read as.
+EXPORT_COLUMNS = {"date": "date", "q/a": "qa", "qa": "qa", "content": "content", "user_id": "user_id"}
+LOG_CELLS = ["date", "qa", "content", "user_id"]
+
+
+def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Select ``columns`` by name; stop with a clear error when one is missing."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    return df.select(*columns)
+
+
+def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Export rows of CSV files (header row; quoted multi-line cells) with file and position.
+
+    A multi-line CSV file is read by one task, so an id taken at the scan is
+    increasing within the file; ranking it per file gives the row position.
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    by_name = {EXPORT_COLUMNS[c.strip().lower()]: c for c in raw.columns if c.strip().lower() in EXPORT_COLUMNS}
+    cells = raw.select(
+        *[
+            (F.col(f"`{by_name[c]}`").cast("string") if c in by_name else F.lit(None).cast("string")).alias(c)
+            for c in LOG_CELLS
+        ],
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("file_mtime"),
+        F.monotonically_increasing_id().alias("_scan_order"),
+    )
+    w = Window.partitionBy("_path").orderBy("_scan_order")
+    return cells.select(
+        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
+        "file_mtime",
+        (F.row_number().over(w) - 1).cast("bigint").alias("row_idx"),
+        *LOG_CELLS,
+    )
+
+
+# ----------------------------------------------------------------- workbooks
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_EPOCH = pd.Timestamp("1899-12-30")
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _first_sheet(z: zipfile.ZipFile) -> str:
+    book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+    sheet = book.find("m:sheets/m:sheet", _NS)
+    rid = sheet.get(_REL)
+    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels:
+        if rel.get("Id") == rid:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
+    return "xl/worksheets/sheet1.xml"
+
+
+def _serial_text(value: str) -> str:
+    """Spreadsheet serial date (days since 1899-12-30) as wall-clock text."""
+    t = _EPOCH + pd.to_timedelta(float(value), unit="D")
+    t = t.round("ms")
+    return t.strftime("%Y-%m-%d %H:%M:%S") + (f".{t.microsecond // 1000:03d}" if t.microsecond else "")
+
+
+def workbook_rows(data: bytes) -> list[list[str | None]]:
+    """Cell texts of the first sheet, row by row (shared, inline and numeric cells)."""
+    z = zipfile.ZipFile(io.BytesIO(data))
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
+            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+    date_styles = _date_styles(z)
+    sheet = ElementTree.fromstring(z.read(_first_sheet(z)))
+    rows = []
+    for row in sheet.iter(f"{{{_NS['m']}}}row"):
+        cells: dict[int, str | None] = {}
+        for c in row.findall("m:c", _NS):
+            kind, ref, style = c.get("t"), c.get("r"), c.get("s")
+            v = c.find("m:v", _NS)
+            if kind == "s" and v is not None:
+                text = shared[int(v.text)]
+            elif kind == "inlineStr":
+                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+            elif v is None:
+                text = None
+            elif style is not None and int(style) in date_styles:
+                text = _serial_text(v.text)
+            else:
+                text = v.text
+            cells[_col_index(ref)] = text
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i) for i in range(width)])
+    return rows
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format is a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ElementTree.fromstring(z.read("xl/styles.xml"))
+    custom = {}
+    for fmt in styles.findall("m:numFmts/m:numFmt", _NS):
+        custom[int(fmt.get("numFmtId"))] = fmt.get("formatCode", "")
+    out = set()
+    xfs = styles.find("m:cellXfs", _NS)
+    for i, xf in enumerate([] if xfs is None else xfs.findall("m:xf", _NS)):
+        fid = int(xf.get("numFmtId", "0"))
+        code = custom.get(fid, "")
+        if 14 <= fid <= 22 or 45 <= fid <= 47 or re.search(r"[ymdhs]", re.sub(r'"[^"]*"', "", code.lower())):
+            out.add(i)
+    return out
+
+
+def _decode(batches):
+    for pdf in batches:
+        out = []
+        for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
+            rows = workbook_rows(bytes(content))
+            if not rows:
+                continue
+            header = [(h or "").strip().lower() for h in rows[0]]
+            index = {EXPORT_COLUMNS[h]: i for i, h in enumerate(header) if h in EXPORT_COLUMNS}
+            name = path.rsplit("/", 1)[-1]
+            for k, row in enumerate(rows[1:]):
+                cell = {c: (row[index[c]] if c in index and index[c] < len(row) else None) for c in LOG_CELLS}
+                out.append({"file_name": name, "file_mtime": mtime, "row_idx": k, **cell})
+        yield pd.DataFrame(out, columns=[f.name for f in FILE_LOG_ROWS.fields])
+
+
+def read_log_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Export rows of every workbook under ``path`` (first sheet, header row)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "modificationTime", "content").mapInPandas(_decode, FILE_LOG_ROWS)

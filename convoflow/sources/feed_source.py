@@ -1,0 +1,103 @@
+"""A Python data source for the log feed: one input partition per (day, tenant).
+
+``spark.read.format("convoflow_feed")`` fetches each tenant's records of each
+UTC day in its own task and emits one row per element of the returned JSON
+array, in the ``feed_records`` layout, so the ingest jobs read it like the
+landed table. The transport (how a day is fetched) is injected by name:
+
+    option("transport", "package.module:function")   # f(options, tenant, from_utc, to_utc) -> JSON text
+
+``file_transport`` reads responses saved as ``<root>/<tenant>/<YYYYMMDD>.json``.
+A failed fetch raises by default, so a failure never looks like an empty day;
+``option("on_error", "empty")`` skips such days instead.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import importlib
+import json
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+FEED_SCHEMA = (
+    "fetch_id bigint, pos int, tenant string, from_utc timestamp, to_utc timestamp, fetched_at timestamp, raw string"
+)
+
+
+def _days(first: str, last: str) -> list[dt.date]:
+    a = dt.datetime.strptime(first, "%Y%m%d").date()
+    b = dt.datetime.strptime(last, "%Y%m%d").date()
+    return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
+
+
+def file_transport(options: dict, tenant: str, from_utc: dt.datetime, to_utc: dt.datetime) -> str:
+    """Saved response of one tenant and UTC day: ``<root>/<tenant>/<YYYYMMDD>.json``."""
+    path = f"{options['root'].rstrip('/')}/{tenant}/{from_utc:%Y%m%d}.json"
+    with open(path, encoding="utf-8") as f:
+        return f.read()
+
+
+def _load(name: str):
+    module, _, func = name.partition(":")
+    return getattr(importlib.import_module(module), func)
+
+
+class FeedPartition(InputPartition):
+    def __init__(self, index: int, day: str, tenant: str):
+        super().__init__(index)
+        self.index = index
+        self.day = day
+        self.tenant = tenant
+
+
+class FeedReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = dict(options)
+        self.tenants = [t for t in self.options.get("tenants", "retail,pro").split(",") if t]
+        self.days = _days(self.options["first_day"], self.options.get("last_day", self.options["first_day"]))
+
+    def partitions(self):
+        out, i = [], 0
+        for day in self.days:
+            for tenant in self.tenants:
+                out.append(FeedPartition(i, day.strftime("%Y%m%d"), tenant))
+                i += 1
+        return out
+
+    def read(self, partition: FeedPartition):
+        start = dt.datetime.strptime(partition.day, "%Y%m%d")
+        end = start + dt.timedelta(days=1)
+        fetch = _load(self.options.get("transport", "convoflow.sources.feed_source:file_transport"))
+        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        try:
+            body = fetch(self.options, partition.tenant, start, end)
+            records = json.loads(body)
+            if not isinstance(records, list):
+                raise ValueError("feed response is not a JSON array")
+        except Exception:
+            if self.options.get("on_error", "raise") == "empty":
+                return
+            raise
+        fetch_id = int(fetched_at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) * 1000 + partition.index
+        for pos, element in enumerate(records):
+            raw = json.dumps(element, ensure_ascii=False)
+            yield (fetch_id, pos, partition.tenant, start, end, fetched_at, raw)
+
+
+class FeedSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "convoflow_feed"
+
+    def schema(self) -> str:
+        return FEED_SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return FeedReader(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``format("convoflow_feed")`` available in this session."""
+    spark.dataSource.register(FeedSource)
