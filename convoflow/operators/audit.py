@@ -152,7 +152,9 @@ def id_samples(conv_log: DataFrame, pattern: str = "long", normal: int = 5, othe
     w = Window.partitionBy("id_class").orderBy("conv_id")
     ranked = cls.withColumn("rank", F.row_number().over(w).cast("int"))
     keep = F.when(F.col("id_class") == "normal", F.lit(normal)).otherwise(F.lit(others))
-    return ranked.where(F.col("rank") <= keep).select("id_class", "rank", "conv_id")
+    # a literal bound first, so the limit is applied per partition before the shuffle
+    top = ranked.where(F.col("rank") <= F.lit(max(normal, others)))
+    return top.where(F.col("rank") <= keep).select("id_class", "rank", "conv_id")
 
 
 def hash_coverage(conv_log: DataFrame) -> DataFrame:
