@@ -68,7 +68,7 @@ def classifier_pipeline() -> Pipeline:
     merge = SQLTransformer(statement="SELECT *, concat(chars, g2, g3) AS grams FROM __THIS__")
     tf = HashingTF(inputCol="grams", outputCol="tf", numFeatures=HASH_FEATURES)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=1)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=60, regParam=0.02, elasticNetParam=0.0)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=25, regParam=0.02, elasticNetParam=0.0)
     return Pipeline(stages=[chars, *grams, merge, tf, idf, lr])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from convoflow.operators import ml as M
 from convoflow.operators import scores as SC
+from convoflow.plans.store import materialise
 from convoflow.session import fresh_dir
 from convoflow.sources.tables import Tables
 
@@ -52,8 +53,9 @@ def stratified_split(spark: SparkSession, base: str, seed: int = M.SPLIT_SEED) -
 
 
 def _fit(spark: SparkSession, base: str):
+    """Split the labelled questions (written once: the fit passes over them several times) and fit."""
     t = Tables(spark, base)
-    split = M.stratified_split(M.training_set(t.conv_log, t.stock_labels))
+    split = materialise(spark, M.stratified_split(M.training_set(t.conv_log, t.stock_labels)), "training-split")
     model = M.fit(split.where(F.col("split") == "train"))
     return model, split
 
