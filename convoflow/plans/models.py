@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoflow.operators import ml as M
 from convoflow.operators import scores as SC
 from convoflow.plans.store import materialise
-from convoflow.session import fresh_dir
+from convoflow.session import work_dir
 from convoflow.sources.tables import Tables
 
 
@@ -60,20 +63,34 @@ def _fit(spark: SparkSession, base: str):
     return model, split
 
 
+def default_model_dir(spark: SparkSession, base: str) -> str:
+    """Where the classifier trained on a folder's tables is kept: under the work folder."""
+    return f"{work_dir(spark)}/models/{hashlib.md5(base.encode()).hexdigest()[:16]}"
+
+
 def train_classifier(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the classifier on the train split, save it, and predict the test split."""
+    """Fit the classifier on the train split, save it (current and dated), and predict the test split."""
     model, split = _fit(spark, base)
-    M.save_model(model, model_dir or fresh_dir(spark, "models"))
+    M.save_model(model, model_dir or default_model_dir(spark, base))
     return M.held_out_predictions(model, split.where(F.col("split") == "test"))
 
 
+def current_model(spark: SparkSession, base: str, model_dir: str | None = None) -> PipelineModel:
+    """The saved current classifier of a folder; trained and saved first when there is none."""
+    folder = model_dir or default_model_dir(spark, base)
+    try:
+        return PipelineModel.load(f"{folder}/current")
+    except Exception:  # no saved model yet
+        model, _ = _fit(spark, base)
+        M.save_model(model, folder)
+        return model
+
+
 def score_text(spark: SparkSession, base: str) -> DataFrame:
     """Stock probability and label of every stored question from the trained classifier."""
-    model, _ = _fit(spark, base)
-    return M.score_questions(model, Tables(spark, base).conv_log)
+    return M.score_questions(current_model(spark, base), Tables(spark, base).conv_log)
 
 
 def classification_report(spark: SparkSession, base: str) -> DataFrame:
     """Precision, recall, F1 and support against human judgements."""
-    model, _ = _fit(spark, base)
-    return M.classification_report(Tables(spark, base).judged_questions, model)
+    return M.classification_report(Tables(spark, base).judged_questions, current_model(spark, base))
