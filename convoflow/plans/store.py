@@ -36,8 +36,12 @@ class LogStore:
         """A table with its declared schema (the partition column is typed by it)."""
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def _writer(self, df: DataFrame, name: str, mode: str):
+    def _writer(self, df: DataFrame, name: str, mode: str, bulk: bool = False):
         df = df.select(*[f.name for f in TABLES[name].fields])
+        if bulk and name in PARTITIONED:
+            # range partitioning on (day, id): each task writes few day folders, and a hot day
+            # is split over several tasks instead of one
+            df = df.repartitionByRange(PARTITIONED[name], "conv_id")
         w = df.write.mode(mode)
         if name in PARTITIONED:
             w = w.partitionBy(PARTITIONED[name])
@@ -45,7 +49,7 @@ class LogStore:
 
     def create(self, name: str, df: DataFrame) -> None:
         """Write a table that must not exist yet."""
-        self._writer(df, name, "errorifexists").parquet(self.path(name))
+        self._writer(df, name, "errorifexists", bulk=True).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows (already materialised by the caller)."""
@@ -68,7 +72,9 @@ class LogStore:
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            staged.write.mode("overwrite").partitionBy("day").parquet(self.path("conv_log"))
+            staged.repartitionByRange("day", "conv_id").write.mode("overwrite").partitionBy("day").parquet(
+                self.path("conv_log")
+            )
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         emptied = day_list.join(staged.select("day").distinct(), "day", "left_anti")
