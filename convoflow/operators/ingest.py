@@ -78,16 +78,34 @@ def feed_messages(feed: DataFrame, keep=None) -> tuple[DataFrame, DataFrame]:
     return messages(valid), rejects
 
 
+def _any(conds: list) -> F.Column:
+    """OR of conditions as a balanced tree (shallow plans for long lists)."""
+    if len(conds) == 1:
+        return conds[0]
+    mid = len(conds) // 2
+    return _any(conds[:mid]) | _any(conds[mid:])
+
+
+# Largest number of batch days whose id prefixes are pushed to the scan as literals.
+PUSHED_DAYS = 1_000
+
+
 def day_high_water(days: DataFrame, conv_log: DataFrame) -> DataFrame:
     """Largest stored sequence per day of ``days`` (numeric, well-formed ids only), 0 if none.
 
     Stored ids are filtered to the batch's days map-side (the day list is
-    small and size-checked), then reduced with a partial max.
+    small and size-checked), then reduced with a partial max. When the batch
+    spans at most ``PUSHED_DAYS`` days, their id prefixes are also pushed to
+    the Parquet scan, so row groups of other days are skipped by their
+    min/max statistics (bulk writes keep ids sorted within a day).
     """
     wanted = days.select("day").where(F.col("day").isNotNull()).distinct()
+    stored = conv_log.select("conv_id")
+    listed = wanted.limit(PUSHED_DAYS + 1).collect()
+    if 0 < len(listed) <= PUSHED_DAYS:
+        stored = stored.where(_any([F.col("conv_id").startswith(f"{row['day']}_") for row in listed]))
     stored = (
-        conv_log.select("conv_id")
-        .where(F.col("conv_id").rlike(r"^[0-9]{8}_[0-9]{5,}$"))
+        stored.where(F.col("conv_id").rlike(r"^[0-9]{8}_[0-9]{5,}$"))
         .select(F.substring("conv_id", 1, 8).alias("day"), C.valid_seq("conv_id").alias("seq"))
         .join(sized(wanted), "day", "left_semi")
         .groupBy("day")
