@@ -12,7 +12,9 @@ append would see its own output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+
 from convoflow.schemas import CLICK_FLAGS, CONV_LOG, CONV_LOG_COLUMNS, STOCK_LABELS, TABLES
 from convoflow.session import ensure_utc, fresh_dir
 from convoflow.sources.tables import read_table
@@ -47,6 +49,14 @@ class LogStore:
             w = w.partitionBy(PARTITIONED[name])
         return w
 
+    def has(self, name: str) -> bool:
+        """Whether table ``name`` exists in the store."""
+        try:
+            self.read(name).schema
+            return True
+        except AnalysisException:
+            return False
+
     def create(self, name: str, df: DataFrame) -> None:
         """Write a table that must not exist yet."""
         self._writer(df, name, "errorifexists", bulk=True).parquet(self.path(name))
@@ -97,6 +107,11 @@ def seed_store(spark: SparkSession, tables_dir: str, names=STORE_TABLES, root: s
     store = LogStore(spark, root)
     for name in names:
         store.create(name, read_table(spark, tables_dir, name))
+    if all(n in names for n in STORE_TABLES):
+        from convoflow.operators.labels import pending
+
+        todo = pending(store.read("conv_log"), store.read("stock_labels"), store.read("click_flags"))
+        store.create("pending_days", todo.select("day").distinct())
     return store
 
 

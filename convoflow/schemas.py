@@ -90,6 +90,9 @@ FILE_LOG_ROWS = _s(
 # Export files already loaded by the streaming file load (one row per file name).
 LOADED_FILES = _s(("file_name", StringType()), ("file_mtime", TimestampType()))
 
+# Business days that may hold unlabelled questions (written before each log append).
+PENDING_DAYS = _s(("day", StringType()))
+
 TABLES: dict[str, StructType] = {
     "conv_log": CONV_LOG,
     "stock_labels": STOCK_LABELS,
@@ -101,6 +104,7 @@ TABLES: dict[str, StructType] = {
     "judged_questions": JUDGED_QUESTIONS,
     "file_log_rows": FILE_LOG_ROWS,
     "loaded_files": LOADED_FILES,
+    "pending_days": PENDING_DAYS,
 }
 
 # Parsed feed record (one JSON object of the log feed), values kept as text.
