@@ -102,12 +102,15 @@ def day_high_water(days: DataFrame, conv_log: DataFrame) -> DataFrame:
     wanted = days.select("day").where(F.col("day").isNotNull()).distinct()
     stored = conv_log.select("conv_id")
     listed = wanted.limit(PUSHED_DAYS + 1).collect()
-    if 0 < len(listed) <= PUSHED_DAYS:
+    small = len(listed) <= PUSHED_DAYS
+    if listed and small:
         stored = stored.where(_any([F.col("conv_id").startswith(f"{row['day']}_") for row in listed]))
+    # the collected list bounds the day table, so it is broadcast without counting it again
+    day_side = F.broadcast(wanted) if small else sized(wanted)
     stored = (
         stored.where(F.col("conv_id").rlike(r"^[0-9]{8}_[0-9]{5,}$"))
         .select(F.substring("conv_id", 1, 8).alias("day"), C.valid_seq("conv_id").alias("seq"))
-        .join(sized(wanted), "day", "left_semi")
+        .join(day_side, "day", "left_semi")
         .groupBy("day")
         .agg(F.max("seq").alias("high_water"))
     )
