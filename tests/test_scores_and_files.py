@@ -122,9 +122,9 @@ def test_file_ids_and_load(request, spark, folder_name):
         if cid not in stored and cid not in first:
             first[cid] = (name, idx)
     assert Counter(rows_of(files.dedup_by_key(spark, folder))) == Counter((c, n, i) for c, (n, i) in first.items())
-    loaded = files_loaded = rows_of(ingest.load_log_files(spark, folder))
+    loaded = rows_of(ingest.load_log_files(spark, folder))
     assert {r[0] for r in loaded} == set(first)
-    assert all(r[4] not in (None, "") and r[5] is None and r[6] is None and r[8] == r[0][:8] for r in files_loaded)
+    assert all(r[4] not in (None, "") and r[5] is None and r[6] is None and r[8] == r[0][:8] for r in loaded)
 
 
 def test_read_log_files_keeps_versions(spark, odd):
@@ -133,3 +133,22 @@ def test_read_log_files_keeps_versions(spark, odd):
     assert got.count() == src
     rejects = files.file_rejects(spark, odd)
     assert rejects.count() == got.where("not date_ok").count()
+
+
+@pytest.mark.parametrize("folder_name", ["small", "odd"])
+def test_accuracy(request, spark, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    latest = {}
+    for r in _scores(folder):
+        if r["conv_id"] not in latest or r["scored_at"] > latest[r["conv_id"]]["scored_at"]:
+            latest[r["conv_id"]] = r
+    labels = {(r["conv_id"], r["ensemble"]) for r in pq.read_table(f"{folder}/stock_labels.parquet").to_pylist()}
+    pairs = correct = 0
+    for cid, ens in labels:
+        s = latest.get(cid)
+        if s is None or _p_enc(s["enc_logits"]) is None:
+            continue
+        pairs += 1
+        correct += ("o" if s["enc_logits"][0] >= s["enc_logits"][1] else "x") == ens
+    got = rows_of(models.accuracy(spark, folder))
+    assert got == [(pairs, correct, round(correct / pairs, 9) if pairs else None)]
