@@ -79,3 +79,19 @@ def test_local_text_formats(spark):
     assert got == ["2025-08-02T00:00:00+09:00", "2025-08-02T00:00:00.120000+09:00"]
     days = [r[0] for r in df.select(C.day_key(F.col("t"))).collect()]
     assert days == ["20250802", "20250802"]
+
+
+def test_history_scans_are_column_pruned(spark, small):
+    from convoflow.operators import ingest as I
+    from convoflow.sources.tables import Tables
+
+    t = Tables(spark, small)
+    msgs, _ = I.feed_messages(t.feed_records)
+    plan = _plan(I.dedup_by_hash(msgs, t.conv_log)) + _plan(I.day_high_water(msgs, t.conv_log))
+    log_scans = [line for line in plan.splitlines() if "conv_log.parquet" in line]
+    assert log_scans
+    for line in log_scans:
+        schema = line[line.index("ReadSchema: "):]
+        assert schema.startswith("ReadSchema: struct<hash_value:string>") or schema.startswith(
+            "ReadSchema: struct<conv_id:string>"
+        ), schema
