@@ -19,8 +19,8 @@ from convoflow.operators.sequence import sized
 
 BINS = 128
 SLICE = 2
-# Documents in one bucket of consecutive ids, if the ids are spread evenly.
-BUCKET_ROWS = 2_000
+# Documents in one bucket of consecutive ids, if the ids are spread evenly, and buckets in one partition.
+BUCKET_ROWS, PARTITION_BUCKETS = 200, 12
 
 
 def words(text: Column) -> Column:
@@ -104,6 +104,8 @@ def edited_fingerprints(documents: DataFrame, bins: int = BINS) -> DataFrame:
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), bucket.alias("own")).join(sized(guests), "doc_id", "left")
     places = F.array_compact(F.array(F.struct(F.col("own").alias("bucket"), F.lit(0).alias("guest")), F.when(F.col("visits").isNotNull(), F.struct(F.col("visits").alias("bucket"), F.lit(1).alias("guest")))))
     rows = rows.select("doc_id", "text", F.explode(places).alias("at")).select("doc_id", "text", "at.bucket", "at.guest")
+    # Small enough to count its words in memory. The filter drops nothing: with it, both uses below share this one move.
+    rows = rows.where("bucket is not null and doc_id is not null").repartition(max(2, count // PARTITION_BUCKETS), "bucket")
     following = Window.partitionBy("bucket").orderBy("guest", "doc_id")
     n_chars = F.length("text")
     cut = F.floor(n_chars / 4).cast("int")
