@@ -195,7 +195,7 @@ def identify(documents: DataFrame, model: Model, keep: list[str] | None = None)
 
     def predicted(batches):
         for batch in batches:
-            for first, texts in groups(batch.column(len(keep)).to_pylist()):
+            for first, texts in groups(batch.column(len(keep))):
                 names, share, phrase, sizes = score(texts, shared.value)
                 known = [n != UNKNOWN and (s < KNOWN_LEAST_CHARS or p >= KNOWN_PHRASE_CHARS) for n, p, s in zip(names, phrase, sizes, strict=True)]
                 kept = batch.slice(first, len(texts)).columns[: len(keep)]

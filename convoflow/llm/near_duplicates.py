@@ -67,7 +67,7 @@ def _scanned(documents: DataFrame) -> DataFrame:
 
     def scan(batches):
         for batch in batches:
-            for first, texts in groups(batch.column(1).to_pylist()):
+            for first, texts in groups(batch.column(1)):
                 text, shingle, count, sequence = distinct_shingles(texts)
                 signature = signatures(text, shingle, count, len(texts))
                 bands = np.zeros((len(texts), BANDS), dtype=np.uint64)
@@ -107,9 +107,8 @@ def verified(pairs: DataFrame, documents: DataFrame, similarity: float = SIMILAR
 
     def compare(batches):
         for batch in batches:
-            right = batch.column(3).to_pylist()
-            for first, left in groups(batch.column(2).to_pylist(), 1_000_000):
-                alike = jaccard(left, [t or "" for t in right[first : first + len(left)]]) >= similarity
+            for first, left, right in groups(batch.column(2), batch.column(3)):
+                alike = jaccard(left, right) >= similarity
                 yield batch.slice(first, len(left)).select([0, 1]).filter(pa.array(alike))
 
     return with_texts(pairs, documents).select("doc_id", "other_id", "text", "other_text").mapInArrow(compare, f"doc_id {kind}, other_id {kind}")

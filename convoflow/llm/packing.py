@@ -30,7 +30,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces numbered within one bucket; more pieces make more buckets, not larger ones.
 BUCKET_PIECES = 200_000
 # Parts of texts whose ids a Python worker remembers at most, and how many it keeps when that is reached.
-KNOWN_PARTS, KEPT_PARTS = 1_000_000, 300_000
+KNOWN_PARTS, KEPT_PARTS = 400_000, 200_000
 
 # The tokenizer's own split into words, for text of Latin letters, where \w needs no tables.
 _WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\s\w]|_)+")

@@ -70,7 +70,7 @@ def _windows(documents: DataFrame, words: int) -> DataFrame:
 
     def scan(batches):
         for batch in batches:
-            for start, texts in groups(batch.column(1).to_pylist()):
+            for start, texts in groups(batch.column(1)):
                 found = split_words(texts)
                 first, hashes = shingles(found)
                 text = found.text[first] if len(first) else first
@@ -78,6 +78,14 @@ def _windows(documents: DataFrame, words: int) -> DataFrame:
                 for i in range(HASHES):
                     values = mixed(hashes ^ _SEEDS[i])
                     node, left, right = compact_windows(text, values, words - SHINGLE_WORDS + 1)
+                    # A text that repeats itself has several windows of one signature; they become one.
+                    order = np.lexsort((values[node], text[node]))
+                    node, left, right = node[order], left[order], right[order]
+                    new = np.ones(len(node), dtype=bool)
+                    new[1:] = (text[node[1:]] != text[node[:-1]]) | (values[node[1:]] != values[node[:-1]])
+                    if len(node):
+                        at = np.flatnonzero(new)
+                        node, left, right = node[at], np.minimum.reduceat(left, at), np.maximum.reduceat(right, at)
                     owner = text[node]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(values[node].view(np.int64)), batch.column(0).slice(start, len(texts)).take(pa.array(owner)), pa.array(np.full(len(node), i, np.int8)),
@@ -110,7 +118,7 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
     shorter texts have none; repeats inside one document don't count. Other columns are
     ignored.
     """
-    windows = _windows(documents, words).repartition("signature")  # moved once for both uses
+    windows = _windows(documents, words)
     least = windows.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
     least = least.where("other_id < last_id").select("signature", "other_id")
     met = staged(windows.join(least, "signature").where("doc_id != other_id").drop("signature"), "windows")
@@ -126,9 +134,8 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
 
     def compare(batches):
         for batch in batches:
-            others = batch.column(3).to_pylist()
-            for start, texts in groups(batch.column(2).to_pylist(), 1_000_000):
-                own, other = split_words(texts), split_words([t or "" for t in others[start : start + len(texts)]])
+            for start, texts, others in groups(batch.column(2), batch.column(3)):
+                own, other = split_words(texts), split_words(others)
                 (first, hashes), (first_b, hashes_b) = shingles(own), shingles(other)
                 text = own.text[first]
                 key = lambda h, t: mixed(h + t.astype(np.uint64) * _SEED)

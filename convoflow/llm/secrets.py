@@ -125,7 +125,7 @@ def find_secrets(documents: DataFrame, false_dismissals: float = FALSE_DISMISSAL
 
     def scanned(batches):
         for batch in batches:
-            for first, texts in groups(batch.column(1).to_pylist()):
+            for first, texts in groups(batch.column(1)):
                 rows = [[dict(zip(span.names, s, strict=True)) for s in x] for x in scan(texts)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(rows, pa.list_(span))], ["doc_id", "found"])
 

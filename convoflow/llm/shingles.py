@@ -12,9 +12,11 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Texts are handled in groups of about this many code points, which bounds a task's memory.
-GROUP_CHARS = 3_000_000
+# Texts are handled in groups of about this many bytes, which bounds a task's memory.
+GROUP_BYTES = 700_000
 SHINGLE_WORDS = 5
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -29,18 +31,16 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def groups(texts: list[str | None], chars: int = GROUP_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Consecutive texts of about ``chars`` code points together, with the first one's index."""
-    first, size, out = 0, 0, []
-    for i, text in enumerate(texts):
-        text = text or ""
-        if out and size + len(text) > chars:
-            yield first, out
-            first, size, out = i, 0, []
-        out.append(text)
-        size += len(text)
-    if out:
-        yield first, out
+def groups(*columns: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple]:
+    """Consecutive rows of text columns with about ``size`` bytes together.
+
+    Yields the first row's index and a list of texts per column; null becomes an empty text.
+    """
+    sizes = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1).tolist(), len(sizes)]
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        if low < high:
+            yield low, *([t or "" for t in c.slice(low, high - low).to_pylist()] for c in columns)
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
