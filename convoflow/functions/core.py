@@ -16,6 +16,11 @@ def _c(x) -> Column:
 
 
 # ---------------------------------------------------------------- fingerprints
+def trimmed(text: Column | str) -> Column:
+    """Text without white space of any kind at both ends."""
+    return F.regexp_replace(F.regexp_replace(_c(text), r"(?U)^\s+", ""), r"(?U)\s+\z", "")
+
+
 def content_hash(user: Column | str, content: Column | str, date_text: Column | str, *extra) -> Column:
     """Lower-case hex MD5 of UTF-8 ``user_content_date[_extra...]``; a null part is written ``None``."""
     parts = [F.coalesce(_c(p).cast("string"), F.lit("None")) for p in (user, content, date_text, *extra)]

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convoflow.functions.core import trimmed
 from convoflow.operators.sequence import ordered_sequence
 
 STOCK, NOT_STOCK = "stock", "nstock"
@@ -131,7 +132,7 @@ def classification_report(judged: DataFrame, model: PipelineModel) -> DataFrame:
     Predictions are reduced to a (truth, pred) count table inside one
     aggregate; the metrics are arithmetic on that single row.
     """
-    truth = F.lower(F.btrim(F.col("human_answer")))
+    truth = F.lower(trimmed("human_answer"))
     rows = judged.select(F.col("content").alias("text"), truth.alias("truth")).where(F.col("truth").isin("o", "x"))
     pred = p_stock(model, rows).withColumn("pred", F.when(F.col("p_stock") >= 0.5, F.lit("o")).otherwise(F.lit("x")))
 

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convoflow.functions.core import trimmed
 from convoflow.operators import annotate as AN
 from convoflow.operators import labels as L
 from convoflow.operators import vectors as V
@@ -78,7 +79,7 @@ def llm_annotate(spark: SparkSession, base: str, make_client=AN.offline_stock_cl
     replies = AN.annotate_texts(
         qs.select(F.col("content").alias("text")), make_client, lambda q: AN.STOCK_GUIDELINE.replace("{query}", q)
     )
-    vote = F.when(F.btrim("response") == "종목", F.lit("o")).when(F.col("response").isNotNull(), F.lit("x"))
+    vote = F.when(trimmed("response") == "종목", F.lit("o")).when(F.col("response").isNotNull(), F.lit("x"))
     return qs.select("conv_id", F.col("content").alias("text")).join(replies, "text").select(
         "conv_id", "text", "response", "error", vote.alias("llm_vote")
     )

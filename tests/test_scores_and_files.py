@@ -152,3 +152,13 @@ def test_accuracy(request, spark, folder_name):
         correct += ("o" if s["enc_logits"][0] >= s["enc_logits"][1] else "x") == ens
     got = rows_of(models.accuracy(spark, folder))
     assert got == [(pairs, correct, round(correct / pairs, 9) if pairs else None)]
+
+
+def test_replies_and_ids_with_line_ends(spark):
+    from convoflow.functions import core
+    from convoflow.operators import scores
+
+    # Made-up model outputs and ids.
+    rows = spark.createDataFrame([("q [/INST]\n종목\u3000\n", "20250801_00001\n"), ("[/INST] 종목 x ", "20250801_00001")], "raw string, id string")
+    got = rows.select(scores.llm_reply("raw"), scores.llm_vote("raw"), core.id_class("id")).collect()
+    assert [tuple(r) for r in got] == [("종목", 1, "other"), ("종목 x", 0, "normal")]
