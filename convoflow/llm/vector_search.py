@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from convoflow.llm.storage import staged
 
 TREES = 4
-LEAF_ROWS = 400
+# A leaf holds at least this many sampled vectors, and at least this part of the sample: a query reaches a fixed share
+# of the leaves, so more leaves would only mean more partial results.
+LEAF_ROWS, LEAF_PART = 400, 1 / 50
 # A query reaches this share of all leaves, and in small tables enough leaves for this many rows.
 SEARCHED_SHARE = 0.27
 SEARCHED_ROWS = 5_000
@@ -127,7 +129,7 @@ def search(vectors: DataFrame, is_query, neighbours: int = 10, trees: int = TREE
     sample = indexed.select("vec_id", "vector").where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) <= int(1_000_003 * min(1.0, SAMPLE_ROWS / max(total, 1))))
     points = np.array([r["vector"] for r in sample.orderBy("vec_id").collect()], dtype=np.float64)
     random = np.random.default_rng(seed)
-    forest = [grow(points, LEAF_ROWS, random) for _ in range(trees)] if len(points) else []
+    forest = [grow(points, max(LEAF_ROWS, int(len(points) * LEAF_PART)), random) for _ in range(trees)] if len(points) else []
     leaves = sum(t.leaves for t in forest)
     wanted = max(1, math.ceil(share * leaves), math.ceil(SEARCHED_ROWS * leaves / max(total, 1)))
     row_blocks = math.ceil(total * trees / max(leaves, 1) / BLOCK_ROWS) or 1
