@@ -3,18 +3,24 @@
 All ways to cut a text into vocabulary pieces form a lattice. Each piece has a probability by
 its rank in the vocabulary (Zipf's law). Adding Gumbel noise to the log probability of every
 segmentation and taking the largest values draws distinct segmentations in proportion to
-their probability. The noise is drawn top-down: a partial segmentation carries the largest
-noisy value below it, known from the exact sum over all its completions, and a best-first
-search over these values reaches the winners without listing the others.
+their probability. The noise is drawn top-down: a set of segmentations carries the largest
+noisy value in it, known from its exact total probability. A best-first search takes the set
+with the largest value, draws the segmentation that has it, and splits the rest of the set by
+the step at which it branches off, so the winners are reached without listing the others.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import math
-import random
+from bisect import bisect
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,12 +28,22 @@ SAMPLES = 3
 # Exponent of the rank in a piece's probability: larger values favour frequent pieces.
 SHARPNESS = 1.0
 SPACE = "▁"
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 50_000
 
 
 def _log_add(values: list[float]) -> float:
     top = max(values)
-    return top + math.log(sum(math.exp(v - top) for v in values))
+    return top + math.log(sum([math.exp(v - top) for v in values]))
+
+
+class Path(NamedTuple):
+    """A segmentation step by step: word and position, piece chosen there, log probability before it and of all other pieces."""
+
+    places: list[tuple[int, int]]
+    chosen: list[int]
+    before: list[float]
+    others: list[float]
+    log_prob: float = 0.0
 
 
 class Segmenter:
@@ -55,12 +71,13 @@ class Segmenter:
             for end in range(at + 1, min(len(word), at + self.longest) + 1):
                 if hit := self.pieces.get(word[at:end]):
                     found.append((end, (hit[0],), hit[1]))
-            if not any(end == at + 1 for end, _, _ in found):  # a character without a piece is written as its bytes
+            if not found or found[0][0] != at + 1:  # a character without a piece is written as its bytes
                 data = word[at].encode("utf-8", "replace")
                 found.append((at + 1, tuple(self.byte + b for b in data), self.rare * len(data)))
             edges.append(found)
         for at in range(len(word) - 1, -1, -1):
-            ahead[at] = _log_add([p + ahead[end] for end, _, p in edges[at]])
+            ways = [p + ahead[end] for end, _, p in edges[at]]
+            ahead[at] = _log_add(ways) if len(ways) > 1 else ways[0]
         return edges, ahead
 
     def words(self, text: str) -> list[str]:
@@ -69,52 +86,61 @@ class Segmenter:
         cuts = [0, *(i for i in range(1, len(seen)) if seen[i] == SPACE and seen[i - 1] != SPACE), len(seen)]
         return [seen[a:b] for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
 
+    def _drawn(self, words: list[tuple[list, list[float]]], origin: Path | None, step: int, excluded: tuple[int, ...], noise: Iterator[float]) -> Path:
+        """A segmentation that shares the first ``step`` pieces with ``origin`` and goes on with none of ``excluded``."""
+        path = Path(*(part[:step] for part in origin[:4])) if origin else Path([], [], [], [])
+        (k, at), so_far = (origin.places[step], origin.before[step]) if origin else ((0, 0), 0.0)
+        places, chosen, before, others = path[:4]
+        while k < len(words):
+            edges, ahead = words[k]
+            while at < len(edges):
+                options, left = edges[at], 0.0
+                places.append((k, at))
+                before.append(so_far)
+                i = 0
+                if len(options) > 1:
+                    # The part of the probability of all completions that begins with each piece.
+                    shares = [math.exp(p + ahead[end] - ahead[at]) for end, _, p in options]
+                    for gone in excluded:
+                        shares[gone] = 0.0
+                    sums = list(accumulate(shares))
+                    i = min(bisect(sums, next(noise) * sums[-1]), len(options) - 1)
+                    shares[i] = 0.0
+                    left = sum(shares)
+                excluded = ()
+                end, _, p = options[i]
+                chosen.append(i)
+                others.append(math.log(left) if left else -math.inf)
+                so_far += p + ahead[end] - ahead[at]
+                at = end
+            k, at = k + 1, 0
+        return path._replace(log_prob=so_far)
+
     def sample(self, text: str, count: int, seed: str) -> list[tuple[list[int], float, float]]:
         """Up to ``count`` distinct segmentations: ids, log probability and inclusion probability."""
-        words = self.words(text)
-        parts = [self.lattice(w) for w in words]
-        after = [0.0] * (len(words) + 1)
-        for k in range(len(words) - 1, -1, -1):
-            after[k] = after[k + 1] + parts[k][1][0]
-        draw, tie = random.Random(seed), 0
-        gumbel = lambda: -math.log(-math.log(draw.random() or 1e-300))
-        whole = after[0]
-        # Entries: minus the noisy value, tie breaker, word, position, log probability so far, ids as a linked list.
-        queue = [(-gumbel(), 0, 0, 0, 0.0, None)]
-        out = []
-        while queue and len(out) <= count:
-            minus, _, k, at, so_far, ids = heapq.heappop(queue)
-            while k < len(words):  # follow the best continuation, put the others back
-                edges, ahead = parts[k]
-                options = edges[at]
-                if len(options) == 1:
-                    end, piece, p = options[0]
-                    so_far, ids = so_far + p, (ids, piece)
-                else:
-                    noisy = [so_far + p + ahead[end] + after[k + 1] - whole + gumbel() for end, _, p in options]
-                    top = max(noisy)
-                    best = noisy.index(top)
-                    for i, (end, piece, p) in enumerate(options):
-                        if i != best:
-                            # The value given that the largest of all equals the parent's.
-                            v = -minus - noisy[i] + math.log1p(-math.exp(min(noisy[i] - top, -1e-12)))
-                            value = -minus - max(0.0, v) - math.log1p(math.exp(-abs(v)))
-                            tie += 1
-                            nk, nat = (k + 1, 0) if end == len(words[k]) else (k, end)
-                            heapq.heappush(queue, (-value, tie, nk, nat, so_far + p, (ids, piece)))
-                    end, piece, p = options[best]
-                    so_far, ids = so_far + p, (ids, piece)
-                k, at = (k + 1, 0) if end == len(words[k]) else (k, end)
-            out.append((-minus, so_far - whole, ids))
-        bound = out[count][0] if len(out) > count else -math.inf
+        words = [self.lattice(w) for w in self.words(text)]
+        length = sum(len(edges) for edges, _ in words)
+        draw = np.random.default_rng(int.from_bytes(hashlib.blake2b(seed.encode(), digest_size=8).digest()))
+        # Sets of segmentations not yet drawn: minus the largest noisy value, tie breaker, and where they branch off.
+        queue: list[tuple] = [(-draw.gumbel(), 0, None, 0, ())]
+        found: list[tuple[float, Path]] = []
+        while queue and len(found) < count:
+            minus, _, origin, step, excluded = heapq.heappop(queue)
+            path = self._drawn(words, origin, step, excluded, iter(draw.random(length).tolist()))
+            found.append((minus, path))
+            # The rest of the set branches off at one of the steps; its largest value lies below the one drawn.
+            mass = np.array(path.before[step:]) + np.array(path.others[step:])
+            values = np.logaddexp(minus, np.log(draw.exponential(size=len(mass))) - mass)
+            for i in np.argsort(values, kind="stable")[: count + 1 - len(found)].tolist():
+                if values[i] < math.inf:
+                    gone = (*(excluded if i == 0 else ()), path.chosen[step + i])
+                    heapq.heappush(queue, (float(values[i]), len(found) * (length + 1) + i, path, step + i, gone))
+        bound = -queue[0][0] if queue else -math.inf
         result = []
-        for _, p, ids in out[:count]:
-            chain = []
-            while ids:
-                ids, piece = ids
-                chain.append(piece)
-            included = 1.0 if bound == -math.inf else -math.expm1(-math.exp(min(p - bound, 700.0)))
-            result.append(([i for piece in reversed(chain) for i in piece], p, included))
+        for _, path in found:
+            ids = [x for (k, at), i in zip(path.places, path.chosen, strict=True) for x in words[k][0][at][i][1]]
+            included = 1.0 if bound == -math.inf else -math.expm1(-math.exp(min(path.log_prob - bound, 700.0)))
+            result.append((ids, path.log_prob, included))
         return result
 
     def decode(self, ids: list[int]) -> str:
