@@ -27,6 +27,15 @@ def content_hash(user: Column | str, content: Column | str, date_text: Column |
     return F.md5(F.concat_ws("_", *parts))
 
 
+def one_json_value(text: Column | str) -> Column:
+    """Whether a text is exactly one JSON value, with only white space around it.
+
+    The parser ignores what follows a value, so the text is read as the first of two array elements.
+    """
+    pair = F.from_json(F.concat(F.lit("["), _c(text), F.lit(",1]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
 def hash8(hash_value: Column | str) -> Column:
     """First 8 characters of a fingerprint, or the text NULL."""
     return F.coalesce(F.substring(_c(hash_value), 1, 8), F.lit("NULL"))

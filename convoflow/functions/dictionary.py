@@ -1,85 +1,86 @@
 """Dictionary matching over texts with an Aho-Corasick automaton.
 
-The dictionary of stock names and codes is a bounded table (a few thousand
-entries). It is size-checked, shipped to executors once as a broadcast
-variable, and each Python worker builds one automaton per dictionary. Texts
-stay in Spark partitions and move through Arrow batches.
+A dictionary of stock names and codes has a few thousand entries and is used in one pass.
+A larger one is cut into parts of at most ``PART_TERMS`` terms, in descending order, and the
+texts pass each part in turn, so a task never holds more than one part. The result is the
+same for any size of the parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType
+from pyspark.sql.types import BooleanType
 
 from convoflow.schemas import SPAN
 
-# Largest dictionary shipped whole to every executor.
-MAX_DICTIONARY_TERMS = 200_000
+# Terms sent to every executor at a time.
+PART_TERMS = 200_000
 
-_AUTOMATA: dict[int, tuple] = {}
+# The automaton of the part in use, one per Python worker.
+_CURRENT: dict[str, tuple] = {}
 
 
-def dictionary_terms(spark, terms_df: DataFrame, column: str = "ticker", max_terms: int = MAX_DICTIONARY_TERMS):
-    """Broadcast the distinct, non-empty terms of one column after checking their count."""
-    distinct = terms_df.select(column).where(F.col(column).isNotNull()).distinct()
-    n = distinct.count()
-    if n > max_terms:
-        raise ValueError(f"dictionary has {n} terms, more than the broadcast bound {max_terms}")
-    terms = sorted(r[0] for r in distinct.collect())
-    return spark.sparkContext.broadcast(terms)
+def term_parts(terms: DataFrame, column: str = "ticker", size: int = PART_TERMS) -> Iterator[list[str]]:
+    """Distinct non-null terms in descending order, in lists of at most ``size``; at least one list."""
+    distinct = terms.select(F.col(column).alias("term")).where("term is not null").distinct()
+    rest = distinct
+    while True:
+        part = [r["term"] for r in rest.orderBy(F.desc("term")).limit(size).collect()]
+        yield part
+        if len(part) < size:
+            return
+        rest = distinct.where(F.col("term") < F.lit(part[-1]))
 
 
 def _automaton(bc):
     terms = bc.value
-    key = id(terms)
-    entry = _AUTOMATA.get(key)
-    a = entry[1] if entry is not None and entry[0] is terms else None
-    if a is None:
+    if "terms" not in _CURRENT or _CURRENT["terms"][0] is not terms:
         import ahocorasick
 
         a = ahocorasick.Automaton()
-        for t in bc.value:
+        for t in terms:
             if t:
                 a.add_word(t, t)
         if len(a) == 0:
             a.add_word("\x00\x00never", "\x00\x00never")
         a.make_automaton()
-        _AUTOMATA[key] = (terms, a)
-    return a
+        _CURRENT["terms"] = (terms, a)
+    return _CURRENT["terms"][1]
+
 
+def _pass_parts(rows: DataFrame, terms: DataFrame, step: Callable, keep: Callable, size: int) -> DataFrame:
+    """Apply ``step(rows, part)`` for every part of the dictionary; ``keep`` writes the rows between two parts."""
+    spark = rows.sparkSession
+    for number, part in enumerate(term_parts(terms, size=size)):
+        if number:
+            rows = keep(rows)
+        rows = step(rows, spark.sparkContext.broadcast(part))
+    return rows
 
-def contains_any(text: Column, bc) -> Column:
-    """True when the text contains any dictionary term as a substring (null text gives null)."""
-    has_empty = "" in bc.value
 
-    @F.pandas_udf(BooleanType())
-    def _contains(s: pd.Series) -> pd.Series:
-        a = _automaton(bc)
-        out = []
-        for t in s:
-            if t is None:
-                out.append(None)
-                continue
-            hit = has_empty
-            if not hit:
-                for _ in a.iter(t):
-                    hit = True
-                    break
-            out.append(hit)
-        return pd.Series(out, dtype="object")
+def contains_any(rows: DataFrame, text: str, terms: DataFrame, out: str, keep: Callable, size: int = PART_TERMS) -> DataFrame:
+    """Add ``out``: the text contains a dictionary term as a substring (false for null)."""
 
-    return _contains(text)
+    def step(rows: DataFrame, bc) -> DataFrame:
+        has_empty = "" in bc.value
 
+        @F.pandas_udf(BooleanType())
+        def found(s: pd.Series) -> pd.Series:
+            a = _automaton(bc)
+            return pd.Series([t is not None and (has_empty or next(a.iter(t), None) is not None) for t in s], dtype="bool")
 
-def _present(a, text: str) -> set[str]:
-    return {t for _, t in a.iter(text)}
+        return rows.withColumn(out, F.col(out) | found(text))
 
+    return _pass_parts(rows.withColumn(out, F.lit(False)), terms, step, keep, size)
 
-def count_removing(text: str, a) -> int:
+
+def remove_counting(text: str, a) -> tuple[str, int]:
     """Visit terms in descending order; each present term counts once and its first
-    occurrence is deleted before the next test.
+    occurrence is deleted before the next test. Returns the text left and the count.
 
     Only terms present in the current text can count, so the next counted term is
     the greatest present term below the last visited one; the text changes only
@@ -88,57 +89,67 @@ def count_removing(text: str, a) -> int:
     count = 0
     last = None
     while True:
-        cand = [t for t in _present(a, text) if last is None or t < last]
-        if not cand:
-            return count
-        best = max(cand)
+        best = max((t for _, t in a.iter(text) if last is None or t < last), default=None)
+        if best is None:
+            return text, count
         i = text.find(best)
         text = text[:i] + text[i + len(best):]
         count += 1
         last = best
 
 
-def count_patterns(text: Column, bc) -> Column:
-    """Number of terms found when each found term is removed before the next test."""
+def count_patterns(rows: DataFrame, text: str, terms: DataFrame, out: str, keep: Callable, size: int = PART_TERMS) -> DataFrame:
+    """Add ``out``: the number of terms found when each found term is removed before the next test (0 for null)."""
+
+    def step(rows: DataFrame, bc) -> DataFrame:
+        @F.pandas_udf("rest string, found int")
+        def removed(s: pd.Series) -> pd.DataFrame:
+            a = _automaton(bc)
+            return pd.DataFrame([(None, 0) if t is None else remove_counting(t, a) for t in s], columns=["rest", "found"])
 
-    @F.pandas_udf(IntegerType())
-    def _count(s: pd.Series) -> pd.Series:
-        a = _automaton(bc)
-        return pd.Series([0 if t is None else count_removing(t, a) for t in s], dtype="int32")
+        passed = rows.withColumn("_passed", removed("_rest"))
+        return passed.withColumns({"_rest": F.col("_passed.rest"), out: F.col(out) + F.col("_passed.found")}).drop("_passed")
 
-    return _count(text)
+    counted = rows.withColumns({"_rest": F.col(text), out: F.lit(0)})
+    return _pass_parts(counted, terms, step, keep, size).drop("_rest")
 
 
 def _word(ch: str) -> bool:
     return ch.isalnum() or ch == "_"
 
 
-def spans_in(text: str, a) -> list[dict]:
-    """Non-overlapping whole-word matches, left to right; at one start the first
-    term in ascending order wins."""
+def whole_words(text: str, a) -> list[dict]:
+    """Every whole-word occurrence of a term, overlapping ones too."""
     found = []
-    for end, term in a.iter(text):
-        start = end - len(term) + 1
-        before = text[start - 1] if start > 0 else ""
-        after = text[end + 1] if end + 1 < len(text) else ""
-        if (before and _word(before)) or (after and _word(after)):
-            continue
-        found.append((start, term))
-    found.sort()
-    out, cur = [], 0
-    for start, term in found:
-        if start >= cur:
-            out.append({"term": term, "start": start, "end": start + len(term)})
-            cur = start + len(term)
-    return out
-
-
-def dictionary_spans(text: Column, bc) -> Column:
-    """(term, start, end) of whole-word dictionary matches in code points."""
-
-    @F.pandas_udf(SPAN)
-    def _spans(s: pd.Series) -> pd.Series:
-        a = _automaton(bc)
-        return pd.Series([None if t is None else spans_in(t, a) for t in s], dtype="object")
-
-    return _spans(text)
+    for last, term in a.iter(text):
+        start, end = last - len(term) + 1, last + 1
+        if not (start and _word(text[start - 1])) and not (end < len(text) and _word(text[end])):
+            found.append({"term": term, "start": start, "end": end})
+    return found
+
+
+def dictionary_spans(rows: DataFrame, text: str, terms: DataFrame, out: str, keep: Callable, size: int = PART_TERMS) -> DataFrame:
+    """Add ``out``: non-overlapping whole-word matches (term, start, end) in code points, null for null.
+
+    Matches are taken from left to right; of those with one start, the first term in ascending order wins.
+    """
+
+    def step(rows: DataFrame, bc) -> DataFrame:
+        @F.pandas_udf(SPAN)
+        def found(s: pd.Series) -> pd.Series:
+            a = _automaton(bc)
+            return pd.Series([None if t is None else whole_words(t, a) for t in s], dtype="object")
+
+        return rows.withColumn(out, F.concat(out, found(text)))
+
+    every = _pass_parts(rows.withColumn(out, F.array().cast(SPAN)), terms, step, keep, size)
+    in_order = F.array_sort(F.transform(out, lambda s: F.struct(s["start"].alias("start"), s["term"].alias("term"), s["end"].alias("end"))))
+    taken = F.aggregate(
+        in_order,
+        F.array().cast(SPAN),
+        lambda done, s: F.when(
+            s["start"] >= F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)),
+            F.concat(done, F.array(F.struct(s["term"].alias("term"), s["start"].alias("start"), s["end"].alias("end")))),
+        ).otherwise(done),
+    )
+    return every.withColumn(out, taken)

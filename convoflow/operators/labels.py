@@ -7,11 +7,11 @@ one-word and null questions never reach it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoflow.functions import core as C
-from convoflow.operators.scores import encoder_vote, latest_scores
+from convoflow.operators.scores import encoder_vote, latest_scores, llm_reply
 from convoflow.operators.sequence import sized
 
 # Largest dictionary joined as a broadcast side; a larger one is shuffled.
@@ -112,8 +112,17 @@ def classify_pending(
     )
 
 
-def substring_dictionary_vote(text: Column, terms_bc) -> Column:
-    """o when the text contains any dictionary term as a substring, else x (null gives x)."""
-    from convoflow.functions.dictionary import contains_any
+def fill_votes(stock_labels: DataFrame, model_scores: DataFrame) -> DataFrame:
+    """Label rows with their missing encoder and language-model votes taken from each question's latest scores.
 
-    return F.when(F.coalesce(contains_any(text, terms_bc), F.lit(False)), F.lit("o")).otherwise(F.lit("x"))
+    Votes already stored stay, and so does ``ensemble``. Logits that are not two numbers give no vote.
+    """
+    numbers = ~F.exists("enc_logits", F.isnan)
+    votes = latest_scores(model_scores).select(
+        "conv_id",
+        F.when(numbers, encoder_vote("enc_logits")).alias("_enc"),
+        llm_reply("llm_raw").alias("_llm"),
+    )
+    return stock_labels.join(votes, "conv_id", "left").select(
+        "conv_id", "ensemble", F.coalesce("llm_res", "_llm").alias("llm_res"), F.coalesce("enc_res", "_enc").alias("enc_res")
+    )

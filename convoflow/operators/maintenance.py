@@ -107,6 +107,16 @@ def cleanup(conv_log: DataFrame, policy: str = "long") -> DataFrame:
     return apply_backfill(survivors, backfill_hash_skip(survivors))
 
 
+def cleanup_changes(conv_log: DataFrame, policy: str = "long") -> DataFrame:
+    """What ``cleanup`` does to each row it touches: delete, fill (with ``new_hash``) or skip a taken fingerprint."""
+    deleted = conv_log.where(C.malformed("conv_id", policy)).select(
+        "conv_id", F.lit("delete").alias("action"), F.lit(None).cast("string").alias("new_hash")
+    )
+    fills = backfill_hash_skip(drop_malformed_ids(conv_log, policy))
+    action = F.when(F.col("new_hash").isNull(), F.lit("skip")).otherwise(F.lit("fill"))
+    return deleted.unionByName(fills.select("conv_id", action.alias("action"), "new_hash"))
+
+
 def cleanup_report(repaired: DataFrame) -> DataFrame:
     """Statistics after a repair: totals, hashed, unhashed, distinct hashes, valid and invalid ids."""
     normal = F.coalesce(F.col("conv_id").rlike(r"^[0-9]{8}_[0-9]{5,}$"), F.lit(False))

@@ -7,7 +7,7 @@ storing jobs are in ``plans.ingest``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convoflow.functions import core as C
@@ -20,6 +20,7 @@ from convoflow.sources.tables import Tables
 
 DEFAULT_ALLOWED_TENANTS = ["retail", "pro"]
 DEFAULT_FALLBACK_TENANT = "retail"
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def _keep(spark: SparkSession):
@@ -139,18 +140,75 @@ def feed_question_labels(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     msgs, _ = I.feed_messages(t.feed_records, _keep(spark))
     kept = I.first_occurrences(I.assign_ids(msgs, None)).where(F.col("qa") == "Q")
-    bc = D.dictionary_terms(spark, L.clean_tickers(t.tickers))
+    kept = D.contains_any(kept, "content", L.clean_tickers(t.tickers), "about_stock", _keep(spark))
     return kept.select(
         "conv_id",
         F.col("user").alias("user_id"),
         "tenant_id",
         "content",
         "hash_value",
-        L.substring_dictionary_vote(F.col("content"), bc).alias("ensemble"),
+        F.when(F.col("about_stock"), F.lit("o")).otherwise(F.lit("x")).alias("ensemble"),
         C.click_flag("content").alias("clicked"),
     )
 
 
+def feed_reject_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected feed records per reason and fetch day, beside all records fetched on that day."""
+    rows = S.checked(Tables(spark, base).feed_records)
+    counts = rows.groupBy(C.day_key("fetched_at").alias("fetch_day"), F.col("status").alias("reason")).agg(
+        F.count(F.lit(1)).alias("rejected")
+    )
+    fetched = F.sum("rejected").over(Window.partitionBy("fetch_day"))
+    return counts.select("fetch_day", "reason", "rejected", fetched.alias("records")).where(F.col("reason") != "ok")
+
+
+def late_records(spark: SparkSession, base: str) -> DataFrame:
+    """Days with records that first arrived in a fetch of a later window, with their number and delay.
+
+    Records whose question has one fingerprint are one record, fetched several times.
+    """
+    valid, _ = S.split_valid(Tables(spark, base).feed_records)
+    question = C.content_hash(C.normalize_user("user_id"), "Q", "date")
+    arrival = F.min(F.struct("fetch_id", "pos", "from_utc", "fetched_at", "instant"))
+    first = valid.groupBy(question.alias("question")).agg(arrival.alias("first")).select("first.*")
+    late = F.col("instant") < F.col("from_utc")
+    micros = F.when(late, F.unix_micros("fetched_at") - F.unix_micros("instant"))
+    days = first.groupBy(C.day_key("instant").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(late).alias("late"),
+        (F.sum(micros) / F.count(micros) / MICROS_PER_HOUR).alias("avg_delay_hours"),
+        (F.max(micros) / MICROS_PER_HOUR).alias("max_delay_hours"),
+    )
+    return days.where(F.col("late") > 0)
+
+
+def feed_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Days of a tenant to be fetched again: never requested, always failed, or asked before the day was over.
+
+    Looks at every whole UTC day between the first and the last requested window.
+    """
+    answers = Tables(spark, base).feed_responses
+    is_array = F.coalesce(F.col("body").rlike(r"^\s*\[") & C.one_json_value("body"), F.lit(False))
+    answers = answers.select("tenant", "from_utc", "to_utc", "requested_at", (F.coalesce(F.col("status") == 200, F.lit(False)) & is_array).alias("good"))
+    covered = answers.select("*", F.explode(_whole_days("from_utc", "to_utc")).alias("day")).groupBy("tenant", "day").agg(
+        F.max("good").alias("good"),
+        F.max(F.col("good") & (F.col("requested_at") >= F.date_add("day", 1).cast("timestamp"))).alias("complete"),
+    )
+    span = answers.agg(F.min("from_utc").alias("first"), F.max("to_utc").alias("last"))
+    days = span.select(F.explode(_whole_days("first", "last")).alias("day"))
+    wanted = answers.select("tenant").distinct().join(F.broadcast(days))  # a few tenants by calendar days
+    reason = F.when(F.col("good").isNull(), F.lit("never")).when(F.col("good"), F.lit("early")).otherwise(F.lit("failed"))
+    found = wanted.join(covered, ["tenant", "day"], "left")
+    return found.where(~F.coalesce(F.col("complete"), F.lit(False))).select("tenant", "day", reason.alias("reason"))
+
+
+def _whole_days(start: str, end: str) -> Column:
+    """The UTC dates that lie wholly between two instants."""
+    first = F.when(F.col(start) == F.date_trunc("day", start), F.to_date(start)).otherwise(F.date_add(F.to_date(start), 1))
+    last = F.date_sub(F.to_date(end), 1)
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
+
+
 def ingest_summary(spark: SparkSession, base: str) -> DataFrame:
     """Counts of one ingest run over the landed feed: seen, new, duplicate, rejected."""
     t = Tables(spark, base)

@@ -131,12 +131,34 @@ def cleanup(store: LogStore, policy: str = "long", execute: bool = False) -> tup
     filled = repaired.where(F.col("hash_value").isNotNull()).count() - log.where(F.col("hash_value").isNotNull()).count()
     stats = materialise(spark, MT.cleanup_report(repaired), "cleanup-stats")
     if execute:
-        changed = log.join(repaired, ["conv_id", "hash_value"], "left_anti").select("day")
-        affected = materialise(spark, changed.distinct(), "cleanup-days")
+        changes = MT.cleanup_changes(log, policy).where(F.col("action") != "skip")
+        affected = materialise(spark, log.join(changes, "conv_id", "left_semi").select("day").distinct(), "cleanup-days")
         store.rewrite_days(repaired.join(affected, "day", "left_semi"), affected)
     return repaired, CleanupReport(paths, removed, filled, stats)
 
 
+def cleanup_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Dry run of the cleanup, row by row; the log stays as it is."""
+    return MT.cleanup_changes(Tables(spark, base).conv_log)
+
+
+def stale_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Label and flag rows whose id is not in the log; a reused id would inherit them."""
+    t = Tables(spark, base)
+    ids = [getattr(t, name).select(F.lit(name).alias("source"), "conv_id") for name in ("stock_labels", "click_flags")]
+    stale = ids[0].unionByName(ids[1]).join(t.conv_log.select("conv_id"), "conv_id", "left_anti")
+    return stale.groupBy("source", "conv_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+STALE_LABELS_SQL = """
+SELECT source, conv_id, count(*) AS rows FROM (
+  SELECT 'stock_labels' AS source, conv_id FROM stock_labels
+  UNION ALL SELECT 'click_flags', conv_id FROM click_flags)
+WHERE conv_id NOT IN (SELECT conv_id FROM conv_log)
+GROUP BY ALL
+"""
+
+
 def cleanup_log(spark: SparkSession, base: str) -> DataFrame:
     """Repair a copy of the folder's log and return the repaired table."""
     store = seed_store(spark, base, ["conv_log"])

@@ -8,6 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convoflow.functions import core as C
+from convoflow.operators import labels as L
 from convoflow.operators import ml as M
 from convoflow.operators import scores as SC
 from convoflow.plans.store import materialise
@@ -36,6 +38,27 @@ def accuracy(spark: SparkSession, base: str) -> DataFrame:
     return SC.accuracy(t.model_scores, t.stock_labels)
 
 
+def label_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, how many questions each scorer judges and which share of them it calls stock questions.
+
+    The dictionary judges one-word questions, the encoder those with usable logits, the classifier all.
+    """
+    t = Tables(spark, base)
+    asked = t.conv_log.where((F.col("qa") == "Q") & F.col("content").isNotNull()).select("conv_id", "day", "content")
+    usable = SC.usable_pair("enc_logits") & ~F.exists("enc_logits", F.isnan)
+    votes = SC.latest_scores(t.model_scores).where(usable).select("conv_id", SC.encoder_vote("enc_logits").alias("encoder"))
+    scored = M.model_scorer(current_model(spark, base))(L.ticker_hit(asked, t.tickers)).join(votes, "conv_id", "left")
+    judged = {
+        "dict": F.when(C.count_tokens("content") == 1, F.col("hit")),
+        "enc": F.col("encoder") == "o",
+        "clf": F.col("vote") == "o",
+    }
+    columns = []
+    for name, stock in judged.items():
+        columns += [F.count(stock).alias(f"{name}_n"), F.avg(stock.cast("double")).alias(f"{name}_share")]
+    return scored.groupBy("day").agg(*columns)
+
+
 def training_set(spark: SparkSession, base: str) -> DataFrame:
     """Labelled training texts from stored questions."""
     t = Tables(spark, base)

@@ -62,7 +62,13 @@ class LogStore:
         self._writer(df, name, "errorifexists", bulk=True).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows (already materialised by the caller)."""
+        """Append rows (already materialised by the caller).
+
+        The days of new messages are listed in ``pending_days`` first, so a stop
+        after the append still leaves them to be labelled.
+        """
+        if name == "conv_log" and self.has("pending_days"):
+            self.append("pending_days", df.select("day").distinct())
         self._writer(df, name, "append").parquet(self.path(name))
 
     def rewrite_days(self, repaired: DataFrame, days: DataFrame) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from convoflow.functions import core as C
 from convoflow.functions import dictionary as D
 from convoflow.operators import labels as L
 from convoflow.operators import text as T
+from convoflow.plans.store import materialise
 from convoflow.sources.tables import Tables
 
 
@@ -96,17 +99,35 @@ def contains_term(spark: SparkSession, base: str, terms: list[str] | None = None
 def count_patterns(spark: SparkSession, base: str) -> DataFrame:
     """Dictionary names counted with removal of each found name."""
     t = Tables(spark, base)
-    bc = D.dictionary_terms(spark, L.ticker_names(t.tickers))
-    qs = T.questions(t.conv_log)
-    return qs.select("conv_id", D.count_patterns(F.col("content"), bc).alias("count"))
+    qs = T.questions(t.conv_log).select("conv_id", "content")
+    keep = partial(materialise, spark, label="dictionary-part")
+    return D.count_patterns(qs, "content", L.ticker_names(t.tickers), "count", keep).select("conv_id", "count")
 
 
 def dictionary_spans(spark: SparkSession, base: str) -> DataFrame:
     """Non-overlapping whole-word dictionary matches with positions."""
     t = Tables(spark, base)
-    bc = D.dictionary_terms(spark, L.clean_tickers(t.tickers))
-    qs = T.questions(t.conv_log)
-    return qs.select("conv_id", D.dictionary_spans(F.col("content"), bc).alias("spans"))
+    qs = T.questions(t.conv_log).select("conv_id", "content")
+    keep = partial(materialise, spark, label="dictionary-part")
+    return D.dictionary_spans(qs, "content", L.clean_tickers(t.tickers), "spans", keep).select("conv_id", "spans")
+
+
+def asked_stocks(spark: SparkSession, base: str) -> DataFrame:
+    """Questions, users and clicks per day and dictionary entry, of questions labelled or clicked as stock questions."""
+    t = Tables(spark, base)
+    stock = t.stock_labels.where("ensemble = 'o'").select("conv_id", F.lit(True).alias("is_stock")).distinct()
+    clicked = t.click_flags.where("clicked = 'o'").select("conv_id", F.lit(True).alias("is_clicked")).distinct()
+    asked = T.questions(t.conv_log).where("content is not null").select("conv_id", "day", "user_id", "content")
+    asked = asked.join(stock, "conv_id", "left").join(clicked, "conv_id", "left").where("is_stock or is_clicked")
+    keep = partial(materialise, spark, label="dictionary-part")
+    found = D.dictionary_spans(L.ticker_hit(asked, t.tickers), "content", L.clean_tickers(t.tickers), "spans", keep)
+    whole = F.when((C.count_tokens("content") == 1) & F.col("hit"), F.array("stripped")).otherwise(F.array().cast("array<string>"))
+    entries = F.array_union(F.transform("spans", lambda s: s["term"]), whole)
+    return found.select("day", "user_id", "is_clicked", F.explode(entries).alias("ticker")).groupBy("day", "ticker").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count_distinct("user_id").alias("users"),
+        F.count("is_clicked").alias("clicks"),
+    )
 
 
 def drop_matching(spark: SparkSession, base: str, keyword: str = T.DEFAULT_DROP_PATTERN) -> DataFrame:

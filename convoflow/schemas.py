@@ -87,6 +87,16 @@ FILE_LOG_ROWS = _s(
     ("user_id", StringType()),
 )
 
+FEED_RESPONSES = _s(
+    ("response_id", LongType()),
+    ("tenant", StringType()),
+    ("from_utc", TimestampType()),
+    ("to_utc", TimestampType()),
+    ("requested_at", TimestampType()),
+    ("status", IntegerType()),
+    ("body", StringType()),
+)
+
 # Export files already loaded by the streaming file load (one row per file name).
 LOADED_FILES = _s(("file_name", StringType()), ("file_mtime", TimestampType()))
 
@@ -103,6 +113,7 @@ TABLES: dict[str, StructType] = {
     "text_vectors": TEXT_VECTORS,
     "judged_questions": JUDGED_QUESTIONS,
     "file_log_rows": FILE_LOG_ROWS,
+    "feed_responses": FEED_RESPONSES,
     "loaded_files": LOADED_FILES,
     "pending_days": PENDING_DAYS,
 }

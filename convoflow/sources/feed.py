@@ -28,7 +28,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     are absent, in order; null when not ``json_ok``) and the values of Q, A,
     date, user_id and tenant_id as text (null when absent or null).
     """
-    keys = F.json_object_keys("raw")
+    keys = F.when(C.one_json_value("raw"), F.json_object_keys("raw"))
     missing = F.filter(
         F.array(*[F.lit(k) for k in REQUIRED_KEYS]), lambda k: ~F.array_contains(keys, k)
     )

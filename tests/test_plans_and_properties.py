@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,6 +93,7 @@ def test_history_scans_are_column_pruned(spark, small):
     assert log_scans
     for line in log_scans:
         schema = line[line.index("ReadSchema: "):]
-        assert schema.startswith("ReadSchema: struct<hash_value:string>") or schema.startswith(
-            "ReadSchema: struct<conv_id:string>"
-        ), schema
+        by_hash = schema.startswith("ReadSchema: struct<date:timestamp,hash_value:string>")
+        assert by_hash or schema.startswith("ReadSchema: struct<conv_id:string>"), schema
+        # stored fingerprints are read only for dates near the batch's days
+        assert not by_hash or re.search(r"DataFilters: \[.*date#", line), line

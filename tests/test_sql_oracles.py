@@ -14,7 +14,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from convoflow.plans import audit, models, text
+from convoflow.plans import audit, maintenance, models, text
 from tests.conftest import rows_of
 
 TABLES = ["conv_log", "stock_labels", "click_flags", "tickers", "model_scores", "text_vectors",
@@ -23,7 +23,7 @@ TABLES = ["conv_log", "stock_labels", "click_flags", "tickers", "model_scores",
 
 def _pairs():
     out = []
-    for module in (audit, text, models):
+    for module in (audit, text, models, maintenance):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()

@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from convoflow.functions.dictionary import count_removing, spans_in
+from convoflow.functions import dictionary
 from convoflow.plans import text
 from tests.conftest import rows_of
 
@@ -118,16 +118,49 @@ def test_count_patterns(request, spark, folder_name):
     assert Counter(rows_of(text.count_patterns(spark, folder))) == want
 
 
-def test_count_removing_creates_new_matches():
-    import ahocorasick
-
-    a = ahocorasick.Automaton()
-    for t in ["ab", "c"]:
-        a.add_word(t, t)
-    a.make_automaton()
-    # removing "c" joins "a" and "b": visiting in descending order counts c then ab
-    assert count_removing("acb", a) == brute_count("acb", ["ab", "c"]) == 2
-    assert spans_in("x ab", a) == [{"term": "ab", "start": 2, "end": 4}]
+def _terms(spark, terms):
+    return spark.createDataFrame([(t,) for t in terms], "ticker string")
+
+
+@pytest.mark.parametrize("size", [1, 2, 100])
+def test_dictionary_parts_give_hand_worked_results(spark, size):
+    def keep(rows):
+        kept.append(1)
+        return rows
+
+    texts = ["acb", "c c", "ab abc", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    terms = _terms(spark, ["ab", "c", "abc", "c", None])
+    kept = []
+    counted = dictionary.count_patterns(rows, "t", terms, "n", keep, size).orderBy("i").collect()
+    # "acb": removing "c" joins "a" and "b"; "c c": one name counts once; "ab abc": c, then the text has no abc left
+    assert [r["n"] for r in counted] == [2, 1, 2, 0, 0]
+    assert len(kept) == {1: 3, 2: 1, 100: 0}[size]
+    spans = dictionary.dictionary_spans(rows, "t", terms, "s", keep, size).orderBy("i").collect()
+    assert [None if r["s"] is None else [tuple(s) for s in r["s"]] for r in spans] == [
+        [], [("c", 0, 1), ("c", 2, 3)], [("ab", 0, 2), ("abc", 3, 6)], [], None
+    ]
+    found = dictionary.contains_any(rows, "t", _terms(spark, ["zz", "ab", "q"]), "f", keep, size).orderBy("i").collect()
+    assert [r["f"] for r in found] == [False, False, True, False, False]
+
+
+def test_asked_stocks(spark, small):
+    terms = _tickers(small)
+    read = lambda name: pq.read_table(f"{small}/{name}.parquet").to_pylist()
+    stock = {r["conv_id"] for r in read("stock_labels") if r["ensemble"] == "o"}
+    clicked = {r["conv_id"] for r in read("click_flags") if r["clicked"] == "o"}
+    found = {}
+    for r in _questions(small):
+        if r["content"] is None or r["conv_id"] not in stock | clicked:
+            continue
+        entries = {s[0] for s in brute_dictionary_spans(r["content"], terms)}
+        stripped = re.sub(r"(뉴스|주식|정보|분석)(\n?)$", r"\2", r["content"], count=1)
+        if len(r["content"].split()) == 1 and stripped in terms:
+            entries.add(stripped)
+        for entry in entries:
+            found.setdefault((r["day"], entry), []).append((r["user_id"], r["conv_id"] in clicked))
+    want = Counter((*k, len(v), len({u for u, _ in v}), sum(c for _, c in v)) for k, v in found.items())
+    assert want and Counter(rows_of(text.asked_stocks(spark, small))) == want
 
 
 @pytest.mark.parametrize("folder_name", ["small", "odd"])
