@@ -7,141 +7,252 @@ their probability. The noise is drawn top-down: a set of segmentations carries t
 noisy value in it, known from its exact total probability. A best-first search takes the set
 with the largest value, draws the segmentation that has it, and splits the rest of the set by
 the step at which it branches off, so the winners are reached without listing the others.
+
+Many texts are searched at once: their characters are laid end to end, and every step of the
+search is a few array operations over all of them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
 import math
-from bisect import bisect
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from convoflow.llm.shingles import code_points, groups, mixed
+
 SAMPLES = 3
 # Exponent of the rank in a piece's probability: larger values favour frequent pieces.
 SHARPNESS = 1.0
 SPACE = "▁"
-KNOWN_WORDS = 50_000
+# Texts are searched in groups of about this many bytes, which bounds a task's memory.
+SEARCH_BYTES = 200_000
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_ONE = np.uint64(1)
+
+
+def _waits(draws: np.ndarray) -> np.ndarray:
+    """Exponentially distributed numbers, each made from its 64-bit value."""
+    return -np.log(((mixed(draws) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
+
+
+def _before(counts: np.ndarray) -> np.ndarray:
+    """Sum of all earlier entries."""
+    return np.cumsum(counts) - counts
+
+
+def _least(values: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """Where the ``count`` smallest values of each owner are (and values equal to them); owners are in order."""
+    heads = np.flatnonzero(np.diff(owner, prepend=-1))
+    row = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(owner))))
+    values, found = values.copy(), [np.zeros(0, dtype=np.int64)]
+    for _ in range(count if len(owner) else 0):
+        hit = np.flatnonzero((values == np.minimum.reduceat(values, heads)[row]) & (values < np.inf))
+        values[hit] = np.inf
+        found.append(hit)
+    return np.concatenate(found)
 
 
-def _log_add(values: list[float]) -> float:
-    top = max(values)
-    return top + math.log(sum([math.exp(v - top) for v in values]))
+class Lattice(NamedTuple):
+    """Pieces that fit at each character; a character's pieces have consecutive numbers."""
 
+    first: np.ndarray  # per character: its first piece's number
+    count: np.ndarray  # and how many it has
+    opens: np.ndarray  # whether no piece reaches over its start, so that cuts before and after are independent
+    symbol: np.ndarray  # per piece: its place in the vocabulary
+    onto: np.ndarray  # the character where it ends, or the number of characters if that one opens
+    share: np.ndarray  # its log probability, given that a segmentation cuts at its start
 
-class Path(NamedTuple):
-    """A segmentation step by step: word and position, piece chosen there, log probability before it and of all other pieces."""
 
-    places: list[tuple[int, int]]
-    chosen: list[int]
-    before: list[float]
-    others: list[float]
-    log_prob: float = 0.0
+class Drawn(NamedTuple):
+    """The k-th segmentations of those texts that have as many."""
+
+    text: np.ndarray
+    ids: pa.ListArray
+    log_prob: np.ndarray
+    inclusion: np.ndarray
 
 
 class Segmenter:
-    """Lattices of words over the pieces of a SentencePiece model with byte fallback."""
+    """Samples segmentations over the pieces of a SentencePiece model with byte fallback."""
 
     def __init__(self, model_path: str, sharpness: float = SHARPNESS):
         from sentencepiece import SentencePieceProcessor
 
-        self.model = SentencePieceProcessor(model_file=model_path)
-        size = self.model.get_piece_size()
-        usable = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
-        weights = [-sharpness * math.log(rank + 2.7) for rank in range(len(usable))]
-        total = _log_add(weights)
-        self.pieces = {self.model.id_to_piece(i): (i, w - total) for i, w in zip(usable, weights, strict=True)}
-        self.longest = max(map(len, self.pieces))
-        self.byte = self.model.piece_to_id("<0x00>")
-        self.rare = min(w for _, w in self.pieces.values()) - 1.0
-        self.lattice = lru_cache(KNOWN_WORDS)(self._lattice)
-
-    def _lattice(self, word: str) -> tuple[list[list[tuple[int, tuple[int, ...], float]]], list[float]]:
-        """Per position its pieces (end, ids, log probability), and the log sum over all ways to the end."""
-        edges, ahead = [], [0.0] * (len(word) + 1)
-        for at in range(len(word)):
-            found = []
-            for end in range(at + 1, min(len(word), at + self.longest) + 1):
-                if hit := self.pieces.get(word[at:end]):
-                    found.append((end, (hit[0],), hit[1]))
-            if not found or found[0][0] != at + 1:  # a character without a piece is written as its bytes
-                data = word[at].encode("utf-8", "replace")
-                found.append((at + 1, tuple(self.byte + b for b in data), self.rare * len(data)))
-            edges.append(found)
-        for at in range(len(word) - 1, -1, -1):
-            ways = [p + ahead[end] for end, _, p in edges[at]]
-            ahead[at] = _log_add(ways) if len(ways) > 1 else ways[0]
-        return edges, ahead
-
-    def words(self, text: str) -> list[str]:
-        """The text as the model sees it, cut before each space mark that follows another character."""
-        seen = SPACE + text.replace(" ", SPACE) if text else ""
-        cuts = [0, *(i for i in range(1, len(seen)) if seen[i] == SPACE and seen[i - 1] != SPACE), len(seen)]
-        return [seen[a:b] for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
-
-    def _drawn(self, words: list[tuple[list, list[float]]], origin: Path | None, step: int, excluded: tuple[int, ...], noise: Iterator[float]) -> Path:
-        """A segmentation that shares the first ``step`` pieces with ``origin`` and goes on with none of ``excluded``."""
-        path = Path(*(part[:step] for part in origin[:4])) if origin else Path([], [], [], [])
-        (k, at), so_far = (origin.places[step], origin.before[step]) if origin else ((0, 0), 0.0)
-        places, chosen, before, others = path[:4]
-        while k < len(words):
-            edges, ahead = words[k]
-            while at < len(edges):
-                options, left = edges[at], 0.0
-                places.append((k, at))
-                before.append(so_far)
-                i = 0
-                if len(options) > 1:
-                    # The part of the probability of all completions that begins with each piece.
-                    shares = [math.exp(p + ahead[end] - ahead[at]) for end, _, p in options]
-                    for gone in excluded:
-                        shares[gone] = 0.0
-                    sums = list(accumulate(shares))
-                    i = min(bisect(sums, next(noise) * sums[-1]), len(options) - 1)
-                    shares[i] = 0.0
-                    left = sum(shares)
-                excluded = ()
-                end, _, p = options[i]
-                chosen.append(i)
-                others.append(math.log(left) if left else -math.inf)
-                so_far += p + ahead[end] - ahead[at]
-                at = end
-            k, at = k + 1, 0
-        return path._replace(log_prob=so_far)
-
-    def sample(self, text: str, count: int, seed: str) -> list[tuple[list[int], float, float]]:
-        """Up to ``count`` distinct segmentations: ids, log probability and inclusion probability."""
-        words = [self.lattice(w) for w in self.words(text)]
-        length = sum(len(edges) for edges, _ in words)
-        draw = np.random.default_rng(int.from_bytes(hashlib.blake2b(seed.encode(), digest_size=8).digest()))
-        # Sets of segmentations not yet drawn: minus the largest noisy value, tie breaker, and where they branch off.
-        queue: list[tuple] = [(-draw.gumbel(), 0, None, 0, ())]
-        found: list[tuple[float, Path]] = []
-        while queue and len(found) < count:
-            minus, _, origin, step, excluded = heapq.heappop(queue)
-            path = self._drawn(words, origin, step, excluded, iter(draw.random(length).tolist()))
-            found.append((minus, path))
-            # The rest of the set branches off at one of the steps; its largest value lies below the one drawn.
-            mass = np.array(path.before[step:]) + np.array(path.others[step:])
-            values = np.logaddexp(minus, np.log(draw.exponential(size=len(mass))) - mass)
-            for i in np.argsort(values, kind="stable")[: count + 1 - len(found)].tolist():
-                if values[i] < math.inf:
-                    gone = (*(excluded if i == 0 else ()), path.chosen[step + i])
-                    heapq.heappush(queue, (float(values[i]), len(found) * (length + 1) + i, path, step + i, gone))
-        bound = -queue[0][0] if queue else -math.inf
-        result = []
-        for _, path in found:
-            ids = [x for (k, at), i in zip(path.places, path.chosen, strict=True) for x in words[k][0][at][i][1]]
-            included = 1.0 if bound == -math.inf else -math.expm1(-math.exp(min(path.log_prob - bound, 700.0)))
-            result.append((ids, path.log_prob, included))
-        return result
+        self.model = model = SentencePieceProcessor(model_file=model_path)
+        usable = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+        self.ids = np.array(usable, dtype=np.int32)
+        weights = -sharpness * np.log(np.arange(len(usable)) + 2.7)
+        self.weights = weights - np.logaddexp.reduce(weights)
+        self.byte, self.rare = model.piece_to_id("<0x00>"), self.weights.min() - 1.0
+        # A tree of characters: (node, character) leads to a node, which may complete a piece.
+        tree: dict[int, int] = {}
+        complete = [-1]
+        for symbol, i in enumerate(usable):
+            node = 0
+            for char in map(ord, model.id_to_piece(i)):
+                node = tree.setdefault(node << 21 | char, len(complete))
+                if node == len(complete):
+                    complete.append(-1)
+            complete[node] = symbol
+        steps = np.array([*sorted(tree.items()), (1 << 62, 0)], dtype=np.int64)
+        self.steps, self.nodes, self.complete = steps[:, 0].copy(), steps[:, 1].copy(), np.array(complete)
+
+    def _fitting(self, points: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """(characters, length, symbols) of the pieces of each length that begin there.
+
+        A character that is no piece is written as its bytes; its symbol follows those of the vocabulary.
+        """
+        at, node, length = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), 0
+        while len(at):
+            wanted = node << 21 | points[at + length]
+            found = np.searchsorted(self.steps, wanted)
+            going = self.steps[found] == wanted
+            at, node, length = at[going], self.nodes[found[going]], length + 1
+            symbol = self.complete[node]
+            hit = symbol >= 0
+            if length == 1:
+                alone = len(self.ids) + points
+                alone[at[hit]] = symbol[hit]
+                yield np.arange(len(points)), 1, alone
+            else:
+                yield at[hit], length, symbol[hit]
+            going = at + length < stop[at]
+            at, node = at[going], node[going]
+
+    def _bytes(self, symbol: np.ndarray) -> np.ndarray:
+        """Number of ids of each symbol."""
+        point = symbol - len(self.ids)
+        return 1 + (point >= 0x80) + (point >= 0x800) + (point >= 0x10000)
+
+    def _spelled(self, symbol: np.ndarray) -> np.ndarray:
+        """The ids of all symbols, one after the other."""
+        size = self._bytes(symbol)
+        point, many = np.repeat(symbol - len(self.ids), size), np.repeat(size, size)
+        place = np.arange(len(point)) - np.repeat(_before(size), size)
+        part = point >> 6 * (many - 1 - place)
+        lead = np.array([0, 0, 0xC0, 0xE0, 0xF0])[many]
+        byte = np.where(place == 0, lead | part, 0x80 | part & 0x3F)
+        return np.where(point < 0, self.ids[np.minimum(point, -1)], self.byte + byte).astype(np.int32)
+
+    def lattice(self, points: np.ndarray, stop: np.ndarray) -> Lattice:
+        """All pieces at all characters; ``stop`` is the end of each character's text."""
+        n = len(points)
+        fitting = list(self._fitting(points, stop))
+        count, reach = np.zeros(n, dtype=np.int64), np.arange(n)
+        for at, length, _ in fitting:
+            count[at] += 1
+            reach[at] = at + length
+        opens = np.ones(n + 1, dtype=bool)
+        opens[1:] = np.maximum.accumulate(reach) <= np.arange(1, n + 1)
+        cuts = np.flatnonzero(opens)
+        left = np.repeat(cuts[1:], np.diff(cuts)) - np.arange(n)  # characters up to the next cut
+        order = np.argsort(left, kind="stable")
+        first = np.zeros(n, dtype=np.int64)
+        first[order] = _before(count[order])
+        symbol, onto = np.zeros(count.sum(), dtype=np.int64), np.zeros(count.sum(), dtype=np.int64)
+        used = first.copy()
+        for at, length, found in fitting:
+            symbol[used[at]] = found
+            onto[used[at]] = np.where(opens[at + length], n, at + length)
+            used[at] += 1
+        share = self.weights[np.minimum(symbol, len(self.ids) - 1)]
+        spelled = np.flatnonzero(symbol >= len(self.ids))
+        share[spelled] = self.rare * self._bytes(symbol[spelled])
+        # Log probability of all ways to the next cut, from the last characters before it backwards.
+        ahead = np.zeros(n + 1)
+        levels = np.append(np.flatnonzero(np.diff(left[order], prepend=0)), n)
+        for low, high in zip(levels, levels[1:], strict=False):
+            at = order[low:high]
+            pieces = slice(first[at[0]], first[at[-1]] + count[at[-1]])
+            ways, heads = share[pieces] + ahead[onto[pieces]], first[at] - first[at[0]]
+            top = np.maximum.reduceat(ways, heads)
+            ahead[at] = top + np.log(np.add.reduceat(np.exp(ways - np.repeat(top, count[at])), heads))
+            share[pieces] = ways - np.repeat(ahead[at], count[at])
+        return Lattice(first, count, opens, symbol, onto, share)
+
+    def sample(self, texts: list[str], seeds: list[str], count: int = SAMPLES) -> list[Drawn]:
+        """Up to ``count`` distinct segmentations of every text, which depend on the text and its seed alone."""
+        points, bounds = code_points([SPACE + t if t else "" for t in texts])
+        points = np.where(points == ord(" "), ord(SPACE), points).astype(np.int64)
+        n, every = len(points), np.arange(len(points))
+        owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        lattice = self.lattice(points, bounds[1:][owner])
+        rounds = np.arange(1, count + 1, dtype=np.uint64) * _STEP
+        seed = np.array([int.from_bytes(hashlib.blake2b(s.encode(), digest_size=8).digest()) for s in seeds], dtype=np.uint64)
+        noise = mixed(seed[owner] + (every - bounds[owner]).astype(np.uint64) * _STEP)
+        # Sets of segmentations not drawn yet: text, minus the largest noisy value, and where they branch off from
+        # which earlier segmentation, with which pieces excluded there (one bit each).
+        sets = (np.arange(len(texts)), np.log(_waits(seed)), np.zeros(len(texts), np.int64), bounds[:-1], np.zeros(len(texts), np.uint64))
+        chosen, others = np.full((count, n), -1), np.zeros(n)
+        found = []
+        for k in range(count + 1):
+            order = np.lexsort((sets[1], sets[0]))
+            sets = tuple(part[order] for part in sets)
+            best = np.diff(sets[0], prepend=-1) > 0
+            text, minus, origin, place, gone = (part[best] for part in sets)
+            sets = tuple(part[~best] for part in sets)
+            bound = np.full(len(texts), np.inf)
+            bound[text] = minus
+            if k == count:
+                break
+            branch, source = np.full(len(texts), n), np.zeros(len(texts), dtype=np.int64)
+            branch[text], source[text] = place, origin
+            start = branch[owner]
+            if k:
+                chosen[k] = np.where((every < start) & (start < n), chosen[source[owner], every], -1)
+            real = place < bounds[text + 1]
+            at = np.concatenate((place[real], np.flatnonzero(lattice.opens[:n] & (every > start))))
+            without = np.zeros(n, dtype=np.uint64)
+            without[place[real]] = gone[real]
+            self._draw(lattice, at, without, noise + rounds[k], chosen[k], others)
+            steps = np.flatnonzero(chosen[k] >= 0)
+            own, piece = owner[steps], chosen[k][steps]
+            so_far = np.append(0.0, np.cumsum(lattice.share[piece]))
+            heads = np.searchsorted(steps, bounds)
+            log_prob = np.diff(so_far[heads])
+            size = self._bytes(lattice.symbol[piece])
+            ends = np.append(0, np.cumsum(size))[heads]
+            ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(np.diff(ends)[text])).astype(np.int32), self._spelled(lattice.symbol[piece]))
+            found.append((text, ids, log_prob[text]))
+            # The rest of each set branches off at one of the steps; its largest value lies below the one drawn.
+            new = (steps >= start[steps]) & (others[steps] > 0)
+            mass = (so_far[:-1] - so_far[heads[own]])[new] + np.log(others[steps[new]])
+            steps, own, piece = steps[new], own[new], piece[new]
+            value = np.logaddexp(bound[own], np.log(_waits(noise[steps] - rounds[k])) - mass)
+            near = _least(value, own, count - k)  # no others can be drawn any more
+            steps, own, piece = steps[near], own[near], piece[near]
+            excluded = without[steps] | _ONE << (piece - lattice.first[steps]).astype(np.uint64)
+            sets = tuple(map(np.concatenate, zip(sets, (own, value[near], np.full(len(own), k), steps, excluded), strict=True)))
+        return [Drawn(text, ids, p, -np.expm1(-np.exp(np.minimum(p + bound[text], 700.0)))) for text, ids, p in found]
+
+    @staticmethod
+    def _draw(lattice: Lattice, at: np.ndarray, without: np.ndarray, noise: np.ndarray, chosen: np.ndarray, others: np.ndarray) -> None:
+        """Choose pieces from each place in ``at`` to the next cut, and note the probability of all others at each step.
+
+        Every piece waits for an exponential time with its probability as rate; the first one is chosen.
+        """
+        while len(at):
+            count = lattice.count[at]
+            heads, row = _before(count), np.repeat(np.arange(len(at)), count)
+            number = np.arange(len(row)) - heads[row]
+            piece = lattice.first[at][row] + number
+            number = number.astype(np.uint64)
+            share = np.exp(lattice.share[piece])
+            share[(without[at][row] >> number & _ONE) > 0] = 0.0
+            with np.errstate(divide="ignore"):
+                wait = _waits(mixed(noise[at])[row] + number * _STEP) / share
+            first = np.flatnonzero(wait == np.minimum.reduceat(wait, heads)[row])
+            chosen[at[row[first]]] = piece[first]
+            share[first] = 0.0
+            others[at] = np.add.reduceat(share, heads)
+            at = lattice.onto[chosen[at]]
+            at = at[at < len(chosen)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of any segmentation."""
@@ -171,20 +282,15 @@ def sampled_segmentations(rows: DataFrame, keys: list[str], model_path: str, sam
     def drawn(batches):
         cutter = segmenter(model_path)
         for batch in batches:
-            names = [batch.column(i).to_pylist() for i in range(width)]
-            for low in range(0, batch.num_rows, 500):
-                owner, out = [], []
-                for row in range(low, min(low + 500, batch.num_rows)):
-                    key = f"{seed}:" + ":".join(str(n[row]) for n in names)
-                    found = cutter.sample(batch.column(width)[row].as_py() or "", samples, key)
-                    owner += [row] * len(found)
-                    out += [(k, *f) for k, f in enumerate(found)]
-                kept = batch.select(range(width)).take(pa.array(owner))
-                number, ids, prob, share = zip(*out, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [*kept.columns, pa.array(number, pa.int32()), pa.array(ids, pa.list_(pa.int32())), pa.array(prob), pa.array(share)],
-                    [*keys, "sample", "ids", "log_prob", "inclusion"],
-                )
+            for low, texts in groups(batch.column(width), size=SEARCH_BYTES):
+                part = batch.select(range(width)).slice(low, len(texts))
+                seeds = [f"{seed}:" + ":".join(map(str, key)) for key in zip(*(c.to_pylist() for c in part.columns), strict=True)]
+                for k, found in enumerate(cutter.sample(texts, seeds, samples)):
+                    number = pa.array(np.full(len(found.text), k, dtype=np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.take(pa.array(found.text)).columns, number, found.ids, pa.array(found.log_prob), pa.array(found.inclusion)],
+                        [*keys, "sample", "ids", "log_prob", "inclusion"],
+                    )
 
     chosen = rows.select(*keys, "text")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-1])

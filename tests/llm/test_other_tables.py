@@ -97,41 +97,66 @@ def segmenter():
 
 def enumerated(segmenter, text: str) -> dict[tuple[int, ...], float]:
     """Every segmentation of a short text with its probability."""
-    ways = []
-    for word in segmenter.words(text):
-        edges, _ = segmenter.lattice(word)
-        done, going = [], [(0, (), 0.0)]
-        while going:
-            at, ids, p = going.pop()
-            if at == len(word):
-                done.append((ids, p))
-            else:
-                going += [(end, ids + piece, p + q) for end, piece, q in edges[at]]
-        ways.append(done)
-    found = {sum((w[0] for w in way), ()): sum(w[1] for w in way) for way in itertools.product(*ways)}
-    total = sum(map(math.exp, found.values()))
-    return {k: math.exp(v) / total for k, v in found.items()}
-
-
-def test_samples_follow_the_distribution(segmenter):
-    exact = enumerated(segmenter, "the tea")
-    first, second, n = Counter(), Counter(), 6000
-    for k in range(n):
-        (a, p, _), (b, _, _) = segmenter.sample("the tea", 2, str(k))
-        assert a != b and math.isclose(math.exp(p), exact[tuple(a)], rel_tol=1e-6)
-        first[tuple(a)] += 1
-        second[tuple(b)] += 1
+    weight = {segmenter.model.id_to_piece(int(i)): (int(i), float(w)) for i, w in zip(segmenter.ids, segmenter.weights, strict=True)}
+    seen, done, going = "\u2581" + text.replace(" ", "\u2581"), {}, [(0, (), 0.0)]
+    while going:
+        at, ids, p = going.pop()
+        if at == len(seen):
+            done[ids] = p
+            continue
+        going += [(end, (*ids, weight[seen[at:end]][0]), p + weight[seen[at:end]][1]) for end in range(at + 1, len(seen) + 1) if seen[at:end] in weight]
+        if seen[at] not in weight:
+            data = seen[at].encode()
+            going.append((at + 1, (*ids, *(segmenter.byte + b for b in data)), p + segmenter.rare * len(data)))
+    total = sum(map(math.exp, done.values()))
+    return {k: math.exp(v) / total for k, v in done.items()}
+
+
+@pytest.mark.parametrize("text", ["the tea", "ten", "a \U0001f600"])
+def test_samples_follow_the_distribution(segmenter, text):
+    exact = enumerated(segmenter, text)
+    n = 6000
+    one, two = segmenter.sample([text] * n, [str(k) for k in range(n)], 2)
+    assert all(math.isclose(math.exp(p), exact[tuple(ids)], rel_tol=1e-6) for ids, p in zip(one.ids.to_pylist(), one.log_prob, strict=True))
+    first, second = (Counter(map(tuple, drawn.ids.to_pylist())) for drawn in (one, two))
+    assert all(a != b for a, b in zip(one.ids.to_pylist(), two.ids.to_pylist(), strict=True))
     for ids, p in exact.items():
         later = sum(q * p / (1 - q) for other, q in exact.items() if other != ids)
         assert abs(first[ids] / n - p) < 0.025 and abs(second[ids] / n - later) < 0.025
 
 
+def test_all_segmentations_are_drawn_once(segmenter):
+    for text in ("ten", "a \U0001f600", "tea"):
+        exact = enumerated(segmenter, text)
+        drawn = segmenter.sample(["other words", text], ["k", "k"], len(exact) + 5)
+        rows = [(ids, share) for d in drawn for at, ids, share in zip(d.text, d.ids.to_pylist(), d.inclusion, strict=True) if at == 1]
+        assert sorted(tuple(ids) for ids, _ in rows) == sorted(exact) and all(share == 1.0 for _, share in rows)
+
+
+def test_inclusion_weights_are_unbiased(segmenter):
+    # A total over the drawn segmentations, each divided by its inclusion probability, estimates the total over all.
+    exact = enumerated(segmenter, "the tea")
+    n = 20000
+    total = np.zeros(n)
+    for drawn in segmenter.sample(["the tea"] * n, [str(k) for k in range(n)], 2):
+        total[drawn.text] += np.exp(drawn.log_prob) / drawn.inclusion * [len(ids) for ids in drawn.ids.to_pylist()]
+    assert abs(total.mean() - sum(p * len(ids) for ids, p in exact.items())) < 0.02
+
+
 def test_segmentations_decode_to_their_text(segmenter):
-    for text in ("Hello  world", "naïve 中文 \U0001f600 x", "one\ntwo", "word " * 50):
-        found = segmenter.sample(text, 3, "k")
-        assert len({tuple(f[0]) for f in found}) == 3
-        assert all(segmenter.decode(ids) == text for ids, _, _ in found) and all(0 <= f[2] <= 1 for f in found)
-    assert segmenter.sample("", 3, "k") == [([], 0.0, 1.0)]
+    texts = ["Hello  world", "na\u00efve \u4e2d\u6587 \U0001f600 x", "", "one\ntwo", "word " * 50, "\u4e2d" * 3000, "a" * 3000]
+    found = segmenter.sample(texts, ["k"] * len(texts), 3)
+    assert [d.text.tolist() for d in found] == [[0, 1, 2, 3, 4, 5, 6], *[[0, 1, 3, 4, 6]] * 2]  # no piece joins two of the characters of text 5
+    got = defaultdict(set)
+    for d in found:
+        for at, ids in zip(d.text, d.ids.to_pylist(), strict=True):
+            assert segmenter.decode(ids) == texts[at]
+            got[at].add(tuple(ids))
+        assert ((d.inclusion >= 0) & (d.inclusion <= 1)).all()
+    assert [len(got[k]) for k in range(len(texts))] == [3, 3, 1, 3, 3, 1, 3]
+    # The other texts of a batch make no difference.
+    for k, text in enumerate(texts):
+        assert {tuple(ids) for d in segmenter.sample([text], ["k"], 3) for ids in d.ids.to_pylist()} == got[k]
 
 
 def test_segmentations_of_rows(spark):
