@@ -188,9 +188,9 @@ def cleanup_preview(conv_log: DataFrame) -> DataFrame:
 
 
 def cleanup_samples(conv_log: DataFrame, policy: str = "long", null_rows: int = 3, bad_ids: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Samples for the dry run: first null-fingerprint rows and first malformed ids."""
+    """Samples for the dry run: first null-fingerprint rows and first rows with malformed ids."""
     nulls = conv_log.where(F.col("hash_value").isNull()).orderBy("conv_id").limit(null_rows)
-    bad = conv_log.select("conv_id").where(C.malformed("conv_id", policy)).orderBy("conv_id").limit(bad_ids)
+    bad = conv_log.where(C.malformed("conv_id", policy)).orderBy("conv_id").limit(bad_ids)
     return nulls, bad
 
 

@@ -160,6 +160,18 @@ def stored_near(conv_log: DataFrame, msgs: DataFrame) -> DataFrame:
     return conv_log.where(_any([*dated, F.col("date").isNull()]))
 
 
+def with_near_ids(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose ``conv_id`` begins like one in ``rows`` (the first 8 characters, usually a day).
+
+    The prefixes are pushed to the scan; with more than ``PUSHED_DAYS`` of them everything is read.
+    """
+    prefixes = rows.where("conv_id IS NOT NULL").select(F.substring("conv_id", 1, 8).alias("prefix")).distinct()
+    listed = [row["prefix"] for row in prefixes.limit(PUSHED_DAYS + 1).collect()]
+    if len(listed) > PUSHED_DAYS:
+        return stored
+    return stored.where(_any([F.col("conv_id").startswith(p) for p in sorted(listed)]) if listed else F.lit(False))
+
+
 def not_stored(msgs: DataFrame, conv_log: DataFrame) -> DataFrame:
     """Messages whose fingerprint is not in the stored log.
 

@@ -137,6 +137,12 @@ def cleanup(store: LogStore, policy: str = "long", execute: bool = False) -> tup
     return repaired, CleanupReport(paths, removed, filled, stats)
 
 
+def cleanup_samples(spark: SparkSession, base: str, policy: str = "long") -> DataFrame:
+    """Rows to look at before a cleanup: the first without a fingerprint and the first with a malformed id."""
+    nulls, bad = A.cleanup_samples(Tables(spark, base).conv_log, policy)
+    return nulls.select(F.lit("null_hash").alias("reason"), *nulls.columns).unionByName(bad.select(F.lit("malformed_id").alias("reason"), *bad.columns))
+
+
 def cleanup_changes(spark: SparkSession, base: str) -> DataFrame:
     """Dry run of the cleanup, row by row; the log stays as it is."""
     return MT.cleanup_changes(Tables(spark, base).conv_log)

@@ -27,16 +27,19 @@ SCHEMAS = {"conv_log": CONV_LOG, "stock_labels": STOCK_LABELS, "click_flags": CL
 class LogStore:
     """Tables of one log folder: read, append and rewrite days."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
+        """``given`` tables are read where they are; the store's folder keeps only what is added to them."""
         self.spark = ensure_utc(spark)
         self.root = root.rstrip("/")
+        self.given = dict(given or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema (the partition column is typed by it)."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        own = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return self.given[name].unionByName(own) if name in self.given else own
 
     def _writer(self, df: DataFrame, name: str, mode: str, bulk: bool = False):
         df = df.select(*[f.name for f in TABLES[name].fields])
@@ -80,19 +83,15 @@ class LogStore:
         are gone. Partitions outside ``days`` are not touched. Replacing
         several partitions is not atomic as a whole.
         """
+        if "conv_log" in self.given:
+            raise ValueError("the days of a log that is read in place can't be rewritten")
         spark = self.spark
         staged_path = fresh_dir(spark, "rewrite") + "/rows"
         repaired.select(*CONV_LOG_COLUMNS).write.mode("errorifexists").parquet(staged_path)
         staged = spark.read.schema(CONV_LOG).parquet(staged_path)
         day_list = days.select("day").distinct()
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.repartitionByRange("day", "conv_id").write.mode("overwrite").partitionBy("day").parquet(
-                self.path("conv_log")
-            )
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        writer = staged.repartitionByRange("day", "conv_id").write.mode("overwrite").partitionBy("day")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path("conv_log"))
         emptied = day_list.join(staged.select("day").distinct(), "day", "left_anti")
         # the list of emptied days is bounded by the number of calendar days touched
         empty_rows = staged.limit(0).drop("day")
@@ -105,6 +104,23 @@ class LogStore:
         rows.select(*[f.name for f in TABLES[name].fields]).write.mode("errorifexists").parquet(staged_path)
         staged = self.spark.read.schema(TABLES[name]).parquet(staged_path)
         self._writer(staged, name, "overwrite").parquet(self.path(name))
+        self.given.pop(name, None)
+
+    def list_pending_days(self) -> None:
+        """Start the ``pending_days`` table with the days that hold unlabelled questions."""
+        from convoflow.operators.labels import pending
+
+        todo = pending(self.read("conv_log"), self.read("stock_labels"), self.read("click_flags"))
+        self.create("pending_days", todo.select("day").distinct())
+
+
+def extended_store(spark: SparkSession, tables_dir: str, names=STORE_TABLES) -> LogStore:
+    """A store over the given tables, for jobs that only add rows: nothing is copied."""
+    given = {name: read_table(spark, tables_dir, name) for name in names}
+    store = LogStore(spark, fresh_dir(spark, "store"), given)
+    for name in names:
+        store.create(name, spark.createDataFrame([], TABLES[name]))
+    return store
 
 
 def seed_store(spark: SparkSession, tables_dir: str, names=STORE_TABLES, root: str | None = None) -> LogStore:
@@ -114,10 +130,7 @@ def seed_store(spark: SparkSession, tables_dir: str, names=STORE_TABLES, root: s
     for name in names:
         store.create(name, read_table(spark, tables_dir, name))
     if all(n in names for n in STORE_TABLES):
-        from convoflow.operators.labels import pending
-
-        todo = pending(store.read("conv_log"), store.read("stock_labels"), store.read("click_flags"))
-        store.create("pending_days", todo.select("day").distinct())
+        store.list_pending_days()
     return store
 
 
@@ -132,4 +145,4 @@ def materialise(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-__all__ = ["LogStore", "seed_store", "materialise"]
+__all__ = ["LogStore", "extended_store", "seed_store", "materialise"]

@@ -10,6 +10,7 @@ from convoflow.functions.core import trimmed
 from convoflow.operators import annotate as AN
 from convoflow.operators import labels as L
 from convoflow.operators import vectors as V
+from convoflow.plans.store import materialise
 from convoflow.sources.tables import Tables
 
 DEFAULT_TEMPLATE = "질문: {query}\n참고: {context}\n답변:"
@@ -74,11 +75,15 @@ def embed_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def llm_annotate(spark: SparkSession, base: str, make_client=AN.offline_stock_client) -> DataFrame:
-    """Label distinct question texts with a language model; replies and errors per question."""
+    """Label distinct question texts with a language model; replies and errors per question.
+
+    The replies are written first, so the model is asked once however often the result is read.
+    """
     qs = Tables(spark, base).conv_log.where((F.col("qa") == "Q") & F.col("content").isNotNull())
     replies = AN.annotate_texts(
         qs.select(F.col("content").alias("text")), make_client, lambda q: AN.STOCK_GUIDELINE.replace("{query}", q)
     )
+    replies = materialise(spark, replies, "replies")
     vote = F.when(trimmed("response") == "종목", F.lit("o")).when(F.col("response").isNotNull(), F.lit("x"))
     return qs.select("conv_id", F.col("content").alias("text")).join(replies, "text").select(
         "conv_id", "text", "response", "error", vote.alias("llm_vote")
