@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from convoflow.functions import core as C
 from convoflow.operators import ingest as I
 from convoflow.plans import feed, maintenance, vectors
 from convoflow.plans.store import extended_store
@@ -85,3 +86,18 @@ def test_embeddings_have_one_length_and_equal_texts_agree(spark, small):
         assert len(r["vec"]) == 64 and seen.setdefault(r["text"], r["vec"]) == r["vec"]
     texts = {r["content"] for r in _read(small, "conv_log") if r["qa"] == "Q" and r["content"] is not None}
     assert texts <= set(seen)
+
+
+def test_users_and_tenants_are_normalized(spark):
+    rows = spark.createDataFrame([(None, None), ("", ""), (" ", "pro"), ("u1", "PRO"), ("u2", "other")], "user string, tenant string")
+    got = rows.select(C.normalize_user("user"), C.normalize_tenant("tenant", ["retail", "pro"]), C.normalize_tenant("tenant", None)).collect()
+    assert [r[0] for r in got] == ["UNKNOWN", "UNKNOWN", " ", "u1", "u2"]
+    assert [r[1] for r in got] == ["retail", "retail", "pro", "retail", "retail"]
+    assert [r[2] for r in got] == [None, "", "pro", "PRO", "other"]
+
+
+def test_exported_datasets_hold_the_rows_they_count(spark, small):
+    index = {r["dataset"]: r for r in maintenance.export_report(spark, small).collect()}
+    assert set(index) == {"rows", "counts", "pairs", "unlinked"}
+    assert index["rows"]["rows"] == len(_read(small, "conv_log"))
+    assert all(spark.read.parquet(r["path"]).count() == r["rows"] for r in index.values())
