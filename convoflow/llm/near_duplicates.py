@@ -10,6 +10,8 @@ a band meet in a bucket, and the exact similarity decides about each link.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,9 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 16, 4
 REGISTERS = BANDS * BAND_REGISTERS
 
+# Members of large buckets are compared in blocks of about this many, which bounds a task.
+BLOCK_MEMBERS = 500
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,7 +67,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int
 
 
 def _scanned(documents: DataFrame) -> DataFrame:
-    """doc_id, a hash of the word sequence and the band keys of every text that has a word."""
+    """doc_id, a hash of the word sequence, the number of distinct shingles and the band keys of every text that has a word."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches):
@@ -74,11 +79,11 @@ def _scanned(documents: DataFrame) -> DataFrame:
                 for k in range(BAND_REGISTERS):
                     bands = mixed(bands + signature[:, k::BAND_REGISTERS] + _STEP)
                 bands = mixed(bands + np.arange(BANDS, dtype=np.uint64) * _STEP).view(np.int64)
-                has = np.unique(text)
+                has, size = np.unique(text, return_counts=True)
                 keys = pa.ListArray.from_arrays(np.arange(len(has) + 1, dtype=np.int32) * BANDS, bands[has].ravel())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)).take(pa.array(has)), pa.array(sequence.view(np.int64)[has]), keys], ["doc_id", "words", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)).take(pa.array(has)), pa.array(sequence.view(np.int64)[has]), pa.array(size), keys], ["doc_id", "words", "size", "bands"])
 
-    return documents.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, words long, bands array<long>")
+    return documents.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, words long, size long, bands array<long>")
 
 
 def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -114,6 +119,33 @@ def verified(pairs: DataFrame, documents: DataFrame, similarity: float = SIMILAR
     return with_texts(pairs, documents).select("doc_id", "other_id", "text", "other_text").mapInArrow(compare, f"doc_id {kind}, other_id {kind}")
 
 
+def _alike_sizes(similarity: float):
+    """Whether two sets of ``size`` and ``other_size`` shingles can be that similar at all."""
+    return F.least("size", "other_size") / F.greatest("size", "other_size") >= similarity
+
+
+def _undecided(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members (doc_id, bucket, size) of buckets that hold several classes.
+
+    Adds each member's class_id, the bucket's number of members (mates) and of pairs across classes.
+    """
+    met = met.select("doc_id", "bucket", "size").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    counts = met.groupBy("bucket", "class_id").agg(F.count("*").cast("double").alias("n")).groupBy("bucket")
+    across = counts.agg(F.sum("n").alias("mates"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    return staged(met.join(across.where("pairs > 0"), "bucket"), "members")
+
+
+def _led(members: DataFrame, leads, similarity: float) -> DataFrame:
+    """Pairs of a member for which ``leads`` holds and a bucket mate of another class."""
+    blocks = F.ceil(F.col("mates") / BLOCK_MEMBERS).cast("int")
+    mates = members.select("bucket", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"), "doc_id", "size", "class_id", leads.alias("leads"))
+    leaders = members.where(leads).select(
+        "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("doc_id").alias("other_id"), F.col("size").alias("other_size"), F.col("class_id").alias("other_class")
+    )
+    met = mates.join(leaders, ["bucket", "block"]).where("class_id != other_class and (not leads or doc_id > other_id)")
+    return met.where(_alike_sizes(similarity)).select("doc_id", "other_id").distinct()
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document id: doc_id and class_id, the smallest id of its group of near duplicates.
 
@@ -122,21 +154,37 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     equal words are linked without comparison. Null texts and texts without words stay alone.
     Repeated ids count once. Other columns are ignored.
 
-    In a bucket every document is compared with one leader, the one that shares most
+    In a bucket every document is first compared with one leader, the one that shares most
     buckets with others: of an original and its edited copies this is the original, which is
-    closer to each copy than the copies are to each other.
+    closer to each copy than the copies are to each other. Where a bucket then still holds
+    several classes, more and more of its members lead, until each has met every bucket mate
+    outside its class. Classes grow meanwhile, so few of all pairs are left to compare.
     """
     scanned = staged(_scanned(documents), "signatures")
     same = scanned.groupBy("words").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     firsts = scanned.join(same, "words")
     copies = firsts.where("n > 1 and doc_id != first_id").select("doc_id", F.col("first_id").alias("other_id"))
-    met = firsts.where("doc_id = first_id").select("doc_id", F.explode("bands").alias("bucket")).distinct()
+    met = firsts.where("doc_id = first_id").select("doc_id", "size", F.explode("bands").alias("bucket")).distinct()
     shared = met.join(met.groupBy("bucket").agg(F.count("*").alias("mates")).where("mates > 1"), "bucket")
     shared = staged(shared, "buckets")
     central = shared.groupBy("doc_id").agg(F.sum("mates").alias("weight"))
     weighed = shared.join(central, "doc_id")
-    leaders = weighed.groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("other_id"))
-    pairs = shared.join(leaders, "bucket").where("doc_id != other_id").select("doc_id", "other_id").distinct()
+    leaders = weighed.groupBy("bucket").agg(F.max_by(F.struct("doc_id", "size"), F.struct("weight", -F.col("doc_id"))).alias("leader"))
+    leaders = leaders.select("bucket", F.col("leader.doc_id").alias("other_id"), F.col("leader.size").alias("other_size"))
+    led = staged(shared.join(leaders, "bucket").where("doc_id != other_id"), "led")
+    pairs = led.where(_alike_sizes(similarity)).select("doc_id", "other_id").distinct()
     links = verified(staged(pairs, "candidates"), documents, similarity).union(copies)
-    classes = components(links.toDF("a", "b")).select(F.col("node").alias("doc_id"), F.col("root").alias("class_id"))
+    classes = components(links.toDF("a", "b")).toDF("doc_id", "class_id")
+    # One of ``every`` documents leads, by a hash of its id; who has led has met all its mates.
+    members, every, place = _undecided(led, classes), None, F.xxhash64("doc_id")
+    a_round = scanned.count()
+    while left := members.agg(F.sum(F.col("pairs") / F.col("mates"))).first()[0]:
+        wanted = 1 << max(0, math.ceil(math.log2(left / a_round)))
+        every = min(wanted, every // 2) if every else wanted
+        leads = F.pmod(place, F.lit(every)) == 0
+        links = verified(staged(_led(members, leads, similarity), "candidates"), documents, similarity)
+        classes = components(classes.union(links).toDF("a", "b")).toDF("doc_id", "class_id")
+        if every == 1:
+            break
+        members = _undecided(members.where(~leads), classes)
     return documents.select("doc_id").distinct().join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
