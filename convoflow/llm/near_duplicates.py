@@ -4,8 +4,10 @@ A document is the multiset of its five-word shingles. In ProbMinHash every disti
 starts a Poisson process whose rate is its count; each arrival picks one of the signature's
 registers and takes it if it is the earliest there. A shingle stops once its next arrival is
 later than every register, so most stop after one. Two signatures agree in a register with
-the probability Jaccard similarity of the documents. Documents that agree in all registers of
-a band meet in a bucket, and the exact similarity decides about each link.
+the probability Jaccard similarity of the documents. Links are defined on the sets of distinct
+shingles, so a second signature gives every distinct shingle the weight one; without it, copies
+that repeat a line more or less often would rarely meet. Documents that agree in all registers
+of a band meet in a bucket, and the exact similarity decides about each link.
 """
 
 from __future__ import annotations
@@ -66,6 +68,14 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int
     return winner.reshape(n, registers)
 
 
+def band_keys(signature: np.ndarray) -> np.ndarray:
+    """One key per band of each signature."""
+    bands = np.zeros((len(signature), BANDS), dtype=np.uint64)
+    for k in range(BAND_REGISTERS):
+        bands = mixed(bands + signature[:, k::BAND_REGISTERS] + _STEP)
+    return mixed(bands + np.arange(BANDS, dtype=np.uint64) * _STEP).view(np.int64)
+
+
 def _scanned(documents: DataFrame) -> DataFrame:
     """doc_id, a hash of the word sequence, the number of distinct shingles and the band keys of every text that has a word."""
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -74,13 +84,16 @@ def _scanned(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for first, texts in groups(batch.column(1)):
                 text, shingle, count, sequence = distinct_shingles(texts)
-                signature = signatures(text, shingle, count, len(texts))
-                bands = np.zeros((len(texts), BANDS), dtype=np.uint64)
-                for k in range(BAND_REGISTERS):
-                    bands = mixed(bands + signature[:, k::BAND_REGISTERS] + _STEP)
-                bands = mixed(bands + np.arange(BANDS, dtype=np.uint64) * _STEP).view(np.int64)
                 has, size = np.unique(text, return_counts=True)
-                keys = pa.ListArray.from_arrays(np.arange(len(has) + 1, dtype=np.int32) * BANDS, bands[has].ravel())
+                bands = band_keys(signatures(text, shingle, np.ones(len(text)), len(texts)))[has]
+                # Both signatures are equal where no shingle repeats.
+                again = np.isin(text, text[count > 1])
+                counted = band_keys(signatures(text[again], shingle[again], count[again], len(texts)))[has]
+                repeats = np.isin(has, text[again])
+                keep = np.ones((len(has), 2 * BANDS), dtype=bool)
+                keep[:, BANDS:] = repeats[:, None]
+                ends = np.append(0, np.cumsum(keep.sum(axis=1))).astype(np.int32)
+                keys = pa.ListArray.from_arrays(ends, np.hstack((bands, counted))[keep])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)).take(pa.array(has)), pa.array(sequence.view(np.int64)[has]), pa.array(size), keys], ["doc_id", "words", "size", "bands"])
 
     return documents.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, words long, size long, bands array<long>")
