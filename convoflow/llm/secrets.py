@@ -56,6 +56,17 @@ def encoding(text: str) -> str | None:
     return next((name for name, alphabet in _ALPHABETS.items() if not set(text) - set(alphabet)), None)
 
 
+def parts(text: str) -> list[tuple[int, int]]:
+    """The spans of an unbroken string that can be keys: all of it if one alphabet holds its signs.
+
+    Else the string joins several parts, as a web address does. A key may hold + and / or else
+    - and _, so both the parts between the former and those between the latter count; they can overlap.
+    """
+    if not (re.search("[+/]", text) and re.search("[-_]", text)):
+        return [(0, len(text))]
+    return sorted({m.span() for between in ("[^+/]+", "[^-_]+") for m in re.finditer(between, text) if len(m[0]) >= LEAST_RANDOM})
+
+
 def randomness(text: str, alphabet: str) -> float:
     """Combined p-value (Fisher) of the hypothesis that ``text`` is drawn evenly from ``alphabet``."""
     values = np.array([alphabet.index(c) for c in text], dtype=np.float64)
@@ -104,11 +115,13 @@ def scan(texts: list[str]) -> list[list[tuple[str, int, int, int, float]]]:
     points = np.minimum(points, 127)
     for k, start, end in _runs(_HEX_TABLE[points], bounds, LEAST_HEX):
         found[k].append(("hex", start, end, 0, 1.0))
-    for k, start, end in _runs(_KEY_TABLE[points], bounds, LEAST_RANDOM):
-        if not any(a < end and start < b for _, a, b, _, _ in found[k]):
-            name = encoding(text := texts[k][start:end])
-            if name:
-                found[k].append(("random", start, end, int(math.log2(end - start) * 2), randomness(text, _ALPHABETS[name])))
+    known = [[(a, b) for _, a, b, _, _ in x] for x in found]
+    for k, first, last in _runs(_KEY_TABLE[points], bounds, LEAST_RANDOM):
+        for start, end in ((first + a, first + b) for a, b in parts(texts[k][first:last])):
+            if not any(a < end and start < b for a, b in known[k]):
+                name = encoding(text := texts[k][start:end])
+                if name:
+                    found[k].append(("random", start, end, int(math.log2(end - start) * 2), randomness(text, _ALPHABETS[name])))
     return found
 
 
@@ -116,7 +129,7 @@ def find_secrets(documents: DataFrame, false_dismissals: float = FALSE_DISMISSAL
     """doc_id and ``spans`` of every row: array of (kind, start, end), by start, then kind.
 
     Positions count code points of the whole text, end exclusive. Kinds: ``assign``,
-    ``access``, ``hex`` and ``random``; the last never overlaps the others. Null and empty
+    ``access``, ``hex`` and ``random``; the last never overlaps the other kinds. Null and empty
     texts have no spans; repeated rows are kept. Other columns are ignored.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
