@@ -71,7 +71,6 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
 
 
-def chat_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Three sampled segmentations of every chat message, for training with subword regularisation."""
-    messages = _table(spark, folder, "conversations")
-    return segmentations.sampled_segmentations(messages, ["conv_id", "turn"], tokenizer_file(PIECE_MODEL_FILE))
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three sampled segmentations of every document's whole text, for training with subword regularisation."""
+    return segmentations.sampled_segmentations(_table(spark, folder, "documents"), ["doc_id"], tokenizer_file(PIECE_MODEL_FILE))

@@ -169,6 +169,17 @@ def test_segmentations_of_rows(spark):
     assert segmentations.sampled_segmentations(table.limit(0), ["conv_id", "turn"], path).count() == 0
 
 
+def test_segmentations_of_documents(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    got = defaultdict(set)
+    model = segmentations.segmenter(jobs.tokenizer_file(jobs.PIECE_MODEL_FILE))
+    for r in jobs.document_segmentations(spark, folder).toLocalIterator():
+        assert model.decode(r["ids"]) == texts[r["doc_id"]]
+        got[r["doc_id"]].add(r["sample"])
+    assert set(got) == set(texts) and max(map(len, got.values())) == 3
+
+
 def test_captures_are_judged_by_the_list_of_their_time(spark):
     day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
     entries = [("bad.org", "block", day(10)), ("bad.org", "allow", day(20)), ("bad.org", "block", day(20)), ("bad.org", "remove", day(30)), ("ok.bad.org", "allow", day(12)),
