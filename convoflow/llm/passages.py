@@ -4,8 +4,9 @@ Each of a few hash functions orders the five-word shingles of a text. In the Car
 these values a node is the least of one interval and of every passage inside the interval
 that contains it, so one compact window (node, interval) stands for all those passages. Only
 nodes whose interval holds a passage of the wanted length are kept, about two per such
-length. Windows of different documents with the same least shingle meet; where windows of
-enough hash functions overlap, the texts are compared.
+length. Windows of different documents with the same least shingle meet. Each text is compared
+with the first document that has this shingle. Where that one does not have the passage around
+it, the text is compared with all earlier documents that also share a run of shingles nearby.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from convoflow.llm.shingles import SHINGLE_WORDS, groups, mixed, shingles, split
 from convoflow.llm.storage import staged
 
 PASSAGE_WORDS = 50
-HASHES, ENOUGH_HASHES = 3, 2
+HASHES = 3
 # Of n shingles, 8 n / 9 in common are a Jaccard similarity of 0.8.
 COMMON_SHARE = 8 / 9
+# Runs of shingles on either side of a window's node. A passage of 46 shingles around the node holds
+# three whole runs, of which one changed word can spoil two.
+RUN_SHINGLES, RUNS = 11, (-4, -3, -2, -1, 1, 2, 3, 4)
 
 _SEED = np.uint64(0xD1B54A32D192ED03)
 _SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * _SEED)
@@ -64,8 +68,21 @@ def compact_windows(text: np.ndarray, values: np.ndarray, size: int) -> tuple[np
     return nodes, left, right
 
 
+def _runs_nearby(text: np.ndarray, hashes: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """16 bits for each run of shingles before and after every node, 0 for runs beyond its text."""
+    total = np.append(np.uint64(0), np.cumsum(hashes, dtype=np.uint64))
+    sides = np.zeros((2, len(node)), dtype=np.uint64)
+    for k, run in enumerate(RUNS):
+        start = node + run * RUN_SHINGLES if run < 0 else node + 1 + (run - 1) * RUN_SHINGLES
+        a, b = np.clip(start, 0, len(text) - 1), np.clip(start + RUN_SHINGLES, 1, len(text))
+        inside = (start >= 0) & (start + RUN_SHINGLES <= len(text)) & (text[a] == text[node]) & (text[b - 1] == text[node])
+        bits = np.where(inside, mixed(total[b] - total[a]) >> np.uint64(48), np.uint64(0))
+        sides[k // 4] |= bits << np.uint64(16 * (k % 4))
+    return sides[0].view(np.int64), sides[1].view(np.int64)
+
+
 def _windows(documents: DataFrame, words: int) -> DataFrame:
-    """Compact windows of all documents: signature, doc_id, hash function and interval in words."""
+    """Compact windows of all documents: signature, doc_id, the node's word and the runs nearby."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches):
@@ -77,23 +94,22 @@ def _windows(documents: DataFrame, words: int) -> DataFrame:
                 opens = np.searchsorted(found.text, np.arange(len(texts)))
                 for i in range(HASHES):
                     values = mixed(hashes ^ _SEEDS[i])
-                    node, left, right = compact_windows(text, values, words - SHINGLE_WORDS + 1)
-                    # A text that repeats itself has several windows of one signature; they become one.
-                    order = np.lexsort((values[node], text[node]))
-                    node, left, right = node[order], left[order], right[order]
-                    new = np.ones(len(node), dtype=bool)
-                    new[1:] = (text[node[1:]] != text[node[:-1]]) | (values[node[1:]] != values[node[:-1]])
+                    node, _, _ = compact_windows(text, values, words - SHINGLE_WORDS + 1)
                     if len(node):
-                        at = np.flatnonzero(new)
-                        node, left, right = node[at], np.minimum.reduceat(left, at), np.maximum.reduceat(right, at)
-                    owner = text[node]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(values[node].view(np.int64)), batch.column(0).slice(start, len(texts)).take(pa.array(owner)), pa.array(np.full(len(node), i, np.int8)),
-                         pa.array((first[left] - opens[owner]).astype(np.int32)), pa.array((first[right] - opens[owner]).astype(np.int32))],
-                        ["signature", "doc_id", "hash", "low", "high"],
-                    )
+                        owner = text[node]
+                        before, after = _runs_nearby(text, hashes, node)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(values[node].view(np.int64)), batch.column(0).slice(start, len(texts)).take(pa.array(owner)), pa.array((first[node] - opens[owner]).astype(np.int32)), pa.array(before), pa.array(after)],
+                            ["signature", "doc_id", "at", "before", "after"],
+                        )
+
+    return documents.select("doc_id", "text").mapInArrow(scan, f"signature long, doc_id {kind}, at int, before long, after long")
 
-    return documents.select("doc_id", "text").mapInArrow(scan, f"signature long, doc_id {kind}, hash byte, low int, high int")
+
+def _by_run(windows: DataFrame) -> DataFrame:
+    """One row per document and run of shingles near a node: signature, run, bits and doc_id."""
+    bits = [F.shiftrightunsigned(side, 16 * k).bitwiseAND(F.lit(0xFFFF)) for side in ("before", "after") for k in range(4)]
+    return windows.select("signature", "doc_id", F.posexplode(F.array(*bits)).alias("run", "bits")).where("bits != 0").distinct()
 
 
 def common_regions(hit: np.ndarray, least: int, share: float = COMMON_SHARE) -> list[tuple[int, int]]:
@@ -118,18 +134,6 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
     shorter texts have none; repeats inside one document don't count. Other columns are
     ignored.
     """
-    windows = _windows(documents, words)
-    least = windows.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
-    least = least.where("other_id < last_id").select("signature", "other_id")
-    met = staged(windows.join(least, "signature").where("doc_id != other_id").drop("signature"), "windows")
-    one, two = met.alias("one"), met.alias("two")
-    enough = one.join(
-        two,
-        (F.col("one.doc_id") == F.col("two.doc_id")) & (F.col("one.other_id") == F.col("two.other_id"))
-        & (F.col("one.hash") < F.col("two.hash")) & (F.col("one.low") <= F.col("two.high")) & (F.col("two.low") <= F.col("one.high")),
-        "left_semi",
-    )
-    pairs = staged(enough.select("doc_id", "other_id").distinct(), "passage-pairs")
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def compare(batches):
@@ -140,14 +144,37 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
                 text = own.text[first]
                 key = lambda h, t: mixed(h + t.astype(np.uint64) * _SEED)
                 hit = np.isin(key(hashes, text), key(hashes_b, other.text[first_b]))
-                bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+                bounds, opens = (np.searchsorted(t, np.arange(len(texts) + 1)) for t in (text, own.text))
                 rows = []
                 for k in range(len(texts)):
                     for low, high in common_regions(hit[bounds[k] : bounds[k + 1]], words - SHINGLE_WORDS + 1):
                         a, b = first[bounds[k] + low], first[bounds[k] + high] + SHINGLE_WORDS - 1
-                        rows.append((start + k, own.start[a], own.end[b], b - a + 1))
+                        rows.append((start + k, own.start[a], own.end[b], b - a + 1, a - opens[k]))
                 if rows:
-                    row, low, high, n = (pa.array(c, pa.int64()) for c in zip(*rows, strict=True))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), low, high, n], ["doc_id", "first_doc_id", "start", "end", "n_words"])
+                    row, low, high, n, at = (pa.array(c, pa.int64()) for c in zip(*rows, strict=True))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), low, high, n, at], ["doc_id", "first_doc_id", "start", "end", "n_words", "word"])
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        texts = with_texts(pairs, documents).select("doc_id", "other_id", "text", "other_text")
+        return staged(texts.mapInArrow(compare, f"doc_id {kind}, first_doc_id {kind}, start long, end long, n_words long, word long"), "passages")
 
-    return with_texts(pairs, documents).select("doc_id", "other_id", "text", "other_text").mapInArrow(compare, f"doc_id {kind}, first_doc_id {kind}, start long, end long, n_words long")
+    windows = _windows(documents, words)
+    least = windows.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
+    least = least.where("other_id < last_id").select("signature", "other_id")
+    met = staged(windows.join(least, "signature").where("doc_id != other_id"), "windows")
+    pairs = staged(met.select("doc_id", "other_id").distinct(), "passage-pairs")
+    found = compared(pairs)
+
+    # Windows whose passage the first document does not have.
+    known = found.select(F.col("doc_id").alias("known_id"), "word", (F.col("word") + F.col("n_words")).alias("stop")).distinct()
+    left = met.join(known, (F.col("doc_id") == F.col("known_id")) & (F.col("at") >= F.col("word")) & (F.col("at") < F.col("stop")), "left_anti")
+    earlier = _by_run(met).withColumnRenamed("doc_id", "other_id")
+    more = _by_run(left).join(earlier, ["signature", "run", "bits"]).where("other_id < doc_id").select("doc_id", "other_id").distinct()
+    more = staged(more.join(pairs, ["doc_id", "other_id"], "left_anti"), "passage-pairs")
+    found = found.union(compared(more))
+
+    # A passage that several earlier documents have counts for the first of them.
+    found = staged(found.groupBy("doc_id", "start", "end", "n_words").agg(F.min("first_doc_id").alias("first_doc_id")), "passages")
+    one, two = found.alias("one"), found.alias("two")
+    within = (F.col("one.doc_id") == F.col("two.doc_id")) & (F.col("two.first_doc_id") < F.col("one.first_doc_id")) & (F.col("two.start") <= F.col("one.start")) & (F.col("one.end") <= F.col("two.end"))
+    return one.join(two, within, "left_anti").select("doc_id", "first_doc_id", "start", "end", "n_words")
