@@ -5,12 +5,15 @@ these values a node is the least of one interval and of every passage inside the
 that contains it, so one compact window (node, interval) stands for all those passages. Only
 nodes whose interval holds a passage of the wanted length are kept, about two per such
 length. Windows of different documents with the same least shingle meet. Each text is compared
-with the first document that has this shingle. Where that one does not have the passage around
-it, the text is compared with all earlier documents that also share a run of shingles nearby.
+with the first document that has this shingle, if they share a run of shingles near it. Where
+that one does not have the passage, all earlier documents that share such a run are compared.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -106,6 +109,16 @@ def _windows(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(scan, f"signature long, doc_id {kind}, at int, before long, after long")
 
 
+def _share_run():
+    """Whether a window has a run of shingles in common with the first document's window."""
+    hits = []
+    for side in ("before", "after"):
+        for k in range(4):
+            bits, first = (F.shiftrightunsigned(c, 16 * k).bitwiseAND(F.lit(0xFFFF)) for c in (side, f"first_{side}"))
+            hits.append((bits != 0) & (bits == first))
+    return reduce(or_, hits)
+
+
 def _by_run(windows: DataFrame) -> DataFrame:
     """One row per document and run of shingles near a node: signature, run, bits and doc_id."""
     bits = [F.shiftrightunsigned(side, 16 * k).bitwiseAND(F.lit(0xFFFF)) for side in ("before", "after") for k in range(4)]
@@ -159,15 +172,16 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
         return staged(texts.mapInArrow(compare, f"doc_id {kind}, first_doc_id {kind}, start long, end long, n_words long, word long"), "passages")
 
     windows = _windows(documents, words)
-    least = windows.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
-    least = least.where("other_id < last_id").select("signature", "other_id")
-    met = staged(windows.join(least, "signature").where("doc_id != other_id"), "windows")
-    pairs = staged(met.select("doc_id", "other_id").distinct(), "passage-pairs")
+    least = windows.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"), *[F.min_by(side, "doc_id").alias(f"first_{side}") for side in ("before", "after")])
+    least = least.where("other_id < last_id").drop("last_id")
+    met = windows.join(least, "signature").withColumn("near_first", _share_run() & (F.col("doc_id") != F.col("other_id")))
+    met = staged(met.drop("first_before", "first_after"), "windows")
+    pairs = staged(met.where("near_first").select("doc_id", "other_id").distinct(), "passage-pairs")
     found = compared(pairs)
 
     # Windows whose passage the first document does not have.
     known = found.select(F.col("doc_id").alias("known_id"), "word", (F.col("word") + F.col("n_words")).alias("stop")).distinct()
-    left = met.join(known, (F.col("doc_id") == F.col("known_id")) & (F.col("at") >= F.col("word")) & (F.col("at") < F.col("stop")), "left_anti")
+    left = met.where("doc_id != other_id").join(known, (F.col("doc_id") == F.col("known_id")) & (F.col("at") >= F.col("word")) & (F.col("at") < F.col("stop")), "left_anti")
     earlier = _by_run(met).withColumnRenamed("doc_id", "other_id")
     more = _by_run(left).join(earlier, ["signature", "run", "bits"]).where("other_id < doc_id").select("doc_id", "other_id").distinct()
     more = staged(more.join(pairs, ["doc_id", "other_id"], "left_anti"), "passage-pairs")
