@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoflow.llm import fingerprints, language_id, near_duplicates, packing, page_text, passages, secrets, segmentations, vector_search
+from convoflow.llm import fingerprints, language_id, near_duplicates, packing, page_text, passages, ranked_search, secrets, segmentations, vector_search
 from convoflow.session import ensure_utc
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -74,3 +74,9 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Three sampled segmentations of every document's whole text, for training with subword regularisation."""
     return segmentations.sampled_segmentations(_table(spark, folder, "documents"), ["doc_id"], tokenizer_file(PIECE_MODEL_FILE))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that each benchmark item's terms rank highest."""
+    blocks = ranked_search.index(_table(spark, folder, "documents"))
+    return ranked_search.search(blocks, _table(spark, folder, "benchmark"))
