@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoflow.llm import fingerprints, language_id, near_duplicates, packing, page_text, passages, ranked_search, secrets, segmentations, vector_search
+from convoflow.llm import fingerprints, language_id, near_duplicates, packing, page_text, passages, periodic_runs, ranked_search, secrets, segmentations, vector_search
 from convoflow.session import ensure_utc
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -80,3 +80,16 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that each benchmark item's terms rank highest."""
     blocks = ranked_search.index(_table(spark, folder, "documents"))
     return ranked_search.search(blocks, _table(spark, folder, "benchmark"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per document: number of runs, the longest one, and hashes of all runs and of the text without repeats."""
+    found = periodic_runs.find_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    start, length, period = -F.col("longest.before"), F.col("longest.length"), -F.col("longest.shorter")
+    counted = found.select("*", longest.alias("longest"))
+    return counted.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), "collapsed_sha256",
+    )
