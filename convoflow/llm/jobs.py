@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoflow.llm import fingerprints, language_id, near_duplicates, packing, page_text, passages, periodic_runs, ranked_search, secrets, segmentations, vector_search
+from convoflow.llm import fingerprints, language_id, near_duplicates, packing, page_text, passages, periodic_runs, ranked_search, secrets, segmentations, vector_search, web_archive
 from convoflow.session import ensure_utc
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -93,3 +93,11 @@ def run_report(documents: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
         F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), "collapsed_sha256",
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from WARC archives: size and digest of its payload, and what it refers to."""
+    archives = web_archive.write_archives(_table(spark, folder, "pages"))
+    records = web_archive.read_records(web_archive.normalise(spark, archives))
+    page = lambda name: F.regexp_extract(name, f"{web_archive.ID_PREFIX}(-?[0-9]+)", 1).try_cast("long")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
