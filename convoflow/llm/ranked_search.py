@@ -25,21 +25,22 @@ from pyspark.sql import functions as F
 from convoflow.llm.shingles import groups, mixed
 from convoflow.llm.storage import staged
 
-# A term is a run of ASCII letters and digits and of any characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 TOP = 50
 
 # Texts are read in parts of about this many bytes; a block of the index has about this many cells.
-PART_BYTES, BLOCK_CELLS = 1 << 20, 1 << 18
+PART_BYTES, BLOCK_CELLS = 1 << 20, 1 << 16
 # Document ranges split in one step, and distinct terms of items that are searched together.
 RANGES_AT_ONCE, TERMS_AT_ONCE = 1 << 14, 1_000_000
 # Parts that an item's candidates are ranked in first.
 PARTS = 64
 
+# A term is a run of ASCII letters and digits and of any characters beyond ASCII; these bytes lie between.
 _BETWEEN = re.compile(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
 _FACTOR = 0x9E3779B97F4A7C15
 _BITS = np.array([bin(mask).count("1") for mask in range(16)], dtype=np.int64)
-INDEX_COLUMNS = "documents array<{kind}>, terms binary, holders binary, masks binary, maxima binary"
+# A reader holds one row group of index blocks at a time.
+GROUP_BYTES = 8 << 20
+INDEX_COLUMNS = "documents array<{kind}>, terms binary, holders binary, rows binary, masks binary, maxima binary"
 
 
 @lru_cache(maxsize=1)
@@ -120,6 +121,14 @@ def _levels(rows: int, columns: int) -> int:
     return max(rows - 1, columns - 1, 1).bit_length()
 
 
+def _totals(batches):
+    """Number of documents with a term, and of all their terms."""
+    for batch in batches:
+        for _, texts in groups(batch.column(0), size=PART_BYTES):
+            owner, _ = text_terms(texts)
+            yield pa.RecordBatch.from_pydict({"documents": [len(np.unique(owner))], "terms": [len(owner)]})
+
+
 def index(documents: DataFrame) -> DataFrame:
     """The search index of ``documents`` (doc_id, text), written to the work folder; a row is a block.
 
@@ -128,8 +137,7 @@ def index(documents: DataFrame) -> DataFrame:
     without a term are no documents. Repeated ids count as several documents. Other columns are
     ignored.
     """
-    n = F.regexp_count("text", F.lit(TERM)).cast("long")
-    documents_total, terms_total = documents.select(n.alias("n")).where("n > 0").agg(F.count("*"), F.sum("n")).first()
+    documents_total, terms_total = documents.select("text").mapInArrow(_totals, "documents long, terms long").agg(F.sum("documents"), F.sum("terms")).first()
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def block(ids: list[pa.Array], lengths: list[np.ndarray], cells: list[tuple]) -> pa.RecordBatch:
@@ -140,14 +148,17 @@ def index(documents: DataFrame) -> DataFrame:
         place = np.zeros(len(n), dtype=np.int64)
         place[order] = np.arange(len(order))
         terms, row = np.unique(hashes, return_inverse=True)
-        key = (_spread(row) << np.uint64(1)) | _spread(place[column])
+        holders = np.bincount(row)
+        rows = np.empty(len(terms), dtype=np.int32)
+        rows[np.argsort(-holders, kind="stable")] = np.arange(len(terms))  # frequent terms side by side share nodes
+        key = (_spread(rows[row]) << np.uint64(1)) | _spread(place[column])
         by_key = np.argsort(key)
         damping = np.array([50 + 50 * x * documents_total // terms_total for x in n.tolist()], dtype=np.int64)
         impact = 1_000_000_000 * times // (1000 * times + 20 * damping[column])
         masks, maxima = quadtree(key[by_key], impact[by_key].astype(np.int32), _levels(len(terms), len(order)))
-        binary = [pa.array([a.tobytes()], pa.binary()) for a in (terms, np.bincount(row).astype(np.int32), masks, maxima)]
+        binary = [pa.array([a.tobytes()], pa.binary()) for a in (terms, holders.astype(np.int32), rows, masks, maxima)]
         ids = ids.take(pa.array(order))
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), *binary], ["documents", "terms", "holders", "masks", "maxima"])
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), *binary], ["documents", "terms", "holders", "rows", "masks", "maxima"])
 
     def build(batches):
         ids, lengths, cells, rows, size = [], [], [], 0, 0
@@ -165,14 +176,15 @@ def index(documents: DataFrame) -> DataFrame:
         if size:
             yield block(ids, lengths, cells)
 
-    return staged(documents.select("doc_id", "text").mapInArrow(build, INDEX_COLUMNS.format(kind=kind)), "search-index")
+    return staged(documents.select("doc_id", "text").mapInArrow(build, INDEX_COLUMNS.format(kind=kind)), "search-index", compression="zstd", **{"parquet.block.size": GROUP_BYTES})
 
 
 class Treap:
     """One block of the index, ready to be searched."""
 
-    def __init__(self, documents: int, terms: bytes, masks: bytes, maxima: bytes):
-        self.terms, self.masks, self.maxima = np.frombuffer(terms, np.uint64), np.frombuffer(masks, np.uint8), np.frombuffer(maxima, np.int32)
+    def __init__(self, documents: int, terms: bytes, rows: bytes, masks: bytes, maxima: bytes):
+        self.terms, self.rows = np.frombuffer(terms, np.uint64), np.frombuffer(rows, np.int32)
+        self.masks, self.maxima = np.frombuffer(masks, np.uint8), np.frombuffer(maxima, np.int32)
         self.levels = _levels(len(self.terms), documents)
         quadrants = _BITS[self.masks]
         self.child = np.cumsum(quadrants) - quadrants + 1  # a node's first child
@@ -183,9 +195,9 @@ class Treap:
         ``item`` (ascending), ``term`` and ``weight`` are the rows of all items; ``floor`` holds the
         least score that still counts for each item, and rises as better ones are found.
         """
-        row = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
-        known = self.terms[row] == term
-        item, row, weight = item[known], row[known], weight[known]
+        at = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
+        known = self.terms[at] == term
+        item, row, weight = item[known], self.rows[at[known]], weight[known]
         nothing = np.zeros(0, dtype=np.int64)
         if not len(item):
             return nothing, nothing, nothing
@@ -301,7 +313,7 @@ def _searched(blocks: DataFrame, wanted: DataFrame, total: int, top: int) -> Dat
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(found[0])), documents.values.take(pa.array(found[1])), pa.array(found[2])], ["item_id", "doc_id", "score"])
 
     item_kind, kind = wanted.schema["item_id"].dataType, blocks.schema["documents"].dataType.elementType
-    return blocks.select("documents", "terms", "masks", "maxima").mapInArrow(look, f"item_id {item_kind.simpleString()}, doc_id {kind.simpleString()}, score long")
+    return blocks.select("documents", "terms", "rows", "masks", "maxima").mapInArrow(look, f"item_id {item_kind.simpleString()}, doc_id {kind.simpleString()}, score long")
 
 
 def search(blocks: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:

@@ -13,10 +13,12 @@ import pytest
 
 from convoflow.llm import jobs, ranked_search
 
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def brute(documents, items, top):
     """Scores of all documents for all items, in plain integers."""
-    words = lambda text: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(ranked_search.TERM, text or "")]
+    words = lambda text: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(TERM, text or "")]
     docs = [(d, Counter(words(t))) for d, t in documents]
     docs = [(d, c, c.total()) for d, c in docs if c]
     total, length = len(docs), sum(n for _, _, n in docs)
