@@ -61,12 +61,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _symbols() -> np.ndarray:
     """Per code point of the basic plane: a random value of its lower-case form, 0 for a separator."""
-    folded = np.zeros(65537, dtype=np.uint64)
+    folded = np.zeros(65536, dtype=np.uint64)
     for point in range(65536):
         char = chr(point)
         if char == "_" or unicodedata.category(char)[0] in "LMN":
             folded[point] = ord(char.lower()[0]) + 1
-    folded[65536] = 65537  # every code point beyond the basic plane counts as one letter
     return np.where(folded > 0, mixed(folded * _MULTIPLIER) | np.uint64(1), np.uint64(0))
 
 
@@ -80,7 +79,9 @@ def _powers(n: int) -> np.ndarray:
 def split_words(texts: list[str]) -> Words:
     """Every word of every text, in order."""
     points, bounds = code_points(texts)
-    symbols = _symbols()[np.minimum(points, 65536)]
+    symbols = _symbols()[np.minimum(points, 65535)]
+    beyond = np.flatnonzero(points > 65535)  # all of these count as letters
+    symbols[beyond] = mixed((points[beyond].astype(np.uint64) + np.uint64(1)) * _MULTIPLIER) | np.uint64(1)
     inside = np.zeros(len(points) + 1, dtype=bool)
     inside[1:] = symbols != 0
     before = np.zeros(len(points) + 1, dtype=bool)
@@ -111,10 +112,10 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     total = words.hash.copy()
     whole = np.ones(n, dtype=bool)
     for j, power in enumerate(_powers(64)[1:size], start=1):
-        same = np.zeros(n, dtype=bool)
-        same[: n - j] = words.text[j:] == words.text[: n - j]
+        same, left = np.zeros(n, dtype=bool), max(n - j, 0)
+        same[:left] = words.text[j:] == words.text[:left]
         moved = np.zeros(n, dtype=np.uint64)
-        moved[: n - j] = words.hash[j:] * power
+        moved[:left] = words.hash[j:] * power
         total += np.where(same, moved, np.uint64(0))
         whole = same
     opens = np.ones(n, dtype=bool)
