@@ -16,6 +16,7 @@ from convoflow.operators import labels as L
 from convoflow.functions import dictionary as D
 from convoflow.plans.store import materialise
 from convoflow.sources import feed as S
+from convoflow.sources.responses import split_answers, typed_records
 from convoflow.sources.tables import Tables
 
 DEFAULT_ALLOWED_TENANTS = ["retail", "pro"]
@@ -214,3 +215,14 @@ def ingest_summary(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     numbered, new, rejects = I.number_and_dedup(t.feed_records, t.conv_log, keep=_keep(spark))
     return I.ingest_counts(numbered, new, rejects)
+
+
+def read_log_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The records of all good answers of the feed, in arrival order, with their required fields as text."""
+    elements, _ = split_answers(Tables(spark, base).feed_responses)
+    return typed_records(elements)
+
+
+def failed_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Requests to the feed that brought no usable answer, with status and reason."""
+    return split_answers(Tables(spark, base).feed_responses)[1]

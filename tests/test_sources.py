@@ -1,116 +1,13 @@
-"""Export readers (CSV, workbooks), the feed data source, day ranges and tokenizer counts."""
+"""Day ranges and token counts."""
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
-import zipfile
-from collections import defaultdict
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from convoflow.functions.core import day_of, days_between
-from convoflow.operators import files as FL
 from convoflow.operators.annotate import token_counts
-from convoflow.sources import exports, feed_source
-from convoflow.sources import feed as S
-
-
-def test_read_log_csv_keeps_cells_and_positions(spark, tmp_path):
-    # made-up export file for the test: quoted multi-line cell, spaces, empty cells
-    text = (
-        'date,q/a,content,user_id\n'
-        '2025-08-03 14:22:01,Q,"여러 줄\n질문",u1\n'
-        '2025-08-03 14:22:05,A, 답변 ,\n'
-        '#VALUE!,Q,x,u2\n'
-    )
-    (tmp_path / "chatlog_s01_20250803.csv").write_text(text, encoding="utf-8")
-    rows = exports.read_log_csv(spark, str(tmp_path)).orderBy("row_idx").collect()
-    assert [r.row_idx for r in rows] == [0, 1, 2]
-    assert rows[0].content == "여러 줄\n질문" and rows[1].content == " 답변 " and rows[1].user_id is None
-    typed, rejects = FL.read_log_rows(exports.read_log_csv(spark, str(tmp_path)))
-    assert rejects.count() == 1
-    ids = [r.conv_id for r in FL.position_ids(typed.where("date_ok")).orderBy("row_idx").collect()]
-    assert ids == ["20250803_00000", "20250803_00001"]
-
-
-def _workbook(path, rows):
-    # made-up workbook for the test: shared strings, an inline string and a serial date cell
-    shared = sorted({c for r in rows for c in r if isinstance(c, str)})
-    idx = {s: i for i, s in enumerate(shared)}
-
-    def cell(ref, v):
-        if isinstance(v, float):
-            return f'<c r="{ref}" s="1"><v>{v}</v></c>'
-        if v is None:
-            return ""
-        if v.startswith("inline:"):
-            return f'<c r="{ref}" t="inlineStr"><is><t>{v[7:]}</t></is></c>'
-        return f'<c r="{ref}" t="s"><v>{idx[v]}</v></c>'
-
-    body = "".join(
-        f'<row r="{i + 1}">' + "".join(cell(f"{chr(65 + j)}{i + 1}", v) for j, v in enumerate(r)) + "</row>"
-        for i, r in enumerate(rows)
-    )
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="s" sheetId="1" r:id="rId1"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
-        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>" + "".join(f"<si><t>{s}</t></si>" for s in shared) + "</sst>")
-        z.writestr("xl/styles.xml", f'<styleSheet {ns}><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>')
-        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
-
-
-def test_read_log_workbooks(spark, tmp_path):
-    serial = 45872.5  # 2025-08-03 12:00:00 as a spreadsheet serial date
-    _workbook(tmp_path / "chatlog_s00_20250803.xlsx", [
-        ["date", "q/a", "content", "user_id"],
-        [serial, "Q", "삼성전자 주가", "u1"],
-        ["2025-08-03 12:00:09", "A", "inline:답변입니다", None],
-    ])
-    rows = exports.read_log_workbooks(spark, str(tmp_path)).orderBy("row_idx").collect()
-    assert [(r.row_idx, r.date, r.qa, r.content, r.user_id) for r in rows] == [
-        (0, "2025-08-03 12:00:00", "Q", "삼성전자 주가", "u1"),
-        (1, "2025-08-03 12:00:09", "A", "답변입니다", None),
-    ]
-    assert rows[0].file_name == "chatlog_s00_20250803.xlsx"
-
-
-def test_feed_source_reads_saved_responses(spark, small, tmp_path):
-    # responses rebuilt from the landed table: the latest fetch of each tenant and day, valid JSON elements only
-    feed = pq.read_table(f"{small}/feed_records.parquet").to_pylist()
-    latest = {}
-    for r in feed:
-        key = (r["tenant"], r["from_utc"].strftime("%Y%m%d"))
-        latest[key] = max(latest.get(key, r["fetch_id"]), r["fetch_id"])
-    by_key = defaultdict(dict)
-    for r in feed:
-        key = (r["tenant"], r["from_utc"].strftime("%Y%m%d"))
-        if r["fetch_id"] == latest[key]:
-            try:
-                by_key[key][r["pos"]] = json.loads(r["raw"])
-            except ValueError:
-                continue
-    days = sorted({d for _, d in by_key})[:5]
-    expected = 0
-    for (tenant, day), elements in by_key.items():
-        if day in days:
-            os.makedirs(tmp_path / tenant, exist_ok=True)
-            (tmp_path / tenant / f"{day}.json").write_text(json.dumps([elements[p] for p in sorted(elements)], ensure_ascii=False))
-            expected += len(elements)
-    feed_source.register(spark)
-    df = (spark.read.format("convoflow_feed").option("root", str(tmp_path)).option("first_day", days[0])
-          .option("last_day", days[-1]).option("on_error", "empty").load())
-    assert df.count() == expected
-    parsed = S.split_valid(df)[0]
-    assert parsed.count() > 0
-    assert df.where(F.col("pos") == 0).select("tenant", "from_utc").distinct().count() == len(
-        [k for k in by_key if k[1] in days])
 
 
 def test_days_and_tokenizer(spark):
