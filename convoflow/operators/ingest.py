@@ -7,8 +7,6 @@ answer (``qa_ord`` 0 then 1).
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,27 +137,6 @@ def first_occurrences(msgs: DataFrame) -> DataFrame:
     return first_per_key(msgs, "hash_value", ARRIVAL)
 
 
-def stored_near(conv_log: DataFrame, msgs: DataFrame) -> DataFrame:
-    """Stored rows dated on one of the batch's days, the day before or the day after.
-
-    The date text is the last part of a fingerprint, so rows with equal fingerprints have
-    equal date texts; a zone read differently moves a row by less than a day. The dates are
-    pushed to the scan as ranges; a batch of more than ``PUSHED_DAYS`` days reads everything.
-    """
-    listed = msgs.select("day").where(F.col("day").isNotNull()).distinct().limit(PUSHED_DAYS + 1).collect()
-    if not listed or len(listed) > PUSHED_DAYS:
-        return conv_log
-    ranges: list[list[datetime]] = []
-    for day in sorted(datetime.strptime(row["day"], "%Y%m%d") for row in listed):
-        start, end = day - timedelta(days=2), day + timedelta(days=2)
-        if ranges and start <= ranges[-1][1]:
-            ranges[-1][1] = end
-        else:
-            ranges.append([start, end])
-    dated = [(F.col("date") >= F.lit(f"{a}+00:00").cast("timestamp")) & (F.col("date") < F.lit(f"{b}+00:00").cast("timestamp")) for a, b in ranges]
-    return conv_log.where(_any([*dated, F.col("date").isNull()]))
-
-
 def with_near_ids(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of ``stored`` whose ``conv_id`` begins like one in ``rows`` (the first 8 characters, usually a day).
 
@@ -175,12 +152,12 @@ def with_near_ids(stored: DataFrame, rows: DataFrame) -> DataFrame:
 def not_stored(msgs: DataFrame, conv_log: DataFrame) -> DataFrame:
     """Messages whose fingerprint is not in the stored log.
 
-    Only stored rows dated near the batch's days are read. Their fingerprints are
-    reduced to those of the batch by a semi join (broadcast when the batch is
-    within the bound), so only the few matching ones reach the anti join's shuffle.
+    A fingerprint counts whatever date it is stored under. The scan reads this one column, and
+    a semi join (broadcast when the batch is within the bound) reduces it to the batch's
+    fingerprints, so only the few matching ones reach the anti join's shuffle.
     """
     batch = msgs.select("hash_value").where(F.col("hash_value").isNotNull()).distinct()
-    stored = stored_near(conv_log, msgs).select("hash_value").where(F.col("hash_value").isNotNull())
+    stored = conv_log.select("hash_value").where(F.col("hash_value").isNotNull())
     relevant = stored.join(sized(batch), "hash_value", "left_semi").distinct()
     return msgs.join(relevant, "hash_value", "left_anti")
 

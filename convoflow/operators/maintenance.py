@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoflow.functions import core as C
+from convoflow.functions.patterns import RE_ID
 from convoflow.operators.sequence import first_per_key
 
 POLICIES = ("long", "legacy", "strict")
@@ -119,7 +120,7 @@ def cleanup_changes(conv_log: DataFrame, policy: str = "long") -> DataFrame:
 
 def cleanup_report(repaired: DataFrame) -> DataFrame:
     """Statistics after a repair: totals, hashed, unhashed, distinct hashes, valid and invalid ids."""
-    normal = F.coalesce(F.col("conv_id").rlike(r"^[0-9]{8}_[0-9]{5,}$"), F.lit(False))
+    normal = F.coalesce(F.col("conv_id").rlike(RE_ID), F.lit(False))
     agg = repaired.select("conv_id", "hash_value").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
         F.count("hash_value").cast("bigint").alias("hashed"),

@@ -1,7 +1,7 @@
 """Repair jobs: backfills, id policies, purges, snapshots, exports and the cleanup.
 
-The table-level jobs change a copy of the folder's log made in the work
-folder; ``cleanup`` and ``purge`` take a ``LogStore`` and only write when
+The table-level jobs read the folder's log in place and keep the days that they change in the
+work folder; ``cleanup`` and ``purge`` take a ``LogStore`` and only write when
 asked (``execute=True``).
 """
 
@@ -16,7 +16,7 @@ from convoflow.functions import core as C
 from convoflow.operators import audit as A
 from convoflow.operators import maintenance as MT
 from convoflow.operators import pairs
-from convoflow.plans.store import LogStore, materialise, seed_store
+from convoflow.plans.store import LogStore, extended_store, materialise
 from convoflow.schemas import TABLES
 from convoflow.session import fresh_dir
 from convoflow.sources import snapshot as SN
@@ -52,8 +52,8 @@ def drop_ids(store: LogStore, policy: str = "long", execute: bool = False) -> in
 
 
 def drop_malformed_ids(spark: SparkSession, base: str, policy: str = "long") -> DataFrame:
-    """Rows kept by a malformed-id policy, written back to a copy of the log."""
-    store = seed_store(spark, base, ["conv_log"])
+    """The log without the ids that a policy calls malformed."""
+    store = extended_store(spark, base, ["conv_log"])
     drop_ids(store, policy, execute=True)
     return store.read("conv_log")
 
@@ -77,17 +77,15 @@ def purge(store: LogStore, day: str, execute: bool = False) -> PurgeReport:
     if execute and deleted:
         affected = log.where(F.col("conv_id") >= F.lit(MT.purge_cutoff(day))).select("day").distinct()
         affected = materialise(store.spark, affected, "purge-days")
-        kept_labels = materialise(store.spark, MT.purge_labels(store.read("stock_labels"), log, day), "kept-labels")
-        kept_flags = materialise(store.spark, MT.purge_labels(store.read("click_flags"), log, day), "kept-flags")
-        store.rewrite_days(MT.purge_from(log.join(affected, "day", "left_semi"), day), affected)
-        store.replace("stock_labels", kept_labels)
-        store.replace("click_flags", kept_flags)
+        days = [r["day"] for r in affected.collect()]
+        labels = {name: (MT.purge_labels(store.read(name), log, day), None) for name in ("stock_labels", "click_flags")}
+        store.switch({"conv_log": (MT.purge_from(log.where(F.col("day").isin(days)), day), days), **labels})
     return PurgeReport(deleted, first, store.read("conv_log").count())
 
 
 def purge_from(spark: SparkSession, base: str, day: str = DEFAULT_PURGE_DAY) -> DataFrame:
-    """The log left after purging ``day`` onward from a copy of the folder's tables."""
-    store = seed_store(spark, base)
+    """The log left after purging ``day`` onward."""
+    store = extended_store(spark, base)
     purge(store, day, execute=True)
     return store.read("conv_log")
 
@@ -166,8 +164,8 @@ GROUP BY ALL
 
 
 def cleanup_log(spark: SparkSession, base: str) -> DataFrame:
-    """Repair a copy of the folder's log and return the repaired table."""
-    store = seed_store(spark, base, ["conv_log"])
+    """Repair the folder's log and return the repaired table."""
+    store = extended_store(spark, base, ["conv_log"])
     cleanup(store, execute=True)
     return store.read("conv_log")
 
@@ -188,6 +186,8 @@ def export_report(spark: SparkSession, base: str, day: str | None = None, limit:
     }
     written = []
     for name, df in datasets.items():
+        if df.isEmpty():
+            continue
         path = f"{root}/{name}"
         df.write.mode("errorifexists").parquet(path)
         n = spark.read.parquet(path).count()

@@ -1,8 +1,11 @@
 """The writable message log: Parquet tables in one folder.
 
-``conv_log`` is partitioned by business ``day``, so a day filter prunes
-partitions and a repair rewrites only the days it touches. The label tables
-(``stock_labels``, ``click_flags``) are plain append-only Parquet tables.
+A table is a list of folders with Parquet files. ``conv_log`` is partitioned by business ``day`` in each
+of them, so a day filter prunes partitions. Appends go to the newest folder. A repair writes the
+new contents of the days it touches to a new folder; then one small file in ``commits`` says for all
+tables which folders count, and which of their days are replaced. Readers see the tables before
+that file or after it, never something in between. The label tables (``stock_labels``,
+``click_flags``) are replaced as a whole.
 
 Appends use Spark's file commit protocol, so a failed task or a lost executor
 leaves no partial files. Every batch is materialised (written to the work
@@ -12,10 +15,16 @@ append would see its own output.
 
 from __future__ import annotations
 
+import json
+import uuid
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from convoflow.schemas import CLICK_FLAGS, CONV_LOG, CONV_LOG_COLUMNS, STOCK_LABELS, TABLES
+from convoflow import files
+from convoflow.schemas import CLICK_FLAGS, CONV_LOG, STOCK_LABELS, TABLES
 from convoflow.session import ensure_utc, fresh_dir
 from convoflow.sources.tables import read_table
 
@@ -28,18 +37,33 @@ class LogStore:
     """Tables of one log folder: read, append and rewrite days."""
 
     def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
-        """``given`` tables are read where they are; the store's folder keeps only what is added to them."""
+        """``given`` tables are read where they are; the store's folder keeps only what differs from them."""
         self.spark = ensure_utc(spark)
         self.root = root.rstrip("/")
         self.given = dict(given or {})
+        self.made: set[str] = set()  # table folders that this object wrote itself
+
+    def _committed(self) -> dict[str, list[dict]]:
+        """The newest commit: per table its folders (none for a given table) and their replaced days."""
+        names = [n for n in files.names(self.spark, f"{self.root}/commits") if n.endswith(".json")]
+        return json.loads(files.read_text(self.spark, f"{self.root}/commits/{names[-1]}")) if names else {}
+
+    def _folders(self, name: str) -> list[dict]:
+        given = [{"folder": None, "without": []}] if name in self.given else []
+        return self._committed().get(name) or [*given, {"folder": name, "without": []}]
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder that rows are appended to."""
+        return f"{self.root}/{self._folders(name)[-1]['folder']}"
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema (the partition column is typed by it)."""
-        own = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
-        return self.given[name].unionByName(own) if name in self.given else own
+        parts = []
+        for part in self._folders(name):
+            rows = self.given[name] if part["folder"] is None else self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{part['folder']}")
+            replaced = F.col(PARTITIONED[name]).isin(part["without"]) if part["without"] else F.lit(False)
+            parts.append(rows.where(~F.coalesce(replaced, F.lit(False))) if part["without"] else rows)
+        return reduce(DataFrame.unionByName, parts)
 
     def _writer(self, df: DataFrame, name: str, mode: str, bulk: bool = False):
         df = df.select(*[f.name for f in TABLES[name].fields])
@@ -63,6 +87,7 @@ class LogStore:
     def create(self, name: str, df: DataFrame) -> None:
         """Write a table that must not exist yet."""
         self._writer(df, name, "errorifexists", bulk=True).parquet(self.path(name))
+        self.made.add(name)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows (already materialised by the caller).
@@ -74,37 +99,36 @@ class LogStore:
             self.append("pending_days", df.select("day").distinct())
         self._writer(df, name, "append").parquet(self.path(name))
 
-    def rewrite_days(self, repaired: DataFrame, days: DataFrame) -> None:
-        """Replace the ``conv_log`` partitions of ``days`` with the rows of ``repaired``.
+    def switch(self, changes: dict[str, tuple[DataFrame, list[str] | None]]) -> None:
+        """Change several tables in one step.
 
-        ``repaired`` must hold the complete new contents of those days. Days
-        with remaining rows are replaced by a dynamic partition overwrite; a day
-        left without rows is overwritten with an empty file, so its old rows
-        are gone. Partitions outside ``days`` are not touched. Replacing
-        several partitions is not atomic as a whole.
+        Each table gets new rows and the days that these replace: none to add the rows, or None to
+        replace the whole table. ``rows`` must hold the complete new contents of those days; a day
+        without rows is gone. A stop before the end leaves all tables as they were. Replaced day
+        folders that this object made itself are deleted, so earlier reads of them end here.
         """
-        if "conv_log" in self.given:
-            raise ValueError("the days of a log that is read in place can't be rewritten")
-        spark = self.spark
-        staged_path = fresh_dir(spark, "rewrite") + "/rows"
-        repaired.select(*CONV_LOG_COLUMNS).write.mode("errorifexists").parquet(staged_path)
-        staged = spark.read.schema(CONV_LOG).parquet(staged_path)
-        day_list = days.select("day").distinct()
-        writer = staged.repartitionByRange("day", "conv_id").write.mode("overwrite").partitionBy("day")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path("conv_log"))
-        emptied = day_list.join(staged.select("day").distinct(), "day", "left_anti")
-        # the list of emptied days is bounded by the number of calendar days touched
-        empty_rows = staged.limit(0).drop("day")
-        for row in emptied.collect():
-            empty_rows.write.mode("overwrite").parquet(f"{self.path('conv_log')}/day={row['day']}")
+        committed, replaced = self._committed(), []
+        for name, (rows, days) in changes.items():
+            folder = f"{name}-{uuid.uuid4().hex}"
+            self._writer(rows, name, "errorifexists", bulk=True).parquet(f"{self.root}/{folder}")
+            kept = [] if days is None else self._folders(name)
+            for part in kept:
+                replaced += [f"{self.root}/{part['folder']}/{PARTITIONED[name]}={d}" for d in days if part["folder"] in self.made]
+                part["without"] = sorted({*part["without"], *days})
+            committed[name] = [*kept, {"folder": folder, "without": []}]
+            self.made.add(folder)
+        last = [int(n.split(".")[0]) for n in files.names(self.spark, f"{self.root}/commits") if n.endswith(".json")]
+        files.put_text(self.spark, f"{self.root}/commits/{max(last, default=-1) + 1:08d}.json", json.dumps(committed, indent=1))
+        for folder in replaced:
+            files.remove_folder(self.spark, folder)
+
+    def rewrite_days(self, repaired: DataFrame, days: DataFrame) -> None:
+        """Replace the ``conv_log`` rows of ``days`` (a bounded number of calendar days) by ``repaired``."""
+        self.switch({"conv_log": (repaired, [r["day"] for r in days.select("day").distinct().collect()])})
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace an unpartitioned table with ``rows`` (materialised first)."""
-        staged_path = fresh_dir(self.spark, f"replace-{name}") + "/rows"
-        rows.select(*[f.name for f in TABLES[name].fields]).write.mode("errorifexists").parquet(staged_path)
-        staged = self.spark.read.schema(TABLES[name]).parquet(staged_path)
-        self._writer(staged, name, "overwrite").parquet(self.path(name))
-        self.given.pop(name, None)
+        """Replace an unpartitioned table with ``rows``."""
+        self.switch({name: (rows, None)})
 
     def list_pending_days(self) -> None:
         """Start the ``pending_days`` table with the days that hold unlabelled questions."""

@@ -14,7 +14,8 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 # Marker the reader maps to null; unquoted empty fields are parsed as this marker.
 READ_NULL_MARK = "\u0000"
@@ -63,3 +64,22 @@ def write_snapshot(df: DataFrame, path: str) -> str:
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a snapshot back with the table's declared schema."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+def read_named(spark: SparkSession, path: str, schema: StructType, required: list[str]) -> DataFrame:
+    """Read a snapshot of any age: columns are matched by their names in its header, missing ones are null.
+
+    Raises ``ValueError`` if one of the ``required`` columns is missing; unknown columns are ignored.
+    """
+    text = spark.read.options(**READ_OPTIONS).csv(path)  # all columns are text
+    if missing := [name for name in required if name not in text.columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+    def typed(field):
+        if field.name not in text.columns:
+            return F.lit(None).cast(field.dataType)
+        if field.dataType == TimestampType():
+            return F.to_timestamp(field.name, TS_FORMAT)
+        return F.col(field.name).cast(field.dataType)
+
+    return text.select(*[typed(field).alias(field.name) for field in schema.fields])

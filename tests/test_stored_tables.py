@@ -23,8 +23,6 @@ def test_added_rows_are_kept_apart_from_given_tables(spark, small):
     store.append("conv_log", Tables(spark, small).conv_log.limit(3))
     assert store.read("conv_log").count() == given + 3
     assert spark.read.parquet(store.path("conv_log")).count() == 3
-    with pytest.raises(ValueError):
-        store.rewrite_days(store.read("conv_log"), store.read("conv_log").select("day"))
     store.replace("stock_labels", store.read("stock_labels").limit(2))
     assert store.read("stock_labels").count() == 2
 
