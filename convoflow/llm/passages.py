@@ -12,7 +12,7 @@ that one does not have the passage, all earlier documents that share such a run
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
@@ -119,10 +119,17 @@ def _share_run():
     return reduce(or_, hits)
 
 
-def _by_run(windows: DataFrame) -> DataFrame:
-    """One row per document and run of shingles near a node: signature, run, bits and doc_id."""
+def _contexts(windows: DataFrame) -> DataFrame:
+    """doc_id and a key for every stretch around a node that another document may share.
+
+    A key stands for the node with one run, or with three or four runs in a row around it; the longer
+    ones cover 34 and 45 shingles, nearly a whole passage.
+    """
     bits = [F.shiftrightunsigned(side, 16 * k).bitwiseAND(F.lit(0xFFFF)) for side in ("before", "after") for k in range(4)]
-    return windows.select("signature", "doc_id", F.posexplode(F.array(*bits)).alias("run", "bits")).where("bits != 0").distinct()
+    stretches = [[bits[k]] for k in range(8)] + [bits[k : k + size] for size in (3, 4) for k in range(4 - size, 5)]
+    whole = lambda stretch: reduce(and_, [b != 0 for b in stretch])
+    keys = F.array(*[F.when(whole(stretch), F.xxhash64("signature", F.lit(k), *stretch)) for k, stretch in enumerate(stretches)])
+    return windows.select("doc_id", F.explode(F.array_compact(keys)).alias("key"))
 
 
 def common_regions(hit: np.ndarray, least: int, share: float = COMMON_SHARE) -> list[tuple[int, int]]:
@@ -179,11 +186,14 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
     pairs = staged(met.where("near_first").select("doc_id", "other_id").distinct(), "passage-pairs")
     found = compared(pairs)
 
-    # Windows whose passage the first document does not have.
+    # Windows whose passage the first document does not have: each meets the first documents that share
+    # more of what is around the node. Their number doesn't depend on how many documents share it.
     known = found.select(F.col("doc_id").alias("known_id"), "word", (F.col("word") + F.col("n_words")).alias("stop")).distinct()
     left = met.where("doc_id != other_id").join(known, (F.col("doc_id") == F.col("known_id")) & (F.col("at") >= F.col("word")) & (F.col("at") < F.col("stop")), "left_anti")
-    earlier = _by_run(met).withColumnRenamed("doc_id", "other_id")
-    more = _by_run(left).join(earlier, ["signature", "run", "bits"]).where("other_id < doc_id").select("doc_id", "other_id").distinct()
+    left = staged(left.select("signature", "doc_id", "before", "after"), "windows")
+    earlier = met.join(left.select("signature").distinct(), "signature", "left_semi")
+    firsts = _contexts(earlier).groupBy("key").agg(F.min("doc_id").alias("other_id"))
+    more = _contexts(left).distinct().join(firsts, "key").where("other_id < doc_id").select("doc_id", "other_id").distinct()
     more = staged(more.join(pairs, ["doc_id", "other_id"], "left_anti"), "passage-pairs")
     found = found.union(compared(more))
 
