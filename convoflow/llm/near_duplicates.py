@@ -30,6 +30,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 
 # Members of large buckets are compared in blocks of about this many, which bounds a task.
 BLOCK_MEMBERS = 500
+# Counters that all shingles share when the rare ones are told from the frequent ones.
+COUNTERS = 1 << 17
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -137,12 +139,53 @@ def _alike_sizes(similarity: float):
     return F.least("size", "other_size") / F.greatest("size", "other_size") >= similarity
 
 
+def _rare_shingles(documents: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of every document, as buckets: doc_id, size, bucket and place.
+
+    All shingles are put in one order, by a shared counter of how often they occur, then by hash.
+    ``place`` counts from 0 in this order. The first shingle that two sets share has all others they
+    share behind it, so it must come early in both if they are to reach the similarity; no document
+    needs more than its first fifth (at 0.8). This holds for any order. With rare shingles first,
+    documents that share a frequent passage but have enough of their own don't meet.
+    """
+    kind = documents.schema["doc_id"].dataType.simpleString()
+
+    def tally(batches):
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for _, texts in groups(batch.column(1)):
+                total += np.bincount(distinct_shingles(texts)[1] % np.uint64(COUNTERS), minlength=COUNTERS)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])], ["counter", "n"])
+
+    documents = documents.select("doc_id", "text")
+    counted = documents.mapInArrow(tally, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(COUNTERS, dtype=np.int64)
+    often[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    often = documents.sparkSession.sparkContext.broadcast(often)
+
+    def first(batches):
+        for batch in batches:
+            for start, texts in groups(batch.column(1)):
+                text, shingle, _, _ = distinct_shingles(texts)
+                order = np.lexsort((shingle, often.value[shingle % np.uint64(COUNTERS)], text))
+                text, shingle = text[order], shingle[order]
+                size = np.bincount(text, minlength=len(texts))[text]
+                place = np.arange(len(text)) - np.searchsorted(text, text)
+                larger = size - np.ceil(similarity * size - 1e-9)
+                keep = np.flatnonzero(place <= larger)
+                columns = [batch.column(0).slice(start, len(texts)).take(pa.array(text[keep])), pa.array(size[keep]), pa.array(shingle[keep].view(np.int64)), pa.array(place[keep])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "bucket", "place"])
+
+    return documents.mapInArrow(first, f"doc_id {kind}, size long, bucket long, place long")
+
+
 def _undecided(met: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members (doc_id, bucket, size) of buckets that hold several classes.
+    """The members (doc_id, bucket, size, place) of buckets that hold several classes.
 
     Adds each member's class_id, the bucket's number of members (mates) and of pairs across classes.
     """
-    met = met.select("doc_id", "bucket", "size").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    met = met.select("doc_id", "bucket", "size", "place").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     counts = met.groupBy("bucket", "class_id").agg(F.count("*").cast("double").alias("n")).groupBy("bucket")
     across = counts.agg(F.sum("n").alias("mates"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
     return staged(met.join(across.where("pairs > 0"), "bucket"), "members")
@@ -151,11 +194,13 @@ def _undecided(met: DataFrame, classes: DataFrame) -> DataFrame:
 def _led(members: DataFrame, leads, similarity: float) -> DataFrame:
     """Pairs of a member for which ``leads`` holds and a bucket mate of another class."""
     blocks = F.ceil(F.col("mates") / BLOCK_MEMBERS).cast("int")
-    mates = members.select("bucket", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"), "doc_id", "size", "class_id", leads.alias("leads"))
+    mates = members.select("bucket", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"), "doc_id", "size", "place", "class_id", leads.alias("leads"))
     leaders = members.where(leads).select(
-        "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("doc_id").alias("other_id"), F.col("size").alias("other_size"), F.col("class_id").alias("other_class")
+        "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("doc_id").alias("other_id"), F.col("size").alias("other_size"), F.col("place").alias("other_place"), F.col("class_id").alias("other_class")
     )
     met = mates.join(leaders, ["bucket", "block"]).where("class_id != other_class and (not leads or doc_id > other_id)")
+    shared = F.ceil((F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6)
+    met = met.where(F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) >= shared)
     return met.where(_alike_sizes(similarity)).select("doc_id", "other_id").distinct()
 
 
@@ -169,9 +214,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     In a bucket every document is first compared with one leader, the one that shares most
     buckets with others: of an original and its edited copies this is the original, which is
-    closer to each copy than the copies are to each other. Where a bucket then still holds
-    several classes, more and more of its members lead, until each has met every bucket mate
-    outside its class. Classes grow meanwhile, so few of all pairs are left to compare.
+    closer to each copy than the copies are to each other. Members of buckets that then still
+    hold several classes are put in new buckets, one for each of their rarest shingles, in which
+    any two documents alike enough must meet. There each is compared with every mate of another
+    class that the place of their common shingle allows to be alike enough.
     """
     scanned = staged(_scanned(documents), "signatures")
     same = scanned.groupBy("words").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
@@ -188,16 +234,15 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     pairs = led.where(_alike_sizes(similarity)).select("doc_id", "other_id").distinct()
     links = verified(staged(pairs, "candidates"), documents, similarity).union(copies)
     classes = components(links.toDF("a", "b")).toDF("doc_id", "class_id")
-    # One of ``every`` documents leads, by a hash of its id; who has led has met all its mates.
-    members, every, place = _undecided(led, classes), None, F.xxhash64("doc_id")
-    a_round = scanned.count()
-    while left := members.agg(F.sum(F.col("pairs") / F.col("mates"))).first()[0]:
-        wanted = 1 << max(0, math.ceil(math.log2(left / a_round)))
-        every = min(wanted, every // 2) if every else wanted
-        leads = F.pmod(place, F.lit(every)) == 0
+    open_ids = _undecided(led.withColumn("place", F.lit(0)), classes).select("doc_id").distinct()
+    rare = _rare_shingles(documents.join(sized(open_ids), "doc_id", "left_semi"), similarity)
+    members = _undecided(rare.distinct(), classes)
+    # Where many are left, one of ``every`` documents leads first, by a hash of its id, and then all others.
+    left = (members.agg(F.sum(F.col("pairs") / F.col("mates"))).first()[0] or 0) / max(scanned.count(), 1)
+    for every in [1 << math.ceil(math.log2(left)), 1] if left > 1 else [1] if left else []:
+        leads = F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0
         links = verified(staged(_led(members, leads, similarity), "candidates"), documents, similarity)
         classes = components(classes.union(links).toDF("a", "b")).toDF("doc_id", "class_id")
-        if every == 1:
-            break
-        members = _undecided(members.where(~leads), classes)
+        if every > 1:
+            members = _undecided(members.where(~leads), classes)
     return documents.select("doc_id").distinct().join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
