@@ -96,7 +96,8 @@ def edited_fingerprints(documents: DataFrame, bins: int = BINS) -> DataFrame:
     ids = documents.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
     low, high, count = ids["low"] or 0, ids["high"] or 0, max(1, -(-ids["n"] // BUCKET_ROWS))
     width = (high - low) // count + 1
-    bucket = F.floor((F.col("doc_id") - low) / width).cast("int")
+    # as decimals, since ids at both ends of their range are further apart than a long can hold
+    bucket = F.expr(f"cast((cast(doc_id AS decimal(20, 0)) - ({low})) div {width} AS int)")
     firsts = documents.groupBy(bucket.alias("bucket")).agg(F.min("doc_id").alias("doc_id"))
     order = Window.orderBy("bucket")  # as many rows as buckets
     before = F.coalesce(F.lag("bucket").over(order), F.max("bucket").over(Window.partitionBy()))

@@ -47,7 +47,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = secrets.joined(spans, secrets.KINDS[:3])
     found = secrets.find_secrets(_table(spark, folder, "documents"))
-    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(base.cast("binary"), 256).alias("base_sha256"), secrets.joined(spans).alias("spans"))
+    return found.select("doc_id", *map(count, secrets.KINDS[:3]), F.sha2(base.cast("binary"), 256).alias("base_sha256"), secrets.joined(spans).alias("spans"), count("random"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

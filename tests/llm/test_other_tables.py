@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -47,6 +48,13 @@ def test_blocks_of_an_odd_page():
     assert page_text.main_text("<p>only this") == "only this"
 
 
+def test_unclosed_tags_take_no_longer_than_others():
+    for part in ("<a ", "<div class='x' ", '<p title="', "<!-- ", "<script "):
+        started = time.monotonic()
+        page_text.main_text("<p>Text of the page.</p>" + part * (100_000 // len(part)))
+        assert time.monotonic() - started < 5
+
+
 def test_pages_with_nulls(spark):
     rows = page_text.extract(spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>a  b</p>", "y")], "page_id long, url string, html string, text string")).collect()
     assert sorted((r["text"], r["n_chars"]) for r in rows) == [("", 0), ("a b", 3)]
