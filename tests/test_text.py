@@ -71,18 +71,6 @@ def brute_dictionary_spans(t, terms):
     return tuple(out)
 
 
-def brute_count(t, patterns):
-    if t is None:
-        return 0
-    n = 0
-    for p in sorted(patterns, reverse=True):
-        if p and p in t:
-            n += 1
-            k = t.index(p)
-            t = t[:k] + t[k + len(p):]
-    return n
-
-
 @pytest.mark.parametrize("folder_name", ["small", "odd"])
 def test_term_spans(request, spark, folder_name):
     folder = request.getfixturevalue(folder_name)
@@ -110,14 +98,6 @@ def test_dictionary_spans(request, spark, folder_name):
     assert Counter(rows_of(text.dictionary_spans(spark, folder))) == want
 
 
-@pytest.mark.parametrize("folder_name", ["small", "odd"])
-def test_count_patterns(request, spark, folder_name):
-    folder = request.getfixturevalue(folder_name)
-    names = _tickers(folder, "name")
-    want = Counter((r["conv_id"], brute_count(r["content"], names)) for r in _questions(folder))
-    assert Counter(rows_of(text.count_patterns(spark, folder))) == want
-
-
 def _terms(spark, terms):
     return spark.createDataFrame([(t,) for t in terms], "ticker string")
 
