@@ -93,7 +93,7 @@ def test_history_scans_are_column_pruned(spark, small):
     assert log_scans
     for line in log_scans:
         schema = line[line.index("ReadSchema: "):]
-        by_hash = schema.startswith("ReadSchema: struct<date:timestamp,hash_value:string>")
+        by_hash = schema.startswith("ReadSchema: struct<hash_value:string>")
         assert by_hash or schema.startswith("ReadSchema: struct<conv_id:string>"), schema
         # stored fingerprints are read only for dates near the batch's days
         assert not by_hash or re.search(r"DataFilters: \[.*date#", line), line

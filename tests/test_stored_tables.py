@@ -27,6 +27,14 @@ def test_added_rows_are_kept_apart_from_given_tables(spark, small):
     assert store.read("stock_labels").count() == 2
 
 
+def test_a_fingerprint_counts_under_any_date(spark, small):
+    stored = Tables(spark, small).conv_log.where("hash_value IS NOT NULL").limit(5)
+    moved = stored.selectExpr("* EXCEPT (date, day)", "date + INTERVAL 40 DAYS AS date", "'20251231' AS day")
+    new = spark.createDataFrame([("not stored", "20251231")], "hash_value string, day string")
+    messages = stored.select("hash_value", "day").unionByName(new)
+    assert [r["hash_value"] for r in I.not_stored(messages, moved).collect()] == ["not stored"]
+
+
 def test_only_labels_with_near_ids_are_read(spark, odd):
     t = Tables(spark, odd)
     ids = [r["conv_id"] for r in _read(odd, "stock_labels")]
