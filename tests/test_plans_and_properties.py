@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -95,5 +94,5 @@ def test_history_scans_are_column_pruned(spark, small):
         schema = line[line.index("ReadSchema: "):]
         by_hash = schema.startswith("ReadSchema: struct<hash_value:string>")
         assert by_hash or schema.startswith("ReadSchema: struct<conv_id:string>"), schema
-        # stored fingerprints are read only for dates near the batch's days
-        assert not by_hash or re.search(r"DataFilters: \[.*date#", line), line
+        # a fingerprint may be stored under any date, so no date filter may narrow this scan
+        assert not by_hash or "date#" not in line, line
