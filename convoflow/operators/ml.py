@@ -25,6 +25,8 @@ SPLIT_SEED = 42
 TEST_SHARE = 0.2
 VAL_SHARE = 0.1
 HASH_FEATURES = 1 << 18
+# Parts of the labelled texts when each is judged by a classifier trained on the others.
+JUDGING_PARTS = 4
 
 
 def training_set(conv_log: DataFrame, stock_labels: DataFrame) -> DataFrame:
@@ -86,6 +88,23 @@ def p_stock(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.select(*keep, vector_to_array("probability").getItem(1).alias("p_stock"))
 
 
+def suspect_labels(rows: DataFrame, parts: int = JUDGING_PARTS, seed: int = SPLIT_SEED) -> DataFrame:
+    """conv_id, label, p_stock and ``suspect`` of every labelled text: whether the other texts speak against its label.
+
+    Texts are dealt into parts by a hash of the text and ``seed``. Each part is judged by a
+    classifier trained on the others, so neither a label nor a copy of its text vouches for
+    itself. Without other texts the probability is one half. ``rows`` are read many times.
+    """
+    part = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(parts))
+    judged = None
+    for k in range(parts):
+        others, own = rows.where(part != k), rows.where(part == k)
+        scored = own.withColumn("p_stock", F.lit(0.5)) if others.isEmpty() else p_stock(fit(others), own)
+        judged = scored if judged is None else judged.unionByName(scored)
+    says_stock = F.col("p_stock") >= 0.5
+    return judged.select("conv_id", "label", "p_stock", (says_stock != (F.col("label") == STOCK)).alias("suspect"))
+
+
 def save_model(model: PipelineModel, model_dir: str, today: _dt.date | None = None) -> tuple[str, str]:
     """Save the model as ``current`` and as a copy named for the day; returns both paths."""
     today = today or _dt.date.today()

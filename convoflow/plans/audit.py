@@ -6,12 +6,14 @@ tables registered under their names; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoflow.functions import core as C
 from convoflow.operators import audit as A
-from convoflow.operators import pairs
+from convoflow.operators import pairs, usage
 from convoflow.sources.tables import Tables
 
 
@@ -321,3 +323,22 @@ SELECT user_id, p_id AS conv_id_q, conv_id AS conv_id_a, p_content AS question,
        p_date AS question_time, date AS answer_time
 FROM m WHERE qa = 'A' AND p_qa = 'Q' AND epoch_us(date) - epoch_us(p_date) < 300000000
 """
+
+
+def user_sessions(spark: SparkSession, base: str, gap: dt.timedelta = usage.SESSION_GAP) -> DataFrame:
+    """Conversations of each known user: how long they talk, and how often about stocks."""
+    t = Tables(spark, base)
+    return usage.user_sessions(t.conv_log, t.stock_labels, gap)
+
+
+USER_SESSIONS_SQL = """
+WITH m AS (
+  SELECT user_id, date, qa, conv_id IN (SELECT conv_id FROM stock_labels WHERE ensemble = 'o') AS is_stock,
+         epoch_us(date) - epoch_us(lag(date) OVER (PARTITION BY user_id ORDER BY date)) <= 1800000000 AS goes_on
+  FROM conv_log WHERE user_id <> 'UNKNOWN'),
+n AS (
+  SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY user_id ORDER BY date) AS session FROM m)
+SELECT user_id, min(date) AS started, max(date) AS ended, count(*) AS messages,
+       count(*) FILTER (WHERE qa = 'Q') AS questions, count(*) FILTER (WHERE qa = 'Q' AND is_stock) AS stock_questions
+FROM n GROUP BY user_id, session
+"""

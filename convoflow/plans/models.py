@@ -86,6 +86,12 @@ def _fit(spark: SparkSession, base: str):
     return model, split
 
 
+def suspect_labels(spark: SparkSession, base: str, seed: int = M.SPLIT_SEED) -> DataFrame:
+    """Stored stock labels with the verdict of the other labelled questions, for correction by hand."""
+    t = Tables(spark, base)
+    return M.suspect_labels(materialise(spark, M.training_set(t.conv_log, t.stock_labels), "labelled"), seed=seed)
+
+
 def default_model_dir(spark: SparkSession, base: str) -> str:
     """Where the classifier trained on a folder's tables is kept: under the work folder."""
     return f"{work_dir(spark)}/models/{hashlib.md5(base.encode()).hexdigest()[:16]}"

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoflow.functions import core as C
+from convoflow.functions import patterns as P
+from convoflow.operators import erasure as E
 from convoflow.operators import ingest as I
 from convoflow.operators import maintenance as MT
 from convoflow.operators import repairs as R
@@ -26,6 +28,8 @@ from convoflow.sources.tables import Tables
 
 DEFAULT_RELOAD_DAY = "20250917"
 LABEL_TABLES = ("stock_labels", "click_flags")
+# Tables that hold message ids, with the column that holds them.
+ID_COLUMNS = {"conv_log": "conv_id", "stock_labels": "conv_id", "click_flags": "conv_id", "model_scores": "conv_id", "text_vectors": "ref_id"}
 # Columns that every snapshot of the log must have; later ones may be missing.
 OLDEST_COLUMNS = CONV_LOG_COLUMNS[:6]
 
@@ -155,6 +159,102 @@ def restore(store: LogStore, snapshots: list[str], labels: dict[str, list[str]]
     return Restored(restored, last.count() - restored)
 
 
+def _of_messages(name: str):
+    """Which rows of a table belong to messages: vectors of help passages don't."""
+    return F.coalesce(F.col("kind") == "question", F.lit(False)) if name == "text_vectors" else F.lit(True)
+
+
+@dataclass
+class Renumbered:
+    """The old and new ids, and (once written) the backup made before."""
+
+    ids: DataFrame
+    backup: dict
+
+
+def renumber(store: LogStore, execute: bool = False) -> Renumbered:
+    """Give messages with irregular ids regular ones, in all tables that hold message ids.
+
+    By default the new ids are only reported. With ``execute`` the five tables are backed up, then
+    changed in one step.
+    """
+    log = store.read("conv_log")
+    used = None
+    for name, column in ID_COLUMNS.items():
+        ids = store.read(name).where(_of_messages(name) & F.col(column).rlike(P.RE_ID)).select(F.col(column).alias("id"))
+        used = ids if used is None else used.unionByName(ids)
+    ids = materialise(store.spark, R.new_ids(log, used), "new-ids")
+    report = Renumbered(ids.select("old_id", "new_id"), {})
+    days = _days(ids.select("day").union(ids.select("old_day")))
+    if execute and days:
+        report.backup = backup(store, tuple(ID_COLUMNS))
+        changes = {"conv_log": (R.renamed(log.where(F.col("day").isin(days)), "conv_id", ids), days)}
+        for name in list(ID_COLUMNS)[1:]:
+            rows, column = store.read(name), ID_COLUMNS[name]
+            old = rows.where(_of_messages(name)).join(sized(ids.select(F.col("old_id").alias(column))), column, "left_semi")
+            if not old.isEmpty():
+                changes[name] = (R.renamed(rows, column, ids, _of_messages(name)), None)
+        if store.has("pending_days"):  # unlabelled questions may arrive in a day that is not listed
+            store.append("pending_days", ids.select("day").distinct())
+        store.switch(changes)
+    return report
+
+
+@dataclass
+class Forgotten:
+    """Deleted and kept rows per table, and folders that still hold deleted rows.
+
+    Nothing reads these folders any more. Whoever owns them must delete them, and older backups,
+    to complete the erasure.
+    """
+
+    counts: DataFrame
+    left_on_disk: list[str] = field(default_factory=list)
+
+
+def forget(store: LogStore, users: list[str] | None = None, execute: bool = False) -> Forgotten:
+    """Erase all that ``users`` left behind; by default only count it.
+
+    Without ``users``, the known user with most messages is taken. Only tables with deleted rows are
+    written again, of the log only the days concerned. Answers of the feed lose the users' records, so
+    no reload brings them back.
+    """
+    spark, log = store.spark, store.read("conv_log")
+    users = E.busiest_user(log) if users is None else [u.strip() for u in users]
+    if "" in users:
+        raise ValueError("a user id is blank")
+    own = materialise(spark, log.where(E.is_user("user_id", users)).select("conv_id", "day"), "forgotten")
+    ids = sized(own.select(F.col("conv_id").alias("own_id")).distinct())
+    rows = {
+        "conv_log": log.withColumn("gone", E.is_user("user_id", users)),
+        "file_log_rows": store.read("file_log_rows").withColumn("gone", E.is_user("user_id", users)),
+        "feed_records": E.with_feed_owner(store.read("feed_records"), users),
+    }
+    for name, column in list(ID_COLUMNS.items())[1:]:
+        table = store.read(name)
+        gone = F.col("own_id").isNotNull() & _of_messages(name)
+        if "user_id" in table.columns:
+            gone = gone | E.is_user("user_id", users)
+        rows[name] = table.join(ids, table[column] == ids["own_id"], "left").select(*table.columns, gone.alias("gone"))
+    counts = None
+    for name, flagged in rows.items():
+        one = flagged.agg(F.count_if("gone").alias("deleted"), F.count_if(~F.col("gone")).alias("kept")).select(F.lit(name).alias("table_name"), "deleted", "kept")
+        counts = one if counts is None else counts.unionByName(one)
+    report = Forgotten(materialise(spark, counts, "forgotten-counts"))
+    if execute:
+        changes = {}
+        for name in [r["table_name"] for r in report.counts.where("deleted > 0").collect()]:
+            days = _days(own) if name == "conv_log" else None
+            kept = rows[name].where("NOT gone").drop("gone")
+            changes[name] = (kept.where(F.col("day").isin(days)) if days else kept, days)
+        answers = E.without_records(store.read("feed_responses"), users)
+        if not answers.where("cut").isEmpty():
+            changes["feed_responses"] = (answers.drop("cut"), None)
+        if changes:
+            report.left_on_disk = store.switch(changes)
+    return report
+
+
 # ---------------------------------------------------------------- jobs
 def reload_from(spark: SparkSession, base: str, day: str = DEFAULT_RELOAD_DAY) -> DataFrame:
     """The log after its messages from ``day`` on were replaced by what the feed serves."""
@@ -175,3 +275,21 @@ def relink_answers(spark: SparkSession, base: str) -> DataFrame:
     store = extended_store(spark, base, ["conv_log"])
     cleanup(store, execute=True)
     return relink(store, execute=True)
+
+
+def repair_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Old and new id of every message that had an irregular id, after all tables were changed."""
+    return renumber(extended_store(spark, base, list(ID_COLUMNS)), execute=True).ids
+
+
+def forget_users(spark: SparkSession, base: str, users: list[str] | None = None) -> DataFrame:
+    """Rows deleted and kept per table after everything that ``users`` left behind was erased."""
+    store = extended_store(spark, base, [*ID_COLUMNS, "feed_records", "file_log_rows", "feed_responses"])
+    return forget(store, users, execute=True).counts
+
+
+def reconcile_log(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which the log and the feed differ, and how; nothing is changed."""
+    t = Tables(spark, base)
+    messages, _ = I.feed_messages(t.feed_records, lambda df: materialise(spark, df, "feed-checked"))
+    return R.reconciled(messages, t.conv_log)

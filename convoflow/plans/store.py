@@ -99,21 +99,25 @@ class LogStore:
             self.append("pending_days", df.select("day").distinct())
         self._writer(df, name, "append").parquet(self.path(name))
 
-    def switch(self, changes: dict[str, tuple[DataFrame, list[str] | None]]) -> None:
+    def switch(self, changes: dict[str, tuple[DataFrame, list[str] | None]]) -> list[str]:
         """Change several tables in one step.
 
         Each table gets new rows and the days that these replace: none to add the rows, or None to
         replace the whole table. ``rows`` must hold the complete new contents of those days; a day
         without rows is gone. A stop before the end leaves all tables as they were. Replaced day
-        folders that this object made itself are deleted, so earlier reads of them end here.
+        folders that this object made itself are deleted, so earlier reads of them end here. Returned
+        are the other folders with replaced rows: nothing reads them any more, but they stay on disk.
         """
-        committed, replaced = self._committed(), []
+        committed, replaced, left = self._committed(), [], []
         for name, (rows, days) in changes.items():
             folder = f"{name}-{uuid.uuid4().hex}"
             self._writer(rows, name, "errorifexists", bulk=True).parquet(f"{self.root}/{folder}")
             kept = [] if days is None else self._folders(name)
+            if days is None:
+                left += [f"{self.root}/{part['folder']}" for part in self._folders(name) if part["folder"]]
             for part in kept:
-                replaced += [f"{self.root}/{part['folder']}/{PARTITIONED[name]}={d}" for d in days if part["folder"] in self.made]
+                unread = [f"{self.root}/{part['folder']}/{PARTITIONED[name]}={d}" for d in days if part["folder"] and d not in part["without"]]
+                (replaced if part["folder"] in self.made else left).extend(unread)
                 part["without"] = sorted({*part["without"], *days})
             committed[name] = [*kept, {"folder": folder, "without": []}]
             self.made.add(folder)
@@ -121,6 +125,7 @@ class LogStore:
         files.put_text(self.spark, f"{self.root}/commits/{max(last, default=-1) + 1:08d}.json", json.dumps(committed, indent=1))
         for folder in replaced:
             files.remove_folder(self.spark, folder)
+        return left
 
     def rewrite_days(self, repaired: DataFrame, days: DataFrame) -> None:
         """Replace the ``conv_log`` rows of ``days`` (a bounded number of calendar days) by ``repaired``."""

@@ -11,6 +11,7 @@ from convoflow.functions import core as C
 from convoflow.functions import dictionary as D
 from convoflow.operators import labels as L
 from convoflow.operators import text as T
+from convoflow.operators import usage as U
 from convoflow.plans.store import materialise
 from convoflow.sources.tables import Tables
 
@@ -112,24 +113,43 @@ def dictionary_spans(spark: SparkSession, base: str) -> DataFrame:
     return D.dictionary_spans(qs, "content", L.clean_tickers(t.tickers), "spans", keep).select("conv_id", "spans")
 
 
-def asked_stocks(spark: SparkSession, base: str) -> DataFrame:
-    """Questions, users and clicks per day and dictionary entry, of questions labelled or clicked as stock questions."""
-    t = Tables(spark, base)
+def _about_stocks(t: Tables, questions: DataFrame) -> DataFrame:
+    """Questions labelled or clicked as stock questions, with ``is_clicked`` (true or null)."""
     stock = t.stock_labels.where("ensemble = 'o'").select("conv_id", F.lit(True).alias("is_stock")).distinct()
     clicked = t.click_flags.where("clicked = 'o'").select("conv_id", F.lit(True).alias("is_clicked")).distinct()
-    asked = T.questions(t.conv_log).where("content is not null").select("conv_id", "day", "user_id", "content")
-    asked = asked.join(stock, "conv_id", "left").join(clicked, "conv_id", "left").where("is_stock or is_clicked")
+    return questions.join(stock, "conv_id", "left").join(clicked, "conv_id", "left").where("is_stock or is_clicked")
+
+
+def _with_spans(spark: SparkSession, t: Tables, questions: DataFrame) -> DataFrame:
+    """Questions with their dictionary matches (``spans``) and the dictionary entries that they name (``entries``)."""
     keep = partial(materialise, spark, label="dictionary-part")
-    found = D.dictionary_spans(L.ticker_hit(asked, t.tickers), "content", L.clean_tickers(t.tickers), "spans", keep)
+    found = D.dictionary_spans(L.ticker_hit(questions, t.tickers), "content", L.clean_tickers(t.tickers), "spans", keep)
     whole = F.when((C.count_tokens("content") == 1) & F.col("hit"), F.array("stripped")).otherwise(F.array().cast("array<string>"))
-    entries = F.array_union(F.transform("spans", lambda s: s["term"]), whole)
-    return found.select("day", "user_id", "is_clicked", F.explode(entries).alias("ticker")).groupBy("day", "ticker").agg(
+    return found.withColumn("entries", F.array_union(F.transform("spans", lambda s: s["term"]), whole))
+
+
+def asked_stocks(spark: SparkSession, base: str) -> DataFrame:
+    """Questions, users and clicks per day and dictionary entry, of questions labelled or clicked as stock questions."""
+    t = Tables(spark, base)
+    asked = T.questions(t.conv_log).where("content is not null").select("conv_id", "day", "user_id", "content")
+    found = _with_spans(spark, t, _about_stocks(t, asked))
+    return found.select("day", "user_id", "is_clicked", F.explode("entries").alias("ticker")).groupBy("day", "ticker").agg(
         F.count(F.lit(1)).alias("questions"),
         F.count_distinct("user_id").alias("users"),
         F.count("is_clicked").alias("clicks"),
     )
 
 
+def rising_stocks(spark: SparkSession, base: str) -> DataFrame:
+    """Stocks by how much more users ask about them than in the week before, per day; a code counts as its name."""
+    t = Tables(spark, base)
+    asked = T.questions(t.conv_log).where("content is not null").select("conv_id", C.day_key("date").alias("day"), "content")
+    found = materialise(spark, _with_spans(spark, t, asked), "question-entries")
+    mentions = _about_stocks(t, found.select("conv_id", "day", "entries")).select("conv_id", "day", F.explode("entries").alias("ticker"))
+    first_day = t.conv_log.agg(C.day_key(F.min("date")).alias("day")).first()["day"]
+    return U.rising_stocks(mentions, U.code_names(found), first_day)
+
+
 def drop_matching(spark: SparkSession, base: str, keyword: str = T.DEFAULT_DROP_PATTERN) -> DataFrame:
     """Questions that do not match a regular expression."""
     return T.drop_matching(T.questions(Tables(spark, base).conv_log), keyword).select("conv_id", "content")

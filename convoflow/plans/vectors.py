@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from convoflow.functions.core import trimmed
 from convoflow.operators import annotate as AN
 from convoflow.operators import labels as L
+from convoflow.operators import usage as U
 from convoflow.operators import vectors as V
 from convoflow.plans.store import materialise
 from convoflow.sources.tables import Tables
@@ -38,6 +39,12 @@ def distance_gate(
     return V.distance_gate(V.nearest_context(Tables(spark, base).text_vectors, keep=_keep(spark)), threshold, fallback)
 
 
+def help_gaps(spark: SparkSession, base: str, threshold: float = V.DEFAULT_THRESHOLD) -> DataFrame:
+    """Questions that no help passage covers, by text: what to write next."""
+    t = Tables(spark, base)
+    return U.help_gaps(t.conv_log, V.nearest_context(t.text_vectors, keep=_keep(spark)), threshold)
+
+
 def build_prompts(spark: SparkSession, base: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:
     """A prompt for each pending question, filled with its nearest passage."""
     t = Tables(spark, base)

@@ -15,7 +15,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 # Marker the reader maps to null; unquoted empty fields are parsed as this marker.
 READ_NULL_MARK = "\u0000"
@@ -56,14 +56,19 @@ def snapshot_folder(base: str, name: str, at: _dt.datetime | None = None) -> str
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
-    """Write ``df`` as UTF-8 CSV with a header; every task writes its own part."""
+    """Write ``df`` as UTF-8 CSV with a header; every task writes its own part. Arrays become JSON text."""
+    arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
+    df = df.select(*[F.to_json(c).alias(c) if c in arrays else c for c in df.columns])
     df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a snapshot back with the table's declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    arrays = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, ArrayType)}
+    stored = StructType([StructField(f.name, StringType()) if f.name in arrays else f for f in schema.fields])
+    rows = spark.read.schema(stored).options(**READ_OPTIONS).csv(path)
+    return rows.select(*[F.from_json(c, arrays[c]).alias(c) if c in arrays else c for c in rows.columns])
 
 
 def read_named(spark: SparkSession, path: str, schema: StructType, required: list[str]) -> DataFrame:
@@ -80,6 +85,8 @@ def read_named(spark: SparkSession, path: str, schema: StructType, required: lis
             return F.lit(None).cast(field.dataType)
         if field.dataType == TimestampType():
             return F.to_timestamp(field.name, TS_FORMAT)
+        if isinstance(field.dataType, ArrayType):
+            return F.from_json(field.name, field.dataType)
         return F.col(field.name).cast(field.dataType)
 
     return text.select(*[typed(field).alias(field.name) for field in schema.fields])
