@@ -3,8 +3,9 @@
 Assignments to password-like names, access key ids and long hexadecimal runs are found by
 their format. Keys without such a format look like random draws from the alphabet of some
 encoding. For every long unbroken string with letters and digits the encoding is inferred and
-three tests ask whether its symbols are random: a chi-squared test of their uniformity, a runs
-test about the median and a serial correlation test. Strings for which randomness is rejected
+four tests ask whether its symbols are random: chi-squared tests of their uniformity and of the mix of
+upper case, lower case and other signs, a test of the runs within one of these classes (words have
+long ones) and a serial correlation test. Strings for which randomness is rejected
 are ordinary text. The Benjamini-Hochberg rule sets the level of rejection for each length
 class by itself, since the tests can reject little in short strings; it bounds the share of
 real keys among the strings that are dismissed.
@@ -67,26 +68,35 @@ def parts(text: str) -> list[tuple[int, int]]:
     return sorted({m.span() for between in ("[^+/]+", "[^-_]+") for m in re.finditer(between, text) if len(m[0]) >= LEAST_RANDOM})
 
 
+def _chi_squared(counts: np.ndarray, expected: np.ndarray) -> float:
+    """p-value of Pearson's test by the cube-root approximation."""
+    free = len(counts) - 1
+    chi = float(((counts - expected) ** 2 / expected).sum())
+    return _tail(((chi / free) ** (1 / 3) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free)))
+
+
+def _classes(text: str) -> np.ndarray:
+    """0 for upper case, 1 for lower case, 2 for digits and signs, of every character."""
+    return np.array([0 if c.isupper() else 1 if c.islower() else 2 for c in text])
+
+
 def randomness(text: str, alphabet: str) -> float:
     """Combined p-value (Fisher) of the hypothesis that ``text`` is drawn evenly from ``alphabet``."""
     values = np.array([alphabet.index(c) for c in text], dtype=np.float64)
     n, size = len(values), len(alphabet)
     bins = max(2, min(size, n // 5))
     edges = np.arange(bins + 1) * size // bins
-    expected = np.diff(edges) * n / size
-    chi = float((((np.histogram(values, edges)[0] - expected) ** 2) / expected).sum())
-    free = bins - 1
-    uniform = _tail(((chi / free) ** (1 / 3) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free)))
-    high = values >= size / 2
-    up, down = int(high.sum()), int(n - high.sum())
-    runs = 1 + int((high[1:] != high[:-1]).sum())
-    mean = 1 + 2 * up * down / n
-    spread = math.sqrt(max((mean - 1) * (mean - 2) / (n - 1), 1e-9))
-    turns = 2 * _tail(abs(runs - mean) / spread) if up and down else 2.0 ** (1 - n)
+    uniform = _chi_squared(np.histogram(values, edges)[0], np.diff(edges) * n / size)
+    share = np.bincount(_classes(alphabet), minlength=3) / size
+    classes, used = _classes(text), share > 0
+    mixed = _chi_squared(np.bincount(classes, minlength=3)[used], n * share[used])
+    same = float((share**2).sum())
+    spread = math.sqrt((n - 1) * same * (1 - same) + 2 * (n - 2) * (float((share**3).sum()) - same**2))
+    turns = _tail(((n - 1) * (1 - same) - int((classes[1:] != classes[:-1]).sum()) - 0.5) / spread)
     centred = values - values.mean()
     serial = 2 * _tail(abs(float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9))) * math.sqrt(n))
-    half = -sum(math.log(max(p, 1e-300)) for p in (uniform, turns, serial))
-    return math.exp(-half) * (1 + half + half * half / 2)
+    half = -sum(math.log(max(p, 1e-300)) for p in (uniform, mixed, turns, serial))
+    return math.exp(-half) * (1 + half + half**2 / 2 + half**3 / 6)
 
 
 def _runs(inside: np.ndarray, bounds: np.ndarray, least: int) -> list[tuple[int, int, int]]:
