@@ -1,36 +1,47 @@
 """Nearest help-centre passage for each question embedding.
 
-No question is compared with every passage. Passages are grouped into cells
-around pivots (a hash-chosen sample of passages, about sqrt(n) per model);
+Passages are grouped into cells around pivots (a hash-chosen sample of passages);
 each passage belongs to its nearest pivot and each cell records its radius.
 
-* exact search: a question first scans its home cell (nearest pivot), which
-  gives an upper bound ``ub`` on its nearest distance. By the triangle
+* exact search: a question is first compared with its home cell (nearest pivot), which
+  gives an upper bound ``bound`` on its nearest distance. By the triangle
   inequality a passage of cell c is at least ``d(q, pivot_c) - radius_c``
-  away, so only cells with that bound at most ``ub`` are scanned next.
-* approximate search: a question scans only its ``probes`` nearest cells.
-
-Distances are computed JVM-side in double precision. Vectors of different
-models are never compared: every join carries the model as a key.
+  away, so only cells with that distance at most ``bound`` are compared next.
+  A question that can't rule out most cells is compared with all passages.
+* approximate search: a question is compared with its ``probes`` nearest cells.
+
+The questions and passages of a cell are dealt out in blocks of bounded size, and each pair
+of blocks is compared with one matrix product. Distances are those of the original
+vectors, in double precision. Vectors of different models are never compared: every cell
+belongs to one model.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from convoflow.functions import core as C
-from convoflow.operators.sequence import sized
-
 # Embedding length of each known model; other lengths are unusable.
 MODEL_DIMS = {"emb-a": 32, "emb-b": 48}
+# Most cells per model. The exact search needs few, as it often compares a question with many of them.
 MAX_PIVOTS = 1024
-# Bound on the pivot table shipped to every task (pivots x models).
-PIVOT_ROWS = 50_000
+EXACT_PIVOTS = 64
+# Cells that the approximate search looks at. Questions far from all passages need several: with 3 only 87 % of the
+# questions found a passage at most 5 % further away than the nearest, with 12 nearly all.
+PROBES = 12
+# Cells that a question is sent to one by one; with more it is compared with all passages.
+OPEN_CELLS = 8
+ALL_CELLS = -1
+# Questions and passages that one task compares at a time, and questions per matrix product.
+QUESTION_BLOCK, PASSAGE_BLOCK, PRODUCT_ROWS = 40_000, 8_192, 32
 DEFAULT_THRESHOLD = 5.0
 DEFAULT_FALLBACK = "죄송합니다. 관련 정보를 찾지 못했습니다."
-# Relative slack when pruning cells, so rounding never drops an exact tie.
-_SLACK = 1e-9
+# Rounding errors of distances from matrix products, relative to the vectors' lengths, and of their squares.
+_SLACK, _SQUARE_SLACK = 1e-6, 1e-12
 
 
 def usable(text_vectors: DataFrame, dims: dict[str, int] | None = None) -> DataFrame:
@@ -75,61 +86,188 @@ def _identity(df: DataFrame, label: str) -> DataFrame:
     return df
 
 
-def build_index(ctx: DataFrame, max_pivots: int = MAX_PIVOTS, keep=_identity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(pivots, passages with their cell, cell radii). Pivots are size-checked before broadcast.
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix, in double precision."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+
+
+@dataclass
+class Cells:
+    """The cells of one model: pivots, radii (below 0 for a cell without passages)."""
+
+    pivots: np.ndarray
+    radii: np.ndarray
+
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Distance of each vector to each pivot, up to rounding."""
+        squares = (vectors**2).sum(axis=1)[:, None] + (self.pivots**2).sum(axis=1) - 2 * vectors @ self.pivots.T
+        return np.sqrt(np.maximum(squares, 0.0))
+
+    def nearest(self, vectors: np.ndarray, wanted: int) -> np.ndarray:
+        """The ``wanted`` nearest cells with passages of each vector (all, if fewer)."""
+        filled = np.flatnonzero(self.radii >= 0)
+        return filled[np.argsort(self.distances(vectors)[:, filled], axis=1, kind="stable")[:, :wanted]]
+
+    def open(self, vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Which cells, the home cell aside, may hold a passage within ``bounds`` of each vector."""
+        lengths = np.sqrt((vectors**2).sum(axis=1)) + np.sqrt((self.pivots**2).sum(axis=1)).max()
+        beyond = self.distances(vectors) - self.radii > (bounds + _SLACK * lengths)[:, None]
+        found = ~beyond & (self.radii >= 0)
+        found[np.arange(len(vectors)), self.nearest(vectors, 1)[:, 0]] = False
+        return found
+
+
+def _by_model(models: pa.Array, vectors: pa.Array, cells: dict[str, Cells]):
+    """(positions, vectors, cells) of each model in a batch."""
+    names = np.array(models.to_pylist(), dtype=object)
+    for model, own in cells.items():
+        at = np.flatnonzero(names == model)
+        if len(at):
+            yield at, _matrix(vectors.take(pa.array(at))), own
 
-    ``keep(df, label)`` may persist each part of the index, so it is built once
-    however often the search reads it.
+
+def _lists(rows: list, batch: int, kind: pa.DataType) -> pa.Array:
+    out = [None] * batch
+    for at, values in rows:
+        for i, value in zip(at.tolist(), values, strict=True):
+            out[i] = value
+    return pa.array(out, pa.list_(kind))
+
+
+def _pivots(ctx: DataFrame, max_pivots: int = MAX_PIVOTS) -> DataFrame:
+    """About sqrt(n) passages per model chosen by a hash of their id, at least one.
+
+    Sampling is a per-row predicate; only the sample is ranked, so no task
+    sorts all passages of a model.
     """
-    pivots = sized(keep(_pivots(ctx, max_pivots), "pivots"), PIVOT_ROWS)
-    d = C.l2_distance("c_vec", "p_vec")
-    near = ctx.join(pivots, "model").groupBy("model", "c_id").agg(
-        F.min_by(F.struct("cell", d.alias("p_dist")), F.struct(d, F.col("cell"))).alias("_m")
-    )
-    assigned = keep(ctx.join(near.select("model", "c_id", "_m.cell", "_m.p_dist"), ["model", "c_id"]), "cells")
-    radii = assigned.groupBy("model", "cell").agg(F.max("p_dist").alias("radius"))
-    return pivots, assigned, radii
+    counts = ctx.groupBy("model").agg(F.count(F.lit(1)).alias("_n"))
+    h = F.xxhash64("c_id")
+    target = F.least(F.lit(max_pivots), F.ceil(F.sqrt(F.col("_n"))))
+    sampled = ctx.join(F.broadcast(counts), "model").where(F.pmod(h, F.col("_n")) < target * 2)
+    first = ctx.groupBy("model").agg(F.min_by(F.struct("c_id", "c_vec"), F.struct(h, F.col("c_id"))).alias("_p"))
+    first = first.select("model", "_p.c_id", "_p.c_vec")
+    cand = sampled.select("model", "c_id", "c_vec").unionByName(first).dropDuplicates(["model", "c_id"])
+    w = Window.partitionBy("model").orderBy(F.xxhash64("c_id"), "c_id")
+    ranked = cand.withColumn("cell", F.row_number().over(w) - 1)
+    return ranked.where(F.col("cell") < max_pivots).select("model", "cell", F.col("c_vec").alias("p_vec"))
 
 
-def _best(pairs: DataFrame, key: str = "vec_id") -> DataFrame:
-    """Nearest passage per question among candidate pairs; ties to the smaller passage id."""
-    return pairs.groupBy(key).agg(
-        F.min_by(F.struct("distance", "c_id"), F.struct("distance", "c_id")).alias("_b")
-    ).select(key, F.col("_b.distance").alias("distance"), F.col("_b.c_id").alias("c_id"))
+def build_index(ctx: DataFrame, max_pivots: int = MAX_PIVOTS, keep=_identity) -> tuple[dict[str, Cells], DataFrame]:
+    """The cells of each model, and the passages (model, cell, c_id, c_vec); of equal vectors only the smallest id.
+
+    Only the pivots and radii, at most ``max_pivots`` per model, are collected.
+    """
+    distinct = ctx.where("c_id IS NOT NULL").groupBy("model", "c_vec").agg(F.min("c_id").alias("c_id"))
+    distinct = keep(distinct, "distinct-passages")
+    found: dict[str, list] = {}
+    for row in _pivots(distinct, max_pivots).orderBy("model", "cell").collect():
+        found.setdefault(row["model"], []).append(row["p_vec"])
+    cells = {model: Cells(np.array(rows, dtype=np.float64), np.zeros(len(rows))) for model, rows in found.items()}
+
+    @F.arrow_udf("array<double>")
+    def nearest(models: pa.Array, vectors: pa.Array) -> pa.Array:
+        rows = []
+        for at, matrix, own in _by_model(models, vectors, cells):
+            distances = own.distances(matrix)
+            cell = distances.argmin(axis=1)
+            rows.append((at, np.column_stack([cell, distances[np.arange(len(at)), cell]])))
+        return _lists(rows, len(models), pa.float64())
+
+    near = distinct.withColumn("_near", nearest("model", "c_vec"))
+    assigned = near.select("model", F.col("_near")[0].cast("int").alias("cell"), "c_id", "c_vec", F.col("_near")[1].alias("p_dist"))
+    assigned = keep(assigned, "cells")
+    radii = {model: np.full(len(own.pivots), -1.0) for model, own in cells.items()}
+    for row in assigned.groupBy("model", "cell").agg(F.max("p_dist").alias("radius")).collect():
+        # a cell with a vector that isn't finite can never be ruled out
+        radii[row["model"]][row["cell"]] = row["radius"] if np.isfinite(row["radius"]) else np.inf
+    return {model: Cells(own.pivots, radii[model]) for model, own in cells.items()}, assigned.drop("p_dist")
+
+
+def _nearest_in_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
+    """The nearest of the offered passages for each question; of equally near ones the smallest id.
+
+    A matrix product finds the passages that may be nearest; only their distances are computed exactly.
+    """
+    ids, distances, found = asked["vec_id"].to_numpy(), [], []
+    if len(asked) and len(offered):
+        offered = offered.sort_by("c_id")
+        questions, passages = _matrix(asked["vec"]), _matrix(offered["c_vec"])
+        squares = (passages**2).sum(axis=1)
+        longest = squares[np.isfinite(squares)].max(initial=0.0)
+        # the product gives the squared distances, less the question's own square
+        product = np.vstack([passages.T, squares])
+        for at in range(0, len(questions), PRODUCT_ROWS):
+            part = questions[at : at + PRODUCT_ROWS]
+            rough = np.column_stack([-2 * part, np.ones(len(part))]) @ product
+            least = rough.min(axis=1)
+            if np.isnan(least).any():
+                least = np.fmin.reduce(rough, axis=1)
+            least += _SQUARE_SLACK * ((part**2).sum(axis=1) + longest)
+            row, column = np.nonzero(~(rough > least[:, None]))
+            exact = np.sqrt(np.add.accumulate((part[row] - passages[column]) ** 2, axis=1)[:, -1])
+            order = np.lexsort((column, exact, row))
+            first = order[np.unique(row[order], return_index=True)[1]]
+            distances.append(exact[first])
+            found.append(column[first])
+    else:
+        ids = ids[:0]
+    chosen = offered["c_id"].to_numpy()[np.concatenate(found)] if found else ids
+    return pa.table({"vec_id": ids, "distance": np.concatenate(distances) if found else np.empty(0), "c_id": chosen})
+
 
+def _compared(questions: DataFrame, passages: DataFrame) -> DataFrame:
+    """Nearest passages of questions (vec_id, model, cell, vec) within their cell, one per block of passages."""
+    place = ["model", "cell"]
+    asked = questions.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / QUESTION_BLOCK).alias("q_blocks"))
+    offered = passages.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / PASSAGE_BLOCK).alias("p_blocks"))
+    blocks = F.broadcast(asked.join(offered, place))  # at most one row per cell
 
-def _cell_pairs(q_cells: DataFrame, assigned: DataFrame) -> DataFrame:
-    pairs = q_cells.join(assigned.drop("p_dist"), ["model", "cell"])
-    return pairs.select("vec_id", "c_id", C.l2_distance("vec", "c_vec").alias("distance"))
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        rows = rows.join(blocks, place).withColumn(own[:-1], F.pmod(F.xxhash64(key), F.col(own)))
+        return rows.withColumn(other[:-1], F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))).drop(own, other)
+
+    block = [*place, "q_block", "p_block"]
+    left = dealt(questions.select("vec_id", "vec", *place), "vec_id", "q_blocks", "p_blocks").groupBy(*block)
+    right = dealt(passages.select("c_id", "c_vec", *place), "c_id", "p_blocks", "q_blocks")
+    right = right.select("c_id", "c_vec", *[F.col(name).alias(f"p_{name}") for name in block]).groupBy(*[f"p_{name}" for name in block])
+    return left.cogroup(right).applyInArrow(_nearest_in_block, "vec_id bigint, distance double, c_id bigint")
+
+
+def _best(pairs: DataFrame, key: str = "vec_id") -> DataFrame:
+    """Nearest passage per question among candidate pairs; ties to the smaller passage id."""
+    return pairs.groupBy(key).agg(F.min(F.struct("distance", "c_id")).alias("_b")).select(key, "_b.distance", "_b.c_id")
 
 
 def _search(
-    text_vectors: DataFrame, exact: bool, probes: int = 3, dims=None, max_pivots: int = MAX_PIVOTS, keep=_identity
+    text_vectors: DataFrame, exact: bool, probes: int = PROBES, dims=None, max_pivots: int = MAX_PIVOTS, keep=_identity
 ) -> DataFrame:
     qs, ctx = _split(text_vectors, dims)
-    qs, ctx = keep(qs, "questions"), keep(ctx, "passages")
-    pivots, assigned, radii = build_index(ctx, max_pivots, keep)
-    # distance of every question to every pivot of its own model (pivots are bounded)
-    qp = keep(
-        qs.join(pivots, "model").select("vec_id", "model", "cell", "vec", C.l2_distance("vec", "p_vec").alias("q_dist")),
-        "pivot-distances",
-    )
-    w = Window.partitionBy("vec_id").orderBy("q_dist", "cell")
-    if not exact:
-        near = qp.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= probes).drop("_r")
-        best = _best(_cell_pairs(near, assigned))
-    else:
-        home = qp.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-        first = _best(_cell_pairs(home, assigned)).select("vec_id", F.col("distance").alias("ub"))
-        bound = F.col("q_dist") - F.col("radius")
-        others = (
-            qp.join(F.broadcast(radii), ["model", "cell"])
-            .join(first, "vec_id")
-            .join(home.select("vec_id", F.col("cell").alias("_home")), "vec_id")
-            .where((F.col("cell") != F.col("_home")) & (bound <= F.col("ub") * (1 + _SLACK) + _SLACK))
-            .select("vec_id", "model", "cell", "vec")
-        )
-        best = _best(_cell_pairs(home.select("vec_id", "model", "cell", "vec"), assigned).unionByName(_cell_pairs(others, assigned)))
+    cells, passages = build_index(ctx, max_pivots, keep)
+    wanted = 1 if exact else probes
+
+    @F.arrow_udf("array<int>")
+    def nearest_cells(models: pa.Array, vectors: pa.Array) -> pa.Array:
+        return _lists([(at, own.nearest(m, wanted)) for at, m, own in _by_model(models, vectors, cells)], len(models), pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def open_cells(models: pa.Array, vectors: pa.Array, bounds: pa.Array) -> pa.Array:
+        rows, limits = [], bounds.to_numpy(zero_copy_only=False)
+        for at, matrix, own in _by_model(models, vectors, cells):
+            found = [np.flatnonzero(row) for row in own.open(matrix, limits[at])]
+            rows.append((at, [c if len(c) <= OPEN_CELLS else [ALL_CELLS] for c in found]))
+        return _lists(rows, len(models), pa.int32())
+
+    asked = qs.where("vec_id IS NOT NULL").select("vec_id", "model", "vec")
+    asked = keep(asked.withColumn("cells", nearest_cells("model", "vec")), "questions")
+    best = _best(_compared(asked.withColumn("cell", F.explode("cells")), passages))
+    if exact:
+        best = keep(best, "home-cells")
+        bounded = asked.join(best.select("vec_id", F.col("distance").alias("bound")), "vec_id")
+        others = keep(bounded.select("vec_id", "model", "vec", F.explode(open_cells("model", "vec", "bound")).alias("cell")), "open-cells")
+        everywhere = passages.withColumn("cell", F.explode(F.array("cell", F.lit(ALL_CELLS))))
+        best = _best(best.unionByName(_compared(others, everywhere)))
     texts = ctx.select("c_id", "c_text")
     return (
         qs.select("vec_id", "ref_id")
@@ -145,13 +283,13 @@ def _search(
     )
 
 
-def nearest_context(text_vectors: DataFrame, dims=None, max_pivots: int = MAX_PIVOTS, keep=_identity) -> DataFrame:
+def nearest_context(text_vectors: DataFrame, dims=None, max_pivots: int = EXACT_PIVOTS, keep=_identity) -> DataFrame:
     """Exact nearest passage per usable question vector (same model only)."""
     return _search(text_vectors, exact=True, dims=dims, max_pivots=max_pivots, keep=keep)
 
 
 def approx_nearest_context(
-    text_vectors: DataFrame, probes: int = 3, dims=None, max_pivots: int = MAX_PIVOTS, keep=_identity
+    text_vectors: DataFrame, probes: int = PROBES, dims=None, max_pivots: int = MAX_PIVOTS, keep=_identity
 ) -> DataFrame:
     """Nearest passage among the ``probes`` cells closest to each question."""
     return _search(text_vectors, exact=False, probes=probes, dims=dims, max_pivots=max_pivots, keep=keep)

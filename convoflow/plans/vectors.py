@@ -27,7 +27,7 @@ def nearest_context(spark: SparkSession, base: str) -> DataFrame:
     return V.nearest_context(Tables(spark, base).text_vectors, keep=_keep(spark))
 
 
-def approx_nearest_context(spark: SparkSession, base: str, probes: int = 3) -> DataFrame:
+def approx_nearest_context(spark: SparkSession, base: str, probes: int = V.PROBES) -> DataFrame:
     """Approximate closest help passage, scanning only the nearest cells."""
     return V.approx_nearest_context(Tables(spark, base).text_vectors, probes, keep=_keep(spark)).drop("context_text")
 

@@ -53,6 +53,28 @@ def test_exact_search_with_few_pivots(spark, small):
     assert all(abs(got[k] - want[k][3]) <= 1e-9 * max(1.0, want[k][3]) for k in want)
 
 
+def made_up_vectors(spark, questions: int, passages: int):
+    """Random vectors for the test: no question has a passage close to it. Returns them and the exact distances."""
+    random = np.random.default_rng(5)
+    q, c = (random.normal(size=(n, 32)).astype("float32") for n in (questions, passages))
+    c[1] = c[0]  # a copy: the smaller id counts
+    q[0] = c[0]
+    rows = [(i, kind, f"{kind}{i}", "emb-a", f"text {i}", v.tolist()) for kind, at, m in (("question", 0, q), ("context", questions, c)) for i, v in enumerate(m, at)]
+    table = spark.createDataFrame(rows, "vec_id long, kind string, ref_id string, model string, text string, vec array<float>")
+    wide = [np.sqrt(((c.astype(float) - row) ** 2).sum(axis=1)) for row in q.astype(float)]
+    return table, [(questions + int(d.argmin()), float(d.min())) for d in wide]
+
+
+def test_exact_search_deals_cells_out_in_blocks(spark, monkeypatch):
+    """No task gets a whole cell, and the nearest of all blocks counts."""
+    for name in ("QUESTION_BLOCK", "PASSAGE_BLOCK", "PRODUCT_ROWS"):
+        monkeypatch.setattr(V, name, 20)
+    table, want = made_up_vectors(spark, 150, 400)
+    got = {r.vec_id: (r.context_vec_id, r.distance) for r in V.nearest_context(table, max_pivots=4).collect()}
+    assert len(got) == 150 and got[0] == (150, 0.0)
+    assert all(got[i][0] == c and abs(got[i][1] - d) < 1e-12 for i, (c, d) in enumerate(want))
+
+
 @pytest.mark.parametrize("folder_name", ["small", "odd"])
 def test_approx_nearest_context_quality(request, spark, folder_name):
     folder = request.getfixturevalue(folder_name)
