@@ -31,8 +31,8 @@ MODEL_DIMS = {"emb-a": 32, "emb-b": 48}
 MAX_PIVOTS = 1024
 EXACT_PIVOTS = 64
 # Cells that the approximate search looks at. Questions far from all passages need several: with 3 only 87 % of the
-# questions found a passage at most 5 % further away than the nearest, with 12 nearly all.
-PROBES = 12
+# questions found a passage at most 5 % further away than the nearest, with 12 nearly all; without any structure in the vectors 12 reach 94 %.
+PROBES = 16
 # Cells that a question is sent to one by one; with more it is compared with all passages.
 OPEN_CELLS = 8
 ALL_CELLS = -1

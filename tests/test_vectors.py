@@ -75,6 +75,14 @@ def test_exact_search_deals_cells_out_in_blocks(spark, monkeypatch):
     assert all(got[i][0] == c and abs(got[i][1] - d) < 1e-12 for i, (c, d) in enumerate(want))
 
 
+def test_approx_search_serves_questions_far_from_all_passages(spark):
+    """19 of 20 questions get a passage at most 5 % further away than the nearest, also where no passage is close."""
+    table, want = made_up_vectors(spark, 400, 900)
+    got = {r.vec_id: r.distance for r in V.approx_nearest_context(table).collect()}
+    assert len(got) == 400
+    assert sum(got[i] <= 1.05 * d + 1e-12 for i, (_, d) in enumerate(want)) >= 380
+
+
 @pytest.mark.parametrize("folder_name", ["small", "odd"])
 def test_approx_nearest_context_quality(request, spark, folder_name):
     folder = request.getfixturevalue(folder_name)
