@@ -6,7 +6,6 @@ import json
 import re
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,13 +74,14 @@ def cut_records(body: str, users: set[str]) -> str:
 def without_records(responses: DataFrame, users: list[str]) -> DataFrame:
     """The feed's answers without the users' records, and ``cut``: whether an answer changed.
 
-    Only answers that contain an id, plain or possibly in escaped form, are read in Python.
+    Only answers that contain an id, plain or possibly in escaped form, are read in Python. They
+    can be long, so they are passed in small groups of rows instead of large column batches.
     """
     wanted = set(users)
 
-    @F.pandas_udf("string")
-    def cut(bodies: pd.Series) -> pd.Series:
-        return bodies.map(lambda body: cut_records(body, wanted), na_action="ignore")
+    @F.udf("string", useArrow=False)
+    def cut(body: str | None) -> str | None:
+        return None if body is None else cut_records(body, wanted)
 
     suspects = F.when(names_user("body", users) | F.col("body").contains("\\u"), F.col("body"))
     new = responses.withColumn("_new", F.coalesce(cut(suspects), F.col("body")))

@@ -159,3 +159,13 @@ def test_one_instant_in_two_spellings_is_other_hash(spark):
     log = spark.createDataFrame([("a", at, "Q", None, "u", None, "h1", None, "20250921"), ("b", at, "Q", "x", "u", None, None, None, "20250921"), ("c", at, "Q", "x", "v", None, None, None, "20250921")], TABLES["conv_log"])
     messages = spark.createDataFrame([("h2", "u", None, at, "20250921"), ("h3", "u", "x", at, "20250921"), ("h4", "u", "", at, "20250921")], "hash_value string, user string, content string, instant timestamp, day string")
     assert rows_of(R.reconciled(messages, log)) == [("20250921", 3, 0, 2, 1, 1)]
+
+
+def test_long_answers_reach_python_in_small_groups(spark):
+    """A column batch would hold thousands of answers at a time, each of which can be very long."""
+    # made up for the test
+    body = '[{"user_id": "gone", "Q": "x"}, {"user_id": "stays", "Q": "y"}]'
+    answers = spark.createDataFrame([(1, body), (2, "[]"), (3, None)], "response_id int, body string")
+    cut = erasure.without_records(answers, ["gone"])
+    assert "ArrowEvalPython" not in cut._jdf.queryExecution().executedPlan().toString()
+    assert sorted(rows_of(cut)) == [(1, '[ {"user_id": "stays", "Q": "y"}]', True), (2, "[]", False), (3, None, False)]
