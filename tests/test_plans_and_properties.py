@@ -96,3 +96,19 @@ def test_history_scans_are_column_pruned(spark, small):
         assert by_hash or schema.startswith("ReadSchema: struct<conv_id:string>"), schema
         # a fingerprint may be stored under any date, so no date filter may narrow this scan
         assert not by_hash or "date#" not in line, line
+
+
+def test_parsed_messages_carry_no_raw_text(spark):
+    """The raw text is kept of rejected records only, so valid ones aren't written and read twice."""
+    from convoflow.operators import ingest as I
+    from convoflow.schemas import FEED_RECORDS
+
+    # made up for the test
+    valid = '{"Q": "q", "A": "a", "date": "2025-09-01T00:00:00Z", "user_id": "u", "tenant_id": null}'
+    row = {f.name: None for f in FEED_RECORDS.fields} | {"fetch_id": 1, "tenant": "retail"}
+    feed = spark.createDataFrame([row | {"pos": 0, "raw": valid}, row | {"pos": 1, "raw": "{broken"}], FEED_RECORDS)
+    kept = []
+    messages, rejects = I.feed_messages(feed, lambda rows: kept.append(rows) or rows)
+    assert {(r["pos"], r["raw"]) for r in kept[0].select("pos", "raw").collect()} == {(0, None), (1, "{broken")}
+    assert messages.count() == 2
+    assert [(r["raw"], r["reason"]) for r in rejects.collect()] == [("{broken", "bad_json")]
