@@ -36,12 +36,15 @@ PROBES = 16
 # Cells that a question is sent to one by one; with more it is compared with all passages.
 OPEN_CELLS = 8
 ALL_CELLS = -1
-# Questions and passages that one task compares at a time, and questions per matrix product.
-QUESTION_BLOCK, PASSAGE_BLOCK, PRODUCT_ROWS = 40_000, 8_192, 32
+# Questions and passages that one task compares at a time, and those of one matrix product (which fits a core's cache).
+QUESTION_BLOCK, PASSAGE_BLOCK = 16_384, 32_768
+PRODUCT_ROWS, PRODUCT_COLUMNS = 32, 8_192
 DEFAULT_THRESHOLD = 5.0
 DEFAULT_FALLBACK = "죄송합니다. 관련 정보를 찾지 못했습니다."
-# Rounding errors of distances from matrix products, relative to the vectors' lengths, and of their squares.
-_SLACK, _SQUARE_SLACK = 1e-6, 1e-12
+# Rounding errors of distances from matrix products, relative to the vectors' lengths.
+_SLACK = 1e-6
+# Largest squared length whose products are safe from overflow in single precision.
+_SINGLE_LIMIT = 1e30
 
 
 def usable(text_vectors: DataFrame, dims: dict[str, int] | None = None) -> DataFrame:
@@ -185,36 +188,55 @@ def build_index(ctx: DataFrame, max_pivots: int = MAX_PIVOTS, keep=_identity) ->
     return {model: Cells(own.pivots, radii[model]) for model, own in cells.items()}, assigned.drop("p_dist")
 
 
-def _nearest_in_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
-    """The nearest of the offered passages for each question; of equally near ones the smallest id.
+def _longest(squares: np.ndarray) -> float:
+    return squares[np.isfinite(squares)].max(initial=0.0)
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def _nearest_of(questions: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distance and position of the nearest passage for each question; of equally near ones the first.
 
-    A matrix product finds the passages that may be nearest; only their distances are computed exactly.
+    A matrix product finds the passages that may be nearest, in single precision where the lengths allow it.
+    Only their distances are computed exactly.
     """
-    ids, distances, found = asked["vec_id"].to_numpy(), [], []
-    if len(asked) and len(offered):
-        offered = offered.sort_by("c_id")
-        questions, passages = _matrix(asked["vec"]), _matrix(offered["c_vec"])
-        squares = (passages**2).sum(axis=1)
-        longest = squares[np.isfinite(squares)].max(initial=0.0)
-        # the product gives the squared distances, less the question's own square
-        product = np.vstack([passages.T, squares])
-        for at in range(0, len(questions), PRODUCT_ROWS):
-            part = questions[at : at + PRODUCT_ROWS]
-            rough = np.column_stack([-2 * part, np.ones(len(part))]) @ product
-            least = rough.min(axis=1)
-            if np.isnan(least).any():
-                least = np.fmin.reduce(rough, axis=1)
-            least += _SQUARE_SLACK * ((part**2).sum(axis=1) + longest)
-            row, column = np.nonzero(~(rough > least[:, None]))
-            exact = np.sqrt(np.add.accumulate((part[row] - passages[column]) ** 2, axis=1)[:, -1])
-            order = np.lexsort((column, exact, row))
-            first = order[np.unique(row[order], return_index=True)[1]]
-            distances.append(exact[first])
-            found.append(column[first])
-    else:
-        ids = ids[:0]
-    chosen = offered["c_id"].to_numpy()[np.concatenate(found)] if found else ids
-    return pa.table({"vec_id": ids, "distance": np.concatenate(distances) if found else np.empty(0), "c_id": chosen})
+    asked, offered = (questions**2).sum(axis=1), (passages**2).sum(axis=1)
+    longest = _longest(offered)
+    kind = np.float32 if max(longest, _longest(asked)) < _SINGLE_LIMIT else np.float64
+    # most that two sums of so many products can be off together, relative to the squared lengths
+    error = (passages.shape[1] + 8) * np.finfo(kind).eps
+    # the product gives the squared distances, less the question's own square
+    left = np.column_stack([-2 * questions, np.ones(len(questions))]).astype(kind)
+    right = np.vstack([passages.T, offered]).astype(kind)
+    limits = error * (asked + 2 * longest) + np.finfo(kind).tiny
+    distances, found = [], []
+    for at in range(0, len(questions), PRODUCT_ROWS):
+        part = slice(at, at + PRODUCT_ROWS)
+        rough = left[part] @ right
+        least = rough.min(axis=1)
+        if np.isnan(least).any():
+            least = np.fmin.reduce(rough, axis=1)
+        near = ~(rough > (least + limits[part]).astype(kind)[:, None])
+        row, column = np.divmod(np.flatnonzero(near), len(passages))
+        exact = np.sqrt(np.add.accumulate((questions[part][row] - passages[column]) ** 2, axis=1)[:, -1])
+        order = np.lexsort((column, exact, row))
+        first = order[np.unique(row[order], return_index=True)[1]]
+        distances.append(exact[first])
+        found.append(column[first])
+    return np.concatenate(distances), np.concatenate(found)
+
+
+def _nearest_in_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
+    """The nearest of the offered passages for each question; of equally near ones the smallest id."""
+    if not len(asked) or not len(offered):
+        return pa.table({"vec_id": pa.array([], pa.int64()), "distance": pa.array([], pa.float64()), "c_id": pa.array([], pa.int64())})
+    offered = offered.sort_by("c_id")
+    questions, passages = _matrix(asked["vec"]), _matrix(offered["c_vec"])
+    best, chosen = _nearest_of(questions, passages[:PRODUCT_COLUMNS])
+    for at in range(PRODUCT_COLUMNS, len(passages), PRODUCT_COLUMNS):
+        distances, found = _nearest_of(questions, passages[at : at + PRODUCT_COLUMNS])
+        nearer = (distances < best) | (np.isnan(best) & ~np.isnan(distances))
+        best, chosen = np.where(nearer, distances, best), np.where(nearer, found + at, chosen)
+    return pa.table({"vec_id": asked["vec_id"], "distance": best, "c_id": offered["c_id"].to_numpy()[chosen]})
 
 
 def _compared(questions: DataFrame, passages: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ def test_exact_search_deals_cells_out_in_blocks(spark, monkeypatch):
     """No task gets a whole cell, and the nearest of all blocks counts."""
     for name in ("QUESTION_BLOCK", "PASSAGE_BLOCK", "PRODUCT_ROWS"):
         monkeypatch.setattr(V, name, 20)
+    monkeypatch.setattr(V, "PRODUCT_COLUMNS", 7)
     table, want = made_up_vectors(spark, 150, 400)
     got = {r.vec_id: (r.context_vec_id, r.distance) for r in V.nearest_context(table, max_pivots=4).collect()}
     assert len(got) == 150 and got[0] == (150, 0.0)
@@ -108,3 +109,16 @@ def test_distance_gate_and_prompts(spark, small):
         assert gate[k].reply == (V.DEFAULT_FALLBACK if d > 1.0 else txt)
     prompts = vectors.build_prompts(spark, small, template="{query}|{context}|{query}").collect()
     assert prompts and all(p.prompt.count("|") >= 2 for p in prompts)
+
+
+@pytest.mark.parametrize("scale", [1e-24, 1.0, 1e17])
+def test_nearest_of_block_is_exact_at_any_length(scale):
+    """Products in single precision only narrow the search: near copies and a shift far from zero don't mislead it."""
+    random = np.random.default_rng(3)
+    passages = np.round(random.normal(size=(300, 8)), 3) + 50
+    questions = passages[random.permutation(300)[:80]] + random.normal(size=(80, 8)) * 1e-4
+    passages[150:] = passages[:150] + 1e-5
+    distances, found = V._nearest_of(questions * scale, passages * scale)
+    want = np.sqrt(((questions[:, None] - passages) ** 2).sum(axis=2))
+    assert (found == want.argmin(axis=1)).all()
+    assert np.allclose(distances, want.min(axis=1) * scale, rtol=1e-6, atol=0)
