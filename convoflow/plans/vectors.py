@@ -46,16 +46,18 @@ def help_gaps(spark: SparkSession, base: str, threshold: float = V.DEFAULT_THRES
 
 
 def build_prompts(spark: SparkSession, base: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:
-    """A prompt for each pending question, filled with its nearest passage."""
+    """A prompt for each pending question, filled with its nearest passage.
+
+    Passages are searched only for the vectors that the prompts use.
+    """
     t = Tables(spark, base)
     todo = L.pending(t.conv_log, t.stock_labels, t.click_flags).where(F.col("content").isNotNull())
     vecs = t.text_vectors
-    own = (
-        vecs.where(F.col("kind") == "question")
-        .groupBy(F.col("ref_id").alias("conv_id"))
-        .agg(F.min("vec_id").alias("vec_id"))
-    )
-    nearest = V.nearest_context(vecs, keep=_keep(spark)).select("vec_id", "context_text")
+    questions = vecs.where(F.col("kind") == "question")
+    own = questions.groupBy(F.col("ref_id").alias("conv_id")).agg(F.min("vec_id").alias("vec_id"))
+    own = own.join(todo.select("conv_id"), "conv_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    searched = vecs.where(F.col("kind") == "context").unionByName(questions.join(own, "vec_id", "left_semi").select(*vecs.columns))
+    nearest = V.nearest_context(searched, keep=_keep(spark)).select("vec_id", "context_text")
     ctx = own.join(nearest, "vec_id", "left").select("conv_id", "context_text")
     rows = todo.select("conv_id", "content").join(ctx, "conv_id", "left")
     prompt = V.fill_template(template, F.col("content"), F.coalesce(F.col("context_text"), F.lit("")))

@@ -111,6 +111,20 @@ def test_distance_gate_and_prompts(spark, small):
     assert prompts and all(p.prompt.count("|") >= 2 for p in prompts)
 
 
+def test_prompts_search_only_what_pending_questions_need(spark, small, monkeypatch):
+    searched, search = [], V.nearest_context
+
+    def noted(text_vectors, **options):
+        searched.append({r.ref_id for r in text_vectors.where("kind = 'question'").select("ref_id").collect()})
+        return search(text_vectors, **options)
+
+    monkeypatch.setattr(V, "nearest_context", noted)
+    prompts = {r.conv_id: r.prompt for r in vectors.build_prompts(spark, small, template="{context}").collect()}
+    texts = {ref: text for _, (ref, _, text, _) in sorted(brute_nearest(small).items(), reverse=True)}
+    assert searched[0] and searched[0] <= set(prompts)
+    assert all(prompts[ref] == texts[ref] for ref in searched[0] & set(texts))
+
+
 @pytest.mark.parametrize("scale", [1e-24, 1.0, 1e17])
 def test_nearest_of_block_is_exact_at_any_length(scale):
     """Products in single precision only narrow the search: near copies and a shift far from zero don't mislead it."""
