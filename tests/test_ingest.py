@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from convoflow.plans import feed, ingest
-from convoflow.plans.store import seed_store
+from convoflow.plans.store import materialise, seed_store
 from convoflow.sources.tables import Tables
 from tests.conftest import rows_of
 
@@ -144,3 +144,23 @@ def test_backfill_range_restricts_days_and_is_idempotent(spark, small):
     again = ingest.ingest(store, feed_df, "20250815", "20250825")
     overlap = run.new.select("hash_value").intersect(again.new.select("hash_value"))
     assert overlap.count() == 0
+
+
+def test_repeated_ingest_writes_no_message(spark, small, monkeypatch):
+    """Stored messages are told by their fingerprints: their texts are not written out again."""
+    written = {}
+
+    def noted(spark, df, label):
+        rows = materialise(spark, df, label)
+        written[label] = written.get(label, 0) + rows.count()
+        return rows
+
+    store = seed_store(spark, small, ["conv_log"])
+    records = Tables(spark, small).feed_records
+    ingest.ingest(store, records)
+    monkeypatch.setattr(ingest, "materialise", noted)
+    run = ingest.ingest(store, records)
+    assert run.new.isEmpty() and run.counts.first()["total"] > 0
+    assert written.pop("feed-checked") > 0
+    written.pop("rejects")
+    assert set(written.values()) == {0}
