@@ -24,6 +24,7 @@ from convoflow.plans.maintenance import backup, cleanup
 from convoflow.plans.store import STORE_TABLES, LogStore, extended_store, materialise
 from convoflow.schemas import CONV_LOG_COLUMNS, TABLES
 from convoflow.sources.snapshot import read_named
+from convoflow.sources.feed import split_checked
 from convoflow.sources.tables import Tables
 
 DEFAULT_RELOAD_DAY = "20250917"
@@ -63,11 +64,11 @@ def reload(store: LogStore, feed: DataFrame, day: str = DEFAULT_RELOAD_DAY, exec
     report = Reload(deleted.count(), deleted.orderBy("conv_id").limit(5).collect())
     if not execute:
         return report
-    messages, _ = I.feed_messages(feed, lambda df: materialise(spark, df, "feed-checked"))
-    numbered = materialise(spark, I.assign_ids(messages.where(F.col("day") >= F.lit(day))), "numbered")
+    valid, _ = split_checked(materialise(spark, I.placed_records(feed), "feed-checked"))
+    valid = valid.where(F.col("day") >= F.lit(day))
     kept = log.where(~gone)
-    new = materialise(spark, I.as_log_rows(I.dedup_by_hash(numbered, kept)), "reloaded")
-    served = numbered.select(R.message_key("user", "content", "instant").alias("key")).distinct()
+    new = materialise(spark, I.as_log_rows(I.new_messages(valid, kept)), "reloaded")
+    served = I.messages(valid).select(R.message_key("user", "content", "instant").alias("key")).distinct()
     unserved = deleted.withColumn("key", R.message_key()).join(served, "key", "left_anti").select(*log.columns)
     report.unserved = materialise(spark, unserved, "unserved")
     days = _days(deleted.select("day").union(new.select("day")))

@@ -10,7 +10,7 @@ import pytest
 
 from convoflow import files
 from convoflow.plans import ingest, maintenance, repairs
-from convoflow.plans.store import LogStore, extended_store, seed_store
+from convoflow.plans.store import LogStore, extended_store, materialise, seed_store
 from convoflow.schemas import CLICK_FLAGS, CONV_LOG, STOCK_LABELS
 from convoflow.sources import snapshot
 from convoflow.sources.tables import Tables
@@ -73,6 +73,21 @@ def test_reload_from(request, spark, folder_name):
     assert counted(plain(store.read("conv_log"))) == counted(after)
 
 
+def test_reload_writes_only_the_messages_that_it_stores(spark, small, monkeypatch):
+    """Served messages that the log keeps are told by their fingerprints, not written out first."""
+    written = {}
+
+    def noted(spark, df, label):
+        rows = materialise(spark, df, label)
+        written[label] = rows.count()
+        return rows
+
+    monkeypatch.setattr(repairs, "materialise", noted)
+    report = repairs.reload(extended_store(spark, small), Tables(spark, small).feed_records, execute=True)
+    assert written.pop("feed-checked") > 0
+    assert sum(written.values()) == report.reloaded + report.unserved.count()
+
+
 # ---------------------------------------------------------------- copies
 def merged(log):
     """The remaining rows, and the survivor of every deleted id."""
