@@ -111,7 +111,10 @@ class Cells:
     def nearest(self, vectors: np.ndarray, wanted: int) -> np.ndarray:
         """The ``wanted`` nearest cells with passages of each vector (all, if fewer)."""
         filled = np.flatnonzero(self.radii >= 0)
-        return filled[np.argsort(self.distances(vectors)[:, filled], axis=1, kind="stable")[:, :wanted]]
+        distances = self.distances(vectors)[:, filled]
+        if wanted == 1:
+            return filled[np.where(np.isnan(distances), np.inf, distances).argmin(axis=1)][:, None]
+        return filled[np.argsort(distances, axis=1, kind="stable")[:, :wanted]]
 
     def open(self, vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Which cells, the home cell aside, may hold a passage within ``bounds`` of each vector."""
@@ -131,12 +134,25 @@ def _by_model(models: pa.Array, vectors: pa.Array, cells: dict[str, Cells]):
             yield at, _matrix(vectors.take(pa.array(at))), own
 
 
-def _lists(rows: list, batch: int, kind: pa.DataType) -> pa.Array:
-    out = [None] * batch
-    for at, values in rows:
-        for i, value in zip(at.tolist(), values, strict=True):
-            out[i] = value
-    return pa.array(out, pa.list_(kind))
+def _lists(parts: list, batch: int, kind: pa.DataType) -> pa.Array:
+    """A list for each row of a batch, null if it has none.
+
+    Each part gives the positions of some rows, the length of their lists, and all their values end to end.
+    """
+    lengths, known = np.zeros(batch, dtype=np.int64), np.zeros(batch, dtype=bool)
+    owners, values = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for at, sizes, flat in parts:
+        lengths[at], known[at] = sizes, True
+        owners.append(np.repeat(at, sizes))
+        values.append(flat)
+    flat = np.concatenate(values)[np.argsort(np.concatenate(owners), kind="stable")]
+    bounds = pa.array(np.append(0, np.cumsum(lengths)), pa.int32(), mask=np.append(~known, False))
+    return pa.ListArray.from_arrays(bounds, pa.array(flat, kind))
+
+
+def _rows(at: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
+    """The rows of a matrix as a part of ``_lists``."""
+    return at, matrix.shape[1], matrix.ravel()
 
 
 def _pivots(ctx: DataFrame, max_pivots: int = MAX_PIVOTS) -> DataFrame:
@@ -175,7 +191,7 @@ def build_index(ctx: DataFrame, max_pivots: int = MAX_PIVOTS, keep=_identity) ->
         for at, matrix, own in _by_model(models, vectors, cells):
             distances = own.distances(matrix)
             cell = distances.argmin(axis=1)
-            rows.append((at, np.column_stack([cell, distances[np.arange(len(at)), cell]])))
+            rows.append(_rows(at, np.column_stack([cell, distances[np.arange(len(at)), cell]])))
         return _lists(rows, len(models), pa.float64())
 
     near = distinct.withColumn("_near", nearest("model", "c_vec"))
@@ -192,6 +208,15 @@ def _longest(squares: np.ndarray) -> float:
     return squares[np.isfinite(squares)].max(initial=0.0)
 
 
+def _marked(flags: np.ndarray) -> np.ndarray:
+    """Flat positions of the true entries, which are few: eight entries are looked at together."""
+    flat = flags.ravel()
+    whole = len(flat) // 8 * 8
+    eights = np.flatnonzero(flat[:whole].view(np.uint64))
+    row, column = np.nonzero(flat[:whole].reshape(-1, 8)[eights])
+    return np.concatenate((eights[row] * 8 + column, whole + np.flatnonzero(flat[whole:])))
+
+
 @np.errstate(over="ignore", invalid="ignore")
 def _nearest_of(questions: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distance and position of the nearest passage for each question; of equally near ones the first.
@@ -216,10 +241,13 @@ def _nearest_of(questions: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray
         if np.isnan(least).any():
             least = np.fmin.reduce(rough, axis=1)
         near = ~(rough > (least + limits[part]).astype(kind)[:, None])
-        row, column = np.divmod(np.flatnonzero(near), len(passages))
+        row, column = np.divmod(_marked(near), len(passages))
         exact = np.sqrt(np.add.accumulate((questions[part][row] - passages[column]) ** 2, axis=1)[:, -1])
-        order = np.lexsort((column, exact, row))
-        first = order[np.unique(row[order], return_index=True)[1]]
+        if len(row) == len(near):  # every question has at least one candidate, so here exactly one
+            first = slice(None)
+        else:
+            order = np.lexsort((column, exact, row))
+            first = order[np.unique(row[order], return_index=True)[1]]
         distances.append(exact[first])
         found.append(column[first])
     return np.concatenate(distances), np.concatenate(found)
@@ -263,7 +291,13 @@ def _best(pairs: DataFrame, key: str = "vec_id") -> DataFrame:
 
 
 def _search(
-    text_vectors: DataFrame, exact: bool, probes: int = PROBES, dims=None, max_pivots: int = MAX_PIVOTS, keep=_identity
+    text_vectors: DataFrame,
+    exact: bool,
+    probes: int = PROBES,
+    dims=None,
+    max_pivots: int = MAX_PIVOTS,
+    keep=_identity,
+    enough: float | None = None,
 ) -> DataFrame:
     qs, ctx = _split(text_vectors, dims)
     cells, passages = build_index(ctx, max_pivots, keep)
@@ -271,28 +305,32 @@ def _search(
 
     @F.arrow_udf("array<int>")
     def nearest_cells(models: pa.Array, vectors: pa.Array) -> pa.Array:
-        return _lists([(at, own.nearest(m, wanted)) for at, m, own in _by_model(models, vectors, cells)], len(models), pa.int32())
+        return _lists([_rows(at, own.nearest(m, wanted)) for at, m, own in _by_model(models, vectors, cells)], len(models), pa.int32())
 
     @F.arrow_udf("array<int>")
     def open_cells(models: pa.Array, vectors: pa.Array, bounds: pa.Array) -> pa.Array:
         rows, limits = [], bounds.to_numpy(zero_copy_only=False)
         for at, matrix, own in _by_model(models, vectors, cells):
-            found = [np.flatnonzero(row) for row in own.open(matrix, limits[at])]
-            rows.append((at, [c if len(c) <= OPEN_CELLS else [ALL_CELLS] for c in found]))
+            found = own.open(matrix, limits[at])
+            many = found.sum(axis=1) > OPEN_CELLS
+            chosen = np.column_stack([found & ~many[:, None], many])
+            cell = np.nonzero(chosen)[1]
+            rows.append((at, chosen.sum(axis=1), np.where(cell == found.shape[1], ALL_CELLS, cell)))
         return _lists(rows, len(models), pa.int32())
 
-    asked = qs.where("vec_id IS NOT NULL").select("vec_id", "model", "vec")
+    asked = qs.where("vec_id IS NOT NULL")
     asked = keep(asked.withColumn("cells", nearest_cells("model", "vec")), "questions")
     best = _best(_compared(asked.withColumn("cell", F.explode("cells")), passages))
     if exact:
         best = keep(best, "home-cells")
-        bounded = asked.join(best.select("vec_id", F.col("distance").alias("bound")), "vec_id")
+        unsettled = best if enough is None else best.where(F.col("distance") > F.lit(float(enough)))
+        bounded = asked.join(unsettled.select("vec_id", F.col("distance").alias("bound")), "vec_id")
         others = keep(bounded.select("vec_id", "model", "vec", F.explode(open_cells("model", "vec", "bound")).alias("cell")), "open-cells")
         everywhere = passages.withColumn("cell", F.explode(F.array("cell", F.lit(ALL_CELLS))))
         best = _best(best.unionByName(_compared(others, everywhere)))
     texts = ctx.select("c_id", "c_text")
     return (
-        qs.select("vec_id", "ref_id")
+        asked.select("vec_id", "ref_id")
         .join(best, "vec_id")
         .join(texts, "c_id")
         .select(
@@ -305,9 +343,15 @@ def _search(
     )
 
 
-def nearest_context(text_vectors: DataFrame, dims=None, max_pivots: int = EXACT_PIVOTS, keep=_identity) -> DataFrame:
-    """Exact nearest passage per usable question vector (same model only)."""
-    return _search(text_vectors, exact=True, dims=dims, max_pivots=max_pivots, keep=keep)
+def nearest_context(
+    text_vectors: DataFrame, dims=None, max_pivots: int = EXACT_PIVOTS, keep=_identity, enough: float | None = None
+) -> DataFrame:
+    """Exact nearest passage per usable question vector (same model only).
+
+    With ``enough``, the search for a question may end at any passage no further away than that; questions without
+    such a passage still get their nearest one.
+    """
+    return _search(text_vectors, exact=True, dims=dims, max_pivots=max_pivots, keep=keep, enough=enough)
 
 
 def approx_nearest_context(

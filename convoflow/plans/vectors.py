@@ -40,9 +40,12 @@ def distance_gate(
 
 
 def help_gaps(spark: SparkSession, base: str, threshold: float = V.DEFAULT_THRESHOLD) -> DataFrame:
-    """Questions that no help passage covers, by text: what to write next."""
+    """Questions that no help passage covers, by text: what to write next.
+
+    For a covered question it is enough to know one passage within the threshold; the others need their nearest.
+    """
     t = Tables(spark, base)
-    return U.help_gaps(t.conv_log, V.nearest_context(t.text_vectors, keep=_keep(spark)), threshold)
+    return U.help_gaps(t.conv_log, V.nearest_context(t.text_vectors, keep=_keep(spark), enough=threshold), threshold)
 
 
 def build_prompts(spark: SparkSession, base: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:

@@ -76,6 +76,24 @@ def test_exact_search_deals_cells_out_in_blocks(spark, monkeypatch):
     assert all(got[i][0] == c and abs(got[i][1] - d) < 1e-12 for i, (c, d) in enumerate(want))
 
 
+def test_search_ends_at_a_passage_that_is_near_enough(spark, monkeypatch):
+    """Only questions without a passage that near are compared beyond their own cell, and they get their nearest one."""
+    table, want = made_up_vectors(spark, 150, 400)
+    enough = float(np.median([d for _, d in want]))
+    compared, compare = [], V._compared
+
+    def noted(questions, passages):
+        compared.append({r.vec_id for r in questions.select("vec_id").distinct().collect()})
+        return compare(questions, passages)
+
+    monkeypatch.setattr(V, "_compared", noted)
+    got = {r.vec_id: r.distance for r in V.nearest_context(table, max_pivots=4, enough=enough).collect()}
+    far = {i for i, (_, d) in enumerate(want) if d > enough}
+    assert len(got) == 150 and far == {i for i, d in got.items() if d > enough}
+    assert all(abs(got[i] - want[i][1]) < 1e-12 for i in far)
+    assert len(compared[0]) == 150 and far <= compared[1] and len(compared[1]) < 150
+
+
 def test_approx_search_serves_questions_far_from_all_passages(spark):
     """19 of 20 questions get a passage at most 5 % further away than the nearest, also where no passage is close."""
     table, want = made_up_vectors(spark, 400, 900)
