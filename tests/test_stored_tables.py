@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,6 +37,19 @@ def test_a_fingerprint_counts_under_any_date(spark, small):
     assert [r["hash_value"] for r in I.not_stored(messages, moved).collect()] == ["not stored"]
 
 
+def test_few_fingerprints_outside_the_batch_are_looked_at(spark, monkeypatch):
+    """Also when the batch has more messages than the bit table has rows."""
+    monkeypatch.setattr(I, "BROADCAST_ROWS", 50)
+    stored = spark.range(20_000).selectExpr("md5(string(id)) AS hash_value")
+    batch = spark.range(19_900, 20_010).selectExpr("md5(string(id)) AS hash_value").unionByName(spark.sql("SELECT string(null) AS hash_value"))
+    near = I._maybe_in(stored, batch)
+    assert near.join(batch, "hash_value", "left_semi").count() == 100
+    assert near.count() < 2_000
+    new = I.not_stored(batch, stored)
+    assert "_bits" in new._jdf.queryExecution().toString()
+    assert {r["hash_value"] for r in new.collect()} == {None} | {hashlib.md5(str(i).encode()).hexdigest() for i in range(20_000, 20_010)}
+
+
 def test_only_labels_with_near_ids_are_read(spark, odd):
     t = Tables(spark, odd)
     ids = [r["conv_id"] for r in _read(odd, "stock_labels")]
