@@ -11,6 +11,7 @@ from convoflow.functions import core as C
 from convoflow.operators import ingest as I
 from convoflow.plans import feed, maintenance, vectors
 from convoflow.plans.store import extended_store
+from convoflow.sources.feed import split_checked
 from convoflow.sources.tables import Tables
 
 
@@ -50,6 +51,20 @@ def test_few_fingerprints_outside_the_batch_are_looked_at(spark, monkeypatch):
     assert {r["hash_value"] for r in new.collect()} == {None} | {hashlib.md5(str(i).encode()).hexdigest() for i in range(20_000, 20_010)}
 
 
+def test_new_messages_are_picked_without_shuffling_texts(spark, small):
+    """Which messages are new is broadcast, however the planner judges its size."""
+    t = Tables(spark, small)
+    valid, _ = split_checked(I.placed_records(t.feed_records))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = I.new_messages(valid, t.conv_log)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin [fetch_id" in plan and "SortMergeJoin [fetch_id" not in plan
+
+
 def test_only_labels_with_near_ids_are_read(spark, odd):
     t = Tables(spark, odd)
     ids = [r["conv_id"] for r in _read(odd, "stock_labels")]
