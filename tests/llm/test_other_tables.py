@@ -167,6 +167,18 @@ def test_segmentations_decode_to_their_text(segmenter):
         assert {tuple(ids) for d in segmenter.sample([text], ["k"], 3) for ids in d.ids.to_pylist()} == got[k]
 
 
+def test_equal_words_share_their_part_of_the_lattice(segmenter, monkeypatch):
+    sizes, build = [], segmenter.lattice
+    monkeypatch.setattr(segmenter, "lattice", lambda points, *rest: sizes.append(len(points)) or build(points, *rest))
+    texts = ["some words and more"] * 3 + ["more and some words", "words  ", " words", "  "]
+    found = segmenter.sample(texts, [str(k) for k in range(len(texts))], 3)
+    assert sizes == [len(" some words and more" + "  " + "  words" + "   ")]
+    for k, text in enumerate(texts):
+        got = [ids for d in found for at, ids in zip(d.text, d.ids.to_pylist(), strict=True) if at == k]
+        assert got == [ids for d in segmenter.sample([text], [str(k)], 3) for ids in d.ids.to_pylist()]
+        assert all("".join(map(segmenter.model.id_to_piece, ids)) == (" " + text).replace(" ", segmentations.SPACE) for ids in got)
+
+
 def test_segmentations_of_rows(spark):
     rows = [(1, 0, None, 5), (1, 1, "", 5), (2, 0, "some text", 5), (2, 0, "some text", 5), (None, 3, "other text", 5)]
     table = spark.createDataFrame(rows, "conv_id long, turn int, text string, sample int")
