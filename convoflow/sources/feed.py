resume_after_failure: parse the keys of a feed record once

Symptom: Both ingests of resume_after_failure spend most of their CPU time on parsing the same feed texts again and again.
Evidence: The plan held the key expression inside the search for missing keys, so each record's JSON was read once more for every required key. Writing the checked records took 24.6 CPU seconds of task time over 62,238 records, in two ingests.
Fix: The keys are a column of their own, and missing keys are the required ones except these.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3457 -> 2987 s, shuffle 4.89 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 6.16 GB, longest task 51 -> 34 s, peak JVM execution memory of a task 923 -> 503 MB; at 6 GB of input CPU 12407 -> 9095 s, shuffle 30.45 -> 32.42 GB, spill 0.00 -> 0.00 GB, read 35.96 -> 30.51 GB, longest task 54 -> 30 s, peak JVM execution memory of a task 956 -> 638 MB; with hot keys, at 1 GB of input CPU 3178 -> 2976 s, shuffle 4.76 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 6.15 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 923 -> 503 MB.

@@ -28,16 +28,15 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     are absent, in order; null when not ``json_ok``) and the values of Q, A,
     date, user_id and tenant_id as text (null when absent or null).
     """
-    keys = F.when(C.one_json_value("raw"), F.json_object_keys("raw"))
-    missing = F.filter(
-        F.array(*[F.lit(k) for k in REQUIRED_KEYS]), lambda k: ~F.array_contains(keys, k)
-    )
-    parsed = feed.select(
+    # a column of its own, so the text is not parsed again wherever the keys are used
+    keyed = feed.withColumn("_keys", F.when(C.one_json_value("raw"), F.json_object_keys("raw")))
+    required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
+    parsed = keyed.select(
         "*",
-        keys.isNotNull().alias("json_ok"),
-        F.when(keys.isNotNull(), missing).alias("missing"),
+        F.col("_keys").isNotNull().alias("json_ok"),
+        F.array_except(required, "_keys").alias("missing"),
         F.json_tuple("raw", *FEED_FIELDS).alias(*[f"_{f}" for f in FEED_FIELDS]),
-    )
+    ).drop("_keys")
     for f in FEED_FIELDS:
         parsed = parsed.withColumn(f, F.when(F.col("json_ok"), F.col(f"_{f}"))).drop(f"_{f}")
     return parsed

@@ -11,6 +11,7 @@ import pytest
 
 from convoflow.plans import feed, ingest
 from convoflow.plans.store import seed_store
+from convoflow.sources.feed import parse_feed
 from convoflow.sources.tables import Tables
 from tests.conftest import rows_of
 from tests.test_ingest import _instant, _text
@@ -76,3 +77,20 @@ def test_file_backfill_range_is_idempotent(spark, small):
     again = ingest.load_files(store, rows, first_day="20250801", last_day="20250831").new
     assert again.join(first, "conv_id").count() == 0
     assert re.match(r"^\d{8}_\d{5}$", first.first()["conv_id"])
+
+
+def test_keys_of_a_record_are_parsed_once(spark):
+    """However many required keys are looked for, and also for texts that are no record."""
+    # records made up for this test
+    given = {
+        None: (False, None),
+        "": (False, None),
+        "[1]": (False, None),
+        '{"Q": 1} {}': (False, None),
+        "{}": (True, ("Q", "A", "date", "user_id")),
+        '{"A": null, "Q": "q", "A": "a", "x": 1}': (True, ("date", "user_id")),
+        '{"user_id": "", "date": null, "A": "a", "Q": "q"}': (True, ()),
+    }
+    parsed = parse_feed(spark.createDataFrame([(raw,) for raw in given for _ in range(2)], "raw string"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("jsonObjectKeys") == 1
+    assert Counter(rows_of(parsed.select("raw", "json_ok", "missing"))) == {(raw, *want): 2 for raw, want in given.items()}
