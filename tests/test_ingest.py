@@ -16,9 +16,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from convoflow.plans import feed, ingest
 from convoflow.plans.store import materialise, seed_store
+from convoflow.schemas import FEED_RECORDS
 from convoflow.sources.tables import Tables
 from tests.conftest import rows_of
 
@@ -164,3 +166,33 @@ def test_repeated_ingest_writes_no_message(spark, small, monkeypatch):
     assert written.pop("feed-checked") > 0
     written.pop("rejects")
     assert set(written.values()) == {0}
+
+
+def test_ingest_reads_its_records_four_times(spark, small, monkeypatch):
+    """Twice for the fingerprints, once to number them and once for the messages; the days are listed before."""
+    reads = {}
+
+    def noted(spark, df, label):
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        names = [leaves.apply(i).toString() for i in range(leaves.size())]
+        reads[label] = sum(name.startswith("Relation") and "status#" in name for name in names)
+        return materialise(spark, df, label)
+
+    monkeypatch.setattr(ingest, "materialise", noted)
+    ingest.ingest(seed_store(spark, small, ["conv_log"]), Tables(spark, small).feed_records)
+    assert reads["new-messages"] == 4
+
+
+def test_ingest_of_scattered_repeated_and_empty_records(spark, small):
+    """Positions far apart, records without values, copies, and a batch without any valid record."""
+    # records made up for this test
+    raw = '{"Q": %s, "A": null, "date": "2031-01-0%d 00:00:00", "user_id": null}'
+    rows = [(1, 0, raw % ('"a"', 1)), (1, 70_000, raw % ('"b"', 2)), (1, 70_001, raw % ("null", 1)), (2, 5, raw % ('"a"', 1)), (2, 6, None)]
+    schema = "fetch_id bigint, pos int, raw string"
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in FEED_RECORDS if f.name not in schema}
+    store = seed_store(spark, small, ["conv_log"])
+    run = ingest.ingest(store, spark.createDataFrame(rows + rows[:2], schema).withColumns(columns))
+    got = [(r["conv_id"], r["qa"], r["content"]) for r in run.new.orderBy("conv_id").collect()]
+    # a null question has the fingerprint of the null answer before it
+    assert got == [("20310101_00001", "Q", "a"), ("20310101_00002", "A", None), ("20310102_00001", "Q", "b"), ("20310102_00002", "A", None)]
+    assert ingest.ingest(store, spark.createDataFrame(rows[-1:], schema).withColumns(columns)).new.isEmpty()
