hourly_cycle: search the log for pending questions once

Symptom: A cycle of hourly_cycle reads the stored log and both label tables twice to label the same questions.
Evidence: One-word questions and longer ones are decided separately, and each branch repeated the scans and joins that find what is pending. The id prefixes of the log were also listed twice, once for each label table.
Fix: The pending questions and the id prefixes are written to the work folder once, and both uses read them there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1954 -> 1221 s, shuffle 2.51 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 3.53 GB, longest task 52 -> 22 s, peak JVM execution memory of a task 587 -> 503 MB; at 6 GB of input CPU 5791 -> 4272 s, shuffle 15.73 -> 16.72 GB, spill 0.00 -> 0.00 GB, read 21.28 -> 18.36 GB, longest task 57 -> 23 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 1424 -> 1099 s, shuffle 2.39 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.53 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 587 -> 503 MB.

@@ -102,11 +102,16 @@ def classify_pending(
     click_flags: DataFrame,
     tickers: DataFrame,
     scorer,
+    keep=None,
 ) -> DataFrame:
-    """Labels of every pending question: conv_id, ensemble, clicked, user_id, needs_label, needs_flag."""
+    """Labels of every pending question: conv_id, ensemble, clicked, user_id, needs_label, needs_flag.
+
+    ``keep`` (DataFrame -> DataFrame) may persist the pending questions, as both ways to decide read them.
+    """
     todo = pending(conv_log, stock_labels, click_flags).select(
         "conv_id", "content", "user_id", "needs_label", "needs_flag"
     )
+    todo = todo if keep is None else keep(todo)
     return decide(todo, tickers, scorer).select(
         "conv_id", "ensemble", "clicked", "user_id", "needs_label", "needs_flag"
     )

@@ -9,8 +9,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from convoflow.operators import labels as L
 from convoflow.operators import ml as M
 from convoflow.plans import ingest, models, text
+from convoflow.plans.store import extended_store, materialise
 from convoflow.sources.tables import Tables
 from tests.conftest import rows_of
 
@@ -119,3 +121,24 @@ def test_hourly_cycle_twice_adds_nothing(spark, small):
 
 def test_pending_questions_count(spark, small):
     assert text.pending_questions(spark, small).count() == ingest.classify_pending(spark, small).count()
+
+
+def test_pending_questions_are_searched_once(spark, odd, monkeypatch):
+    """Also with null texts and repeated labels the decisions are those made straight from the log."""
+    reads = []
+
+    def noted(spark, df, label):
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        reads.extend(label for i in range(leaves.size()) if "hash_ref#" in leaves.apply(i).toString())
+        return materialise(spark, df, label)
+
+    t, store = Tables(spark, odd), extended_store(spark, odd)
+    scorer = L.stored_encoder_scorer(t.model_scores)
+    want = Counter(rows_of(L.classify_pending(t.conv_log, t.stock_labels, t.click_flags, t.tickers, scorer)))
+    log = ["given", "appended"]  # the folders of the stored log
+    monkeypatch.setattr(ingest, "materialise", noted)
+    assert Counter(rows_of(ingest.decide_pending(store, t.tickers, scorer))) == want
+    assert len(reads) == len(log)
+    reads.clear()
+    assert Counter(rows_of(ingest.decide_pending(store, t.tickers, scorer, store.read("conv_log")))) == want
+    assert sorted(reads) == ["near-ids"] * len(log) + ["pending"] * len(log)
